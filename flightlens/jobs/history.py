@@ -9,17 +9,18 @@ from flightlens.operators.reloads import latest_deliveries, latest_reports, with
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
+from flightlens.sources.tables import table_path
 
 
 class FlightHistory:
-    """The table `flights` below `output`, with one folder per month and one for flights without a date.
+    """The table `flights.parquet` below `output`: one folder per month, and one for undated flights.
 
     A change rewrites only the months that it concerns, and each month appears whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         schema = f"{FLIGHT_SCHEMA}, flight_month date"
-        self.table = PartitionedTable(spark, f"{output}/flights", schema, ["flight_month"])
+        self.table = PartitionedTable(spark, table_path(output, "flights"), schema, ["flight_month"])
 
     def read(self) -> DataFrame:
         """All stored flights."""

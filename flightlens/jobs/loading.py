@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 
 from flightlens.jobs.quarantine import quarantine
 from flightlens.operators.clean_lines import check_lines, malformed_lines, typed_flights
-from flightlens.operators.cleaning import refused_files, rejected, validate_lines, with_layout
+from flightlens.operators.cleaning import file_columns, refused_files, rejected, validate_lines, with_layout
 from flightlens.operators.combining import lookup_join
 from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources.sinks import write_table
+from flightlens.sources.tables import table_path
 
 
 def quarantine_raw_lines(raw_lines: DataFrame, output: str) -> DataFrame:
     """Write every raw line that fails validation to `quarantine`, with its place, reason and field counts."""
     failing = rejected(validate_lines(with_layout(raw_lines)))
-    columns = ["file_id", "line_no", "reason", "header_fields", "line_fields", "line_text"]
+    columns = [*file_columns(raw_lines), "line_no", "reason", "header_fields", "line_fields", "line_text"]
     return quarantine(failing.select(*columns), output)
 
 
@@ -31,7 +32,7 @@ def quarantine_landed_lines(lines: DataFrame, output: str, strict: bool = False)
 
 
 def load_flights(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Load landed lines into the typed table `flights`. Malformed ones go to `quarantine`, or fail the run."""
+    """Load landed lines into `flights.parquet`. Malformed ones go to `quarantine`, or fail a strict run."""
     quarantine_landed_lines(lines, output, strict)
     flights = typed_flights(check_lines(lines)).select("file_id", "line_no", *FLIGHT_COLUMNS)
-    return write_table(flights, f"{output}/flights")
+    return write_table(flights, table_path(output, "flights"))

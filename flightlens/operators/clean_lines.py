@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.evaluation import evaluated_once
 from flightlens.functions.formats import comma_separated, two_decimals
 from flightlens.functions.values import FLAG, is_number, parse_date, parse_number
-from flightlens.operators.cleaning import accepted, rejected
+from flightlens.operators.cleaning import accepted, file_columns, rejected
 from flightlens.schema import DELAY_COLUMNS, FLIGHT_COLUMNS
 
 
@@ -34,8 +34,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that belong in quarantine, with their place and reason."""
-    place = [name for name in ("file_id", "file_path", "line_no") if name in checked.columns]
-    return rejected(checked).select(*place, "reason", "field_count", "line_text")
+    return rejected(checked).select(*file_columns(checked), "line_no", "reason", "field_count", "line_text")
 
 
 def cast_flights(text: DataFrame) -> DataFrame:

@@ -93,6 +93,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull())
 
 
+def file_columns(lines: DataFrame) -> list[str]:
+    """The columns that tell a line's file: its id, and its path where the source has one."""
+    return [name for name in ("file_id", "file_path") if name in lines.columns]
+
+
 def check_field_count(parsed: DataFrame) -> DataFrame:
     """The lines that have more or fewer fields than their header."""
     return parsed.where(F.col("line_fields") != F.col("header_fields"))
@@ -101,5 +106,5 @@ def check_field_count(parsed: DataFrame) -> DataFrame:
 def refused_files(checked: DataFrame) -> DataFrame:
     """Each file with a rejected line: the first such `line_no`, its `reason`, and how many there are."""
     return best_per_group(
-        rejected(checked), ["file_id"], ["line_no", "reason"], F.count("*").alias("failing_lines")
+        rejected(checked), file_columns(checked), ["line_no", "reason"], F.count("*").alias("failing_lines")
     )

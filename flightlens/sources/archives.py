@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.schema import FILE_MONTH
 from flightlens.sources import unzip
+from flightlens.sources.manifest import month_in_name
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
 
 cloudpickle.register_pickle_by_value(unzip)
@@ -20,7 +21,6 @@ ARCHIVE_COLUMNS = ("archive_id", "file_path", *FILE_MONTH)
 BLOCK_BYTES = 1 << 20
 LARGE_ARCHIVE_BYTES = 4 << 20
 
-_MONTH_IN_NAME = r"_([0-9]{4})_([0-9]{1,2})\.zip\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK_SCHEMA = (
     "archive_id bigint, file_path string, file_year int, file_month int, "
@@ -30,12 +30,10 @@ _BLOCK_SCHEMA = (
 
 def _as_archives(files: DataFrame) -> DataFrame:
     # Filters on `_metadata` are applied while listing, so the month comes from there and not from `path`.
-    name = F.col("_metadata.file_name")
     return files.select(
         F.xxhash64("path").alias("archive_id"),
         F.col("path").alias("file_path"),
-        F.regexp_extract(name, _MONTH_IN_NAME, 1).try_cast("int").alias("file_year"),
-        F.regexp_extract(name, _MONTH_IN_NAME, 2).try_cast("int").alias("file_month"),
+        *month_in_name(F.col("_metadata.file_name")),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("zip_bytes"),
     )

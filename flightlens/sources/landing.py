@@ -41,11 +41,16 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop("split_start", "row_id", "shift")
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files below a folder, not numbered yet."""
+    return _as_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all text files below a folder, or of a `.parquet` table of landed lines."""
     if is_table(path):
         return read_table_at(spark, path, "landed_lines")
-    return number_lines(_as_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    return number_lines(read_text_lines(spark, path))
 
 
 def watch_landed_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightlens.schema import FILE_MONTH
+
 # The span of the on-time history, and the months in it whose files are known to be absent or damaged.
 FIRST_MONTH = "1988-01"
 LAST_MONTH = "2008-12"
@@ -25,6 +27,16 @@ UNAVAILABLE_MONTHS = (
     "2008-12",
 )
 
+_MONTH_IN_NAME = r"_([0-9]{4})_([0-9]{1,2})\.[^/]*\z"
+
+
+def month_in_name(file_name: Column) -> list[Column]:
+    """`file_year` and `file_month` of a file called `<name>_<year>_<month>.<extension>`, else nulls."""
+    return [
+        F.regexp_extract(file_name, _MONTH_IN_NAME, group).try_cast("int").alias(name)
+        for group, name in enumerate(FILE_MONTH, start=1)
+    ]
+
 
 def build_manifest(
     spark: SparkSession,

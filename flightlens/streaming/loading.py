@@ -141,7 +141,7 @@ def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
 
 
 class LoadFlights(BatchJob):
-    """Appends landed lines to the typed table `flights`, by month, and accounts for each batch in `ledger`.
+    """Appends landed lines to `flights.parquet`, by month, and accounts for each batch in `ledger`.
 
     A loaded row is late if it is dated before the newest date of the earlier batches.
     """
@@ -149,7 +149,7 @@ class LoadFlights(BatchJob):
     def __init__(self, spark: SparkSession, source: str, output: str):
         super().__init__(spark, source, output)
         schema = f"{FLIGHT_SCHEMA}, flight_month date, micro_batch bigint"
-        self.flights = PartitionedTable(spark, f"{output}/flights", schema, ["flight_month", "micro_batch"])
+        self.flights = PartitionedTable(spark, table_path(output, "flights"), schema, ["flight_month", "micro_batch"])
         self.ledger = self.by_batch("ledger", _LEDGER_SCHEMA)
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
