@@ -37,8 +37,9 @@ def airport_profiles(flights: DataFrame, cutoff: int = DEFAULT_RULES.cutoff) ->
 
 def cluster_airports(flights: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
     """The `airport_profiles` with a `cluster_id`, by k-means on the unscaled shares until nothing moves."""
-    profiles, count = cut_and_measure(airport_profiles(flights).sortWithinPartitions("origin"), F.count("*"))
-    if not count:
+    in_order = airport_profiles(flights).sortWithinPartitions("origin")
+    profiles, different = cut_and_measure(in_order, F.count_distinct(*PROFILE))
+    if different < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))
     model = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-9, predictionCol="cluster_id").fit(points)

@@ -38,7 +38,7 @@ class PartitionedTable:
     def read(self, periods: Iterable | None = None) -> DataFrame:
         """All rows, or those of some periods without listing the files of the others."""
         if periods is None:
-            return read_folder(self.spark, self.path, self.schema, self.file_format)
+            return self._read_folders([self.path] if self.periods() else [])
         return self._read_folders(self._folders(periods))
 
     def overwrite(self, rows: DataFrame) -> None:
