@@ -17,15 +17,8 @@ _TOKEN = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
 _QUOTED_TOKEN = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
-def csv_tokens(line: Column) -> Column:
-    """The fields of a line with their quotes still on. An empty line has none."""
-    body = F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
-    led_by_commas = F.when(line == "", "").otherwise(F.concat(F.lit(","), body))
-    return F.regexp_extract_all(led_by_commas, F.lit(_TOKEN), 1)
-
-
-def unquote(token: Column) -> Column:
-    """The value of one token. Only tokens with inner or unbalanced quotes need the regular expression."""
+def _unquote(token: Column) -> Column:
+    """Only tokens with inner or unbalanced quotes need the regular expression."""
     inside = F.replace(F.regexp_extract(token, _QUOTED_TOKEN, 1), F.lit('""'), F.lit('"'))
     return (
         F.when(~token.startswith('"'), token)
@@ -35,5 +28,7 @@ def unquote(token: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The values of all fields of a line."""
-    return F.transform(csv_tokens(line), unquote)
+    """The values of all fields of a line. An empty line has none."""
+    body = F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
+    led_by_commas = F.when(line == "", "").otherwise(F.concat(F.lit(","), body))
+    return F.transform(F.regexp_extract_all(led_by_commas, F.lit(_TOKEN), 1), _unquote)

@@ -1,13 +1,21 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Keeping expensive work from being done twice.
 
-from pyspark.sql import Column
+Filters and column pruning normally move as far down a plan as they can, which now and then repeats work.
+They cannot move below a generator that produces their input, so a generator of one row holds them back.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def evaluated_once(expression: Column) -> Column:
-    """The same value, computed once per row however many later filters read it.
+    """The same value, computed once per row instead of once more for each mention in a later filter."""
+    return F.explode(F.array(expression))
+
 
-    A filter on a derived column is pushed below the projection with a copy of the expression for every
-    mention. Filters cannot move below a generator that produces their input.
+def shared(aggregated: DataFrame) -> DataFrame:
+    """The same rows, for a query that uses them several times.
+
+    All uses keep an identical plan up to here, so Spark scans and shuffles once and reuses the shuffle.
     """
-    return F.explode(F.array(expression))
+    return aggregated.select(F.inline(F.array(F.struct("*"))))

@@ -17,7 +17,7 @@ from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split
 from flightlens.sources.manifest import select_months
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
-from flightlens.workspace import cached
+from flightlens.workspace import cached, together
 
 _CLEAN_SCHEMA = (
     "flight_num string, carrier string, origin string, dest string, flight_date string, crs_dep_time string, "
@@ -39,7 +39,7 @@ def _screened(archives: DataFrame, manifest: DataFrame, output: str, strict: boo
 def store_clean(checked: DataFrame, output: str) -> PartitionedTable:
     """Write the accepted lines to the table `clean`, replacing the months that they report on."""
     table = PartitionedTable(checked.sparkSession, f"{output}/clean", _CLEAN_SCHEMA, FILE_MONTH)
-    table.overwrite(accepted(checked).select(*FLIGHT_COLUMNS, *FILE_MONTH))
+    table.overwrite(accepted(checked), split_by=["line_no", "flight_num"])
     return table
 
 
@@ -54,8 +54,12 @@ def clean_archives(archives: DataFrame, manifest: DataFrame, output: str, strict
     - `months`: this run's archives and clean rows for every month of the manifest.
     """
     with _screened(archives, manifest, output, strict) as checked:
-        write_table(count_rows_by_month(checked, manifest), f"{output}/months")
-        clean = store_clean(checked, output).read()
+        stored, _ = together(
+            archives.sparkSession,
+            lambda: store_clean(checked, output),
+            lambda: write_table(count_rows_by_month(checked, manifest), f"{output}/months"),
+        )
+    clean = stored.read()
     write_lines(clean.select(clean_line()), f"{output}/published", "gzip")
     return clean.select(*FILE_MONTH, *FLIGHT_COLUMNS)
 
@@ -63,8 +67,12 @@ def clean_archives(archives: DataFrame, manifest: DataFrame, output: str, strict
 def archives_to_rankings(archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Clean archives into `clean` and `quarantine`, then publish and return the rankings of their flights."""
     with _screened(archives, manifest, output, strict) as checked:
-        store_clean(checked, output)
-        return publish_all_rankings(cast_flights(accepted(checked)), output)
+        _, rankings = together(
+            archives.sparkSession,
+            lambda: store_clean(checked, output),
+            lambda: publish_all_rankings(cast_flights(accepted(checked)), output),
+        )
+    return rankings
 
 
 def archives_to_itineraries(
@@ -78,9 +86,8 @@ def archives_to_itineraries(
 def extract_archive_lines(archives: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
     """Unpack archives into the table `lines`, unchecked and by month, and list the `unreadable` ones."""
     table = PartitionedTable(archives.sparkSession, f"{output}/lines", _LINES_SCHEMA, FILE_MONTH)
-    columns = ["archive_id", *FILE_MONTH, "header_line", "line_no", "line_text"]
     with cached(inflate_archives(select_months(archives, manifest))) as blocks:
         unreadable = blocks.where(F.col("status") != "ok").select(*ARCHIVE_COLUMNS, "status")
         write_table(unreadable, f"{output}/unreadable")
-        table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())).select(*columns))
-    return table.read().select(*columns)
+        table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())), split_by=["archive_id", "line_no"])
+    return table.read().select("archive_id", *FILE_MONTH, "header_line", "line_no", "line_text")

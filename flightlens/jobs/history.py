@@ -29,7 +29,7 @@ class FlightHistory:
     def store(self, flights: DataFrame) -> None:
         """Store `flights`, in place of whatever their months held."""
         self.table.recover()
-        self.table.overwrite(with_flight_month(flights.select(*FLIGHT_COLUMNS)))
+        self.table.overwrite(with_flight_month(flights))
 
     def append_new_months(self, reloads: DataFrame) -> None:
         """Add the latest delivery of each month that is not stored yet."""

@@ -1,5 +1,7 @@
 """The four text reports over a whole flight history. A run replaces the reports that it writes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from flightlens.operators.rankings import (
     rank_flights,
 )
 from flightlens.sources.sinks import read_folder, write_lines
-from flightlens.workspace import cut_lineage
+from flightlens.workspace import cut_lineage, together
 
 REPORTS = (*(ranking.report for ranking in RANKINGS), ITINERARY_REPORT)
 
@@ -42,9 +44,12 @@ def publish_ranking(
 def publish_all_rankings(flights: DataFrame, output: str, k: int = TOP_K, order: Order = "worst_first") -> DataFrame:
     """Write the three rankings to their report folders, from one pass over the flights, and return them."""
     ranked = cut_lineage(all_rankings(delay_totals(flights), k, order))
-    for ranking in RANKINGS:
+
+    def publish(ranking: Ranking) -> None:
         lines = format_ranking(ranked.where(F.col("ranking") == ranking.name), ranking)
         write_lines(lines, f"{output}/{ranking.report}")
+
+    together(flights.sparkSession, *(partial(publish, ranking) for ranking in RANKINGS))
     return ranked
 
 
@@ -60,8 +65,11 @@ def publish_reports(
     flights: DataFrame, output: str, k: int = TOP_K, order: Order = "worst_first", rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write all four reports and return their lines."""
-    publish_all_rankings(flights, output, k, order)
-    publish_itineraries(flights, output, rules)
+    together(
+        flights.sparkSession,
+        lambda: publish_all_rankings(flights, output, k, order),
+        lambda: publish_itineraries(flights, output, rules),
+    )
     return read_reports(flights.sparkSession, output)
 
 

@@ -18,7 +18,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add the nine fields of `line_text` as text, its `field_count`, and the `reason` it is malformed, if so.
 
     The first reason that applies is given: `short_line`, `bad_dep_delay`, `bad_arr_delay` or `bad_flag`.
-    Further fields are ignored, and odd codes, dates and times are left for each report to judge.
+    Further fields are ignored, and odd codes, dates and times are left for each report to handle.
     """
     split = lines.withColumn("fields", evaluated_once(F.split("line_text", ",")))
     columns = {name: F.get("fields", index) for index, name in enumerate(FLIGHT_COLUMNS)}

@@ -7,7 +7,7 @@ different layouts are cleaned together, in one pass, with no branch per layout.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.csv import csv_fields, csv_tokens, unquote
+from flightlens.functions.csv import csv_fields
 from flightlens.functions.evaluation import evaluated_once
 from flightlens.functions.values import normalize_cancelled
 from flightlens.operators.grouping import best_per_group
@@ -18,17 +18,17 @@ BROADCAST_HEADER_BYTES = 1 << 20
 
 
 def parse_header(rows: DataFrame) -> DataFrame:
-    """Add the `header_names` in `header_line`, and the `positions` of the required columns among them.
+    """Add the `header_names` in `header_line`, their number, and the `positions` of the required columns.
 
     Names match exactly. The first of equal names wins and the later ones become null. Positions count from
     1, with 0 for an absent column.
     """
     names = F.col("header_names")
     firsts = F.transform(names, lambda name, index: F.when(F.array_position(names, name) == index + 1, name))
-    named = rows.withColumn("header_names", evaluated_once(csv_fields(F.col("header_line"))))
-    named = named.withColumn("header_names", evaluated_once(firsts))
-    positions = [F.array_position("header_names", name).cast("int") for name in REQUIRED_COLUMNS]
-    return named.withColumn("positions", evaluated_once(F.array(*positions)))
+    positions = F.transform(F.lit(list(REQUIRED_COLUMNS)), lambda name: F.array_position(names, name).cast("int"))
+    layout = F.struct(firsts.alias("header_names"), F.size(names).alias("header_fields"), positions.alias("positions"))
+    named = rows.withColumn("header_names", csv_fields(F.col("header_line")))
+    return named.select(*rows.columns, F.inline(F.array(layout)))
 
 
 def with_layout(lines: DataFrame, broadcast_bytes: int = BROADCAST_HEADER_BYTES) -> DataFrame:
@@ -51,17 +51,15 @@ def lacks_required_column() -> Column:
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Add the `tokens` of each `line_text`, their number `line_fields`, and its header's `header_fields`."""
-    split = lines.withColumn("tokens", evaluated_once(csv_tokens(F.col("line_text"))))
-    return split.withColumns({"header_fields": F.size("header_names"), "line_fields": F.size("tokens")})
+    """Add the `fields` of each `line_text`, and their number as `line_fields`."""
+    split = lines.withColumn("fields", evaluated_once(csv_fields(F.col("line_text"))))
+    return split.withColumn("line_fields", F.size("fields"))
 
 
 def select_by_header(parsed: DataFrame) -> DataFrame:
     """Add the nine record columns as verbatim text; null where the header or the line has no such field."""
-    picked = parsed.withColumns(
-        {name: F.get("tokens", F.col("positions")[index] - 1) for index, name in enumerate(FLIGHT_COLUMNS)}
-    )
-    return picked.withColumns({name: unquote(F.col(name)) for name in FLIGHT_COLUMNS})
+    picked = (f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(FLIGHT_COLUMNS))
+    return parsed.selectExpr("*", *picked)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +77,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         select_by_header(parse_csv_lines(lines))
         .withColumn("cancelled", evaluated_once(normalize_cancelled(F.col("cancelled"))))
         .withColumn("reason", reason)
-        .drop("header_line", "header_names", "positions", "tokens")
+        .drop("header_line", "header_names", "positions", "fields")
     )
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.functions.evaluation import evaluated_once, shared
 from flightlens.functions.formats import route_key, two_decimals
 from flightlens.functions.values import parse_time
 from flightlens.operators.filters import filter_year, flown_with
@@ -46,8 +47,8 @@ def split_by_departure_time(flights: DataFrame, cutoff: int = DEFAULT_RULES.cuto
 
     Flights at the cutoff itself or without a valid time are neither, and are dropped.
     """
-    timed = flights.withColumn("hhmm", parse_time(F.col("crs_dep_time"))).where(F.col("hhmm") != cutoff)
-    return timed.withColumn("leg", F.when(F.col("hhmm") < cutoff, 1).otherwise(2))
+    timed = flights.withColumn("hhmm", evaluated_once(parse_time(F.col("crs_dep_time"))))
+    return timed.where(F.col("hhmm") != cutoff).withColumn("leg", F.when(F.col("hhmm") < cutoff, 1).otherwise(2))
 
 
 def eligible_legs(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
@@ -55,18 +56,43 @@ def eligible_legs(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataF
     return split_by_departure_time(filter_year(flown_with(flights, "arr_delay"), rules.year), rules.cutoff)
 
 
-def best_legs(
-    legs: DataFrame, tie_break: Sequence[str] = ("crs_dep_time",), scope: Sequence[str] = ()
-) -> DataFrame:
+def least_delays(legs: DataFrame) -> DataFrame:
+    """The least `arr_delay` per leg, route and day, for results that do not name the flight."""
+    return shared(legs.groupBy(*ROUTE_DAY, "leg").agg(F.min("arr_delay").alias("arr_delay")))
+
+
+def best_legs_by(legs: DataFrame, tie_break: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The least delayed flight per leg, route and day; ties go to the earlier one, then by `tie_break`.
 
     The result can be reduced again together with further legs.
     """
-    # `leg` is carried as a value rather than a key. That keeps filters on it above the aggregation, so the
-    # two sides of a connection share one scan and one shuffle.
-    keys = [*ROUTE_DAY, *scope, (F.col("leg") == 1).alias("is_first")]
-    located = legs.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    return best_per_group(located, keys, ["arr_delay", "hhmm", *tie_break, "leg"]).drop("is_first")
+    return shared(best_per_group(legs, [*ROUTE_DAY, "leg", *scope], ["arr_delay", "hhmm", *tie_break]))
+
+
+def best_legs(legs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`best_legs_by` the time as it is written, at less than half the cost.
+
+    Spark finds the least struct by sorting all rows, but the least number with a hash table. So a delay of
+    whole minutes, the time and its padding are packed into the digits of one number, in order of precedence,
+    and only the winners are sorted. Any other delay competes in a group of its own.
+    """
+    delay, packed, hhmm = F.col("arr_delay"), F.col("packed"), F.col("hhmm")
+    minutes = F.when(delay.try_cast("int") == delay, delay.cast("bigint"))
+
+    def text_order(width: Column) -> Column:
+        """`0800` sorts before `800`, but `0` before `00`. Applied twice, this gives the width back."""
+        return F.when(hhmm == 0, width).otherwise(4 - width)
+
+    number = F.coalesce(minutes, F.lit(0)) * 100_000 + hhmm * 10 + text_order(F.length("crs_dep_time"))
+    winners = (
+        legs.groupBy(*ROUTE_DAY, "leg", *scope, F.when(minutes.isNull(), delay).alias("fractional"))
+        .agg(F.min(number).alias("packed"))
+        .withColumn("arr_delay", F.coalesce("fractional", F.floor(packed / 100_000)))
+        .withColumn("hhmm", F.floor(F.pmod(packed, F.lit(100_000)) / 10).cast("int"))
+        .withColumn("width", text_order(F.pmod(packed, F.lit(10)).cast("int")))
+        .withColumn("crs_dep_time", F.lpad(hhmm.cast("string"), F.col("width"), "0"))
+    )
+    return best_legs_by(winners, ["crs_dep_time"], scope)
 
 
 def as_leg(legs: DataFrame, leg: int, shared: Sequence[str] = ()) -> DataFrame:
@@ -142,11 +168,15 @@ def same_carrier_itineraries(flights: DataFrame, rules: TripRules = DEFAULT_RULE
     return best.select(*TRIP, "carrier", "leg1_time", "leg2_time", "total_delay")
 
 
+def _least_totals(flights: DataFrame, rules: TripRules) -> DataFrame:
+    return connect_legs(least_delays(eligible_legs(flights, rules)), rules.gap_days)
+
+
 def best_stopover(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Per origin, destination and start date the least delayed stopover, and how many there are."""
     keys = ["origin", "dest", "leg1_date"]
     stopovers = F.count("*").alias("stopovers")
-    best = best_per_group(best_itineraries(flights, rules), keys, ["total_delay", "via"], stopovers)
+    best = best_per_group(_least_totals(flights, rules), keys, ["total_delay", "via"], stopovers)
     return best.select(*keys, "via", "total_delay", "stopovers")
 
 
@@ -154,7 +184,7 @@ def best_travel_date(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> Da
     """Per origin, stopover and destination the best start date, and the mean over all possible ones."""
     keys = ["origin", "via", "dest"]
     best = best_per_group(
-        best_itineraries(flights, rules),
+        _least_totals(flights, rules),
         keys,
         ["total_delay", "leg1_date"],
         F.count("*").alias("travel_days"),

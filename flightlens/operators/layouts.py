@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.functions.csv import unquote
 from flightlens.functions.values import is_number
 from flightlens.operators.cleaning import parse_csv_lines, parse_header, with_layout
 from flightlens.schema import REQUIRED_COLUMNS
@@ -49,12 +48,12 @@ def header_layout_drift(lines: DataFrame) -> DataFrame:
 
 
 def named_fields(lines: DataFrame) -> DataFrame:
-    """One row per field of the lines that fit their header, with its `column_name` and still quoted `token`.
+    """One row per field of the lines that fit their header, with its `column_name` and `value`.
 
     Of equal names in one header only the first has a row.
     """
     fitting = parse_csv_lines(with_layout(lines)).where(F.col("line_fields") == F.col("header_fields"))
-    fields = fitting.select("*", F.posexplode("tokens").alias("column_index", "token"))
+    fields = fitting.select("*", F.posexplode("fields").alias("column_index", "value"))
     named = fields.withColumn("column_name", F.get("header_names", "column_index"))
     return named.where(F.col("column_name").isNotNull())
 
@@ -64,7 +63,7 @@ def profile_raw_columns(lines: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
     return (
         named_fields(lines)
-        .groupBy("file_year", "column_name", unquote(F.col("token")).alias("value"))
+        .groupBy("file_year", "column_name", value)
         .agg(F.count("*").alias("copies"))
         .groupBy("file_year", "column_name")
         .agg(

@@ -1,4 +1,4 @@
-"""The route network as a graph: distances, connected groups and hubs.
+"""The route network as a graph: distances and connected groups.
 
 Flights are reduced to routes once. All graphs (one per carrier or year) then advance together through joins
 and aggregations until nothing changes, with lineage cut in the shared folder along the way.
@@ -15,7 +15,8 @@ from flightlens.workspace import cut_and_measure, cut_lineage
 _WORD_BITS = 64
 
 
-def _between_airports(flights: DataFrame) -> DataFrame:
+def between_airports(flights: DataFrame) -> DataFrame:
+    """The flights that make up the network: flown, and not back to their own origin."""
     return filter_not_cancelled(flights).where(F.col("origin") != F.col("dest"))
 
 
@@ -25,7 +26,7 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
     This is a breadth-first search from all airports at once (Then et al., "The More the Merrier", 2014). The
     searches run in groups of 64, each a bit of one word, so a step moves a 64th of the rows.
     """
-    routes = cut_lineage(_between_airports(flights).select("carrier", "origin", "dest").distinct())
+    routes = cut_lineage(between_airports(flights).select("carrier", "origin", "dest").distinct())
     index = F.row_number().over(Window.partitionBy("carrier").orderBy("origin")) - 1
     origins = routes.select("carrier", "origin").distinct().withColumn("index", index)
     origins = origins.select(
@@ -69,7 +70,7 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
     """
     graph = ["carrier", "flight_year"]
     high, low, airport, neighbour, least = map(F.col, ["high", "low", "airport", "neighbour", "least"])
-    links = with_flight_year(_between_airports(flights)).select(
+    links = with_flight_year(between_airports(flights)).select(
         *graph, F.greatest("origin", "dest").alias("high"), F.least("origin", "dest").alias("low")
     )
     links, rewired = links.distinct(), True
@@ -97,44 +98,3 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
 
     members = links.select(*graph, F.explode(F.array(high, low)).alias("airport"), low.alias("component")).distinct()
     return members.withColumn("component_size", F.count("*").over(Window.partitionBy(*graph, "component")))
-
-
-def airport_pagerank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_check: int = 5
-) -> DataFrame:
-    """Per year, each airport's PageRank on routes weighted by their flights. A year's scores sum to 1.
-
-    A step that changes no score by more than `tolerance` times the teleport share proves that every score
-    is within a relative `tolerance` of the exact solution, so that is when the iteration stops.
-    """
-    routes = with_flight_year(_between_airports(flights)).groupBy("flight_year", "origin", "dest").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("flight_year", "origin"))
-    # A weightless route from every airport to itself keeps airports without arrivals in the table.
-    ends = F.stack(
-        F.lit(3), "origin", "dest", "share", "origin", "origin", F.lit(0.0), "dest", "dest", F.lit(0.0)
-    ).alias("airport", "dest", "share")
-    routes = cut_lineage(routes.withColumn("share", share).select("flight_year", ends).distinct())
-
-    year = Window.partitionBy("flight_year")
-    airports = F.count("*").over(year)
-    stays = F.col("airport") == F.col("dest")
-    scores = routes.where(stays).select("flight_year", "airport", (1 / airports).alias("score"))
-    error = float("inf")
-    while error and error > tolerance:
-        for _ in range(steps_per_check):
-            inflows = (
-                scores.join(routes, ["flight_year", "airport"])
-                .groupBy("flight_year", "dest")
-                .agg(
-                    (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"),
-                    F.max(F.when(stays, F.col("score"))).alias("before"),
-                )
-            )
-            # What does not arrive over a route is shared evenly: teleports and airports without departures.
-            score = F.col("inflow") + (1 - F.sum("inflow").over(year)) / airports
-            change = F.abs(score - F.col("before")) * airports / (1 - damping)
-            scores = inflows.select(
-                "flight_year", F.col("dest").alias("airport"), score.alias("score"), change.alias("change")
-            )
-        scores, error = cut_and_measure(scores, F.max("change"))
-    return scores.drop("change")

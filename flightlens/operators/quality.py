@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.functions.evaluation import shared
 from flightlens.functions.values import parse_time
+from flightlens.operators.combining import lookup_join
 from flightlens.operators.filters import filter_dated
 from flightlens.operators.itineraries import DEFAULT_RULES
-from flightlens.operators.combining import lookup_join
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 
 
 def deduplicate_flights(flights: DataFrame) -> DataFrame:
     """The distinct rows with their number of `copies`; `conflicting` if their flight has another version."""
-    distinct = flights.groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("copies"))
-    # Reading `copies` and testing the date only after grouping keeps both uses of `distinct` identical, so
-    # they share one scan and one shuffle.
-    has_versions = (F.sum("copies") > F.max("copies")) & (F.count("flight_date") > 0)
-    conflicts = distinct.groupBy(*FLIGHT_KEY).agg(has_versions.alias("conflicting")).where("conflicting")
+    distinct = shared(flights.groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("copies")))
+    versions = filter_dated(distinct).groupBy(*FLIGHT_KEY)
+    conflicts = versions.agg((F.count("*") > 1).alias("conflicting")).where("conflicting")
     flagged = lookup_join(distinct, conflicts, FLIGHT_KEY, "left").fillna(False, ["conflicting"])
     return flagged.select(*FLIGHT_COLUMNS, "copies", "conflicting")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.operators.filters import filter_not_cancelled, filter_year, new_year
 from flightlens.operators.grouping import best_per_group
-from flightlens.operators.itineraries import DEFAULT_RULES, ROUTE_DAY, TripRules, eligible_legs
+from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, eligible_legs, least_delays
 from flightlens.workspace import cut_and_measure, cut_lineage
 
 
@@ -33,8 +33,7 @@ def best_multi_leg_tours(flights: DataFrame, max_legs: int = 6, rules: TripRules
     the best way to go on from an airport and day does not depend on how one got there, so each step keeps
     one row per airport and day.
     """
-    daily = eligible_legs(flights, rules).groupBy(*ROUTE_DAY, "leg").agg(F.min("arr_delay").alias("arr_delay"))
-    daily = cut_lineage(daily)
+    daily = cut_lineage(least_delays(eligible_legs(flights, rules)))
     mornings, afternoons = daily.where(F.col("leg") == 1), daily.where(F.col("leg") == 2)
 
     last_legs = best_per_group(afternoons, ["flight_date", "origin"], ["arr_delay", "dest"])

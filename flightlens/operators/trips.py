@@ -8,6 +8,8 @@ request counts once, and a request with a null airport or date matches no flight
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.evaluation import shared
+from flightlens.operators.combining import lookup_join
 from flightlens.operators.filters import filter_before, filter_year, flown_with
 from flightlens.operators.grouping import best_per_group, top_k_per_group
 from flightlens.operators.itineraries import (
@@ -16,12 +18,13 @@ from flightlens.operators.itineraries import (
     TripRules,
     as_leg,
     best_legs,
+    best_legs_by,
     eligible_legs,
+    least_delays,
     split_by_departure_time,
     start_date,
     with_total_delay,
 )
-from flightlens.operators.combining import lookup_join
 from flightlens.operators.rankings import SERVICE
 
 REQUESTED_TRIP = ("origin", "via", "dest", "start_date")
@@ -47,7 +50,7 @@ def match_legs(trips: DataFrame, legs: DataFrame, stay_days: int | Column, leave
 
 def answer_trip_requests(flights: DataFrame, requests: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """For every request the two flights with the least total arrival delay, or `found` false."""
-    legs = best_legs(eligible_legs(flights, rules), _FLIGHT)
+    legs = best_legs_by(eligible_legs(flights, rules), _FLIGHT)
     answers = match_legs(_distinct_trips(requests), legs, rules.gap_days)
     found = F.col("total_delay").isNotNull().alias("found")
     return _per_request(requests, answers, "left").select("request_id", found, *_BOTH_FLIGHTS, "total_delay")
@@ -63,7 +66,7 @@ def trip_alternatives(
     """
     preference = ["arr_delay", "hhmm", *_FLIGHT]
     candidates = eligible_legs(flights, rules).select(*ROUTE_DAY, "leg", *preference).distinct()
-    legs = top_k_per_group(candidates, [*ROUTE_DAY, "leg"], preference, k)
+    legs = shared(top_k_per_group(candidates, [*ROUTE_DAY, "leg"], preference, k))
     pairs = match_legs(_distinct_trips(requests), legs, rules.gap_days)
     contenders = pairs.where(F.col("leg1_rnk") * F.col("leg2_rnk") <= k)
     answers = top_k_per_group(contenders, REQUESTED_TRIP, ["total_delay", "leg1_rnk", "leg2_rnk"], k)
@@ -88,7 +91,7 @@ def next_available_trip(flights: DataFrame, requests: DataFrame, rules: TripRule
     A route's calendar is one bit mask per month of the start dates it can serve. A trip therefore meets a
     dozen rows instead of a year of days, and its first day is the lowest bit that both legs have set.
     """
-    legs = best_legs(eligible_legs(flights, rules))
+    legs = least_delays(eligible_legs(flights, rules))
     calendars = (
         legs.withColumn("day", start_date(rules.gap_days))
         .groupBy("origin", "dest", F.trunc("day", "month").alias("month"), "leg")
@@ -120,7 +123,7 @@ def plan_trips_on_expected_delay(
     time. What happened in the year of travel plays no part.
     """
     history = flown_with(filter_before(flights, rules.year), "arr_delay")
-    routes = history.groupBy(*SERVICE).agg(F.sum("arr_delay").alias("total"), F.count("*").alias("flown"))
+    routes = shared(history.groupBy(*SERVICE).agg(F.sum("arr_delay").alias("total"), F.count("*").alias("flown")))
     route_means = routes.select(*SERVICE, (F.col("total") / F.col("flown")).alias("route_mean"))
     carrier_means = routes.groupBy("carrier").agg((F.sum("total") / F.sum("flown")).alias("carrier_mean"))
 
@@ -129,7 +132,7 @@ def plan_trips_on_expected_delay(
     offers = lookup_join(lookup_join(offers, route_means, SERVICE, "left"), carrier_means, ["carrier"], "left")
     expected = offers.withColumn("arr_delay", F.coalesce("route_mean", "carrier_mean", F.lit(0.0)))
 
-    answers = match_legs(_distinct_trips(requests), best_legs(expected, _FLIGHT), rules.gap_days)
+    answers = match_legs(_distinct_trips(requests), best_legs_by(expected, _FLIGHT), rules.gap_days)
     return _per_request(requests, answers).select(
         "request_id", *_BOTH_FLIGHTS, F.col("total_delay").alias("expected_total")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.operators import network, tours
+from flightlens.operators import hubs, network, tours
 from flightlens.sources.tables import read_table
 
 
@@ -28,4 +28,4 @@ def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each airport's importance as a hub in every year."""
-    return network.airport_pagerank(read_table(spark, data_dir, "flights"))
+    return hubs.airport_pagerank(read_table(spark, data_dir, "flights"))

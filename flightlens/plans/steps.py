@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions import values
-from flightlens.functions.csv import unquote
 from flightlens.functions.formats import route_key
 from flightlens.jobs.archives import store_clean
 from flightlens.operators import clean_lines, cleaning, filters, itineraries, rankings
@@ -40,9 +39,8 @@ def read_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw lines into one row per field."""
-    parsed = cleaning.parse_csv_lines(_raw_lines(spark, data_dir))
-    fields = parsed.select(*_PLACE, F.posexplode("tokens").alias("column_index", "value"))
-    return fields.withColumn("value", unquote(F.col("value")))
+    parsed = cleaning.parse_csv_lines(read_table(spark, data_dir, "raw_lines"))
+    return parsed.select(*_PLACE, F.posexplode("fields").alias("column_index", "value"))
 
 
 def select_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +159,7 @@ def best_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connect_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the best legs into connections, with the carriers and flight numbers to book."""
-    legs = itineraries.best_legs(_legs(spark, data_dir), ["carrier", "flight_num"])
+    legs = itineraries.best_legs_by(_legs(spark, data_dir), ["carrier", "flight_num"])
     return itineraries.connect_legs(legs).select(
         *itineraries.TRIP, "leg1_carrier", "leg1_flight_num", "leg2_carrier", "leg2_flight_num"
     )

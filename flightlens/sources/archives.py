@@ -13,6 +13,7 @@ from flightlens.schema import FILE_MONTH
 from flightlens.sources import unzip
 from flightlens.sources.manifest import month_in_name
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
+from flightlens.workspace import spread
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -64,7 +65,7 @@ def inflate_archives(
     be inflated from its start, but parsing costs far more than inflating. So the blocks of archives over
     `large_bytes` are dealt out over the cluster, while the others stay in their task and are never shuffled.
     """
-    archives = archives.select(*ARCHIVE_COLUMNS, "zip_bytes")
+    archives = spread(archives.select(*ARCHIVE_COLUMNS, "zip_bytes"))
     inflate = partial(unzip.inflate, block_bytes=block_bytes)
     is_large = F.coalesce(F.length("zip_bytes"), F.lit(0)) > large_bytes
     small = archives.where(~is_large).mapInArrow(inflate, _BLOCK_SCHEMA)

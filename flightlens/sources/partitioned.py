@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flightlens.operators.combining import lookup_join
 from flightlens.sources import files
@@ -41,14 +42,20 @@ class PartitionedTable:
             return self._read_folders([self.path] if self.periods() else [])
         return self._read_folders(self._folders(periods))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone.
 
-        Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        A small partition is gathered into one file and a large one is split over many tasks. For rows that
+        are cheap to read twice, name columns to `split_by`: a sample then gives all tasks equal ranges.
         """
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.format(self.file_format).save(self.path)
+        columns = StructType.fromDDL(self.schema).names
+        if split_by:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            arranged = rows.repartitionByRange(tasks, *self.partition_by, *split_by).select(*columns)
+        else:
+            arranged = rows.select(*columns).hint("rebalance", *self.partition_by)
+        writer = arranged.write.format(self.file_format).partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
         """Replace the periods that `changes` fall into by `combine(stored rows, changes)` and return them.

@@ -7,6 +7,7 @@ touched are written from all their partials. Reports thus depend on when files l
 """
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from flightlens.operators.itineraries import (
     ITINERARY_REPORT,
     LEG_SCHEMA,
     TripRules,
-    best_legs,
+    best_legs_by,
     connect_legs,
     eligible_legs,
     format_itinerary,
@@ -41,25 +42,31 @@ from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import append_once
 from flightlens.streaming.job import BATCH_SECONDS, StreamJob
-from flightlens.workspace import cached
+from flightlens.workspace import together
 
 BATCH = ("batch_start",)
 
 
+def quarantine_lines(lines: DataFrame, output: str, micro_batch: int) -> None:
+    """Append the malformed lines of a micro-batch to the table `quarantine`."""
+    append_once(malformed_lines(check_lines(number_lines(lines))), f"{output}/quarantine", micro_batch)
+
+
 class BatchJob(StreamJob):
     """Watches landed lines, appends the malformed ones to `quarantine`, and reports batch by batch."""
 
     def stream(self, max_files: int | None) -> DataFrame:
         seconds = F.unix_seconds("landed_at")
         lines = watch_landed_lines(self.spark, self.source, max_files)
-        return check_lines(lines).withColumn("batch_start", seconds - F.pmod(seconds, F.lit(BATCH_SECONDS)))
+        return lines.withColumn("batch_start", seconds - F.pmod(seconds, F.lit(BATCH_SECONDS)))
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(rows) as checked:
-            starts = sorted(start for (start,) in checked.select(*BATCH).distinct().collect())
-            append_once(malformed_lines(number_lines(checked)), f"{self.output}/quarantine", micro_batch)
-            if starts:
-                self.report(checked, micro_batch, starts)
+        def report() -> None:
+            if starts := sorted(start for (start,) in rows.select(*BATCH).distinct().collect()):
+                self.report(check_lines(rows), micro_batch, starts)
+
+        # Each output splits the lines again, which costs less than caching their fields would.
+        together(self.spark, report, lambda: quarantine_lines(rows, self.output, micro_batch))
 
     @abstractmethod
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
@@ -67,7 +74,8 @@ class BatchJob(StreamJob):
 
     def by_batch(self, name: str, schema: str, file_format: str = "parquet") -> PartitionedTable:
         """An output with one folder per batch."""
-        return PartitionedTable(self.spark, f"{self.output}/{name}", f"{schema}, batch_start bigint", BATCH, file_format)
+        path = f"{self.output}/{name}"
+        return PartitionedTable(self.spark, path, f"{schema}, batch_start bigint", BATCH, file_format)
 
     def add_partial(self, name: str, schema: str, rows: DataFrame, micro_batch: int) -> PartitionedTable:
         """Store a micro-batch's partial result beside those of the others, and return the table of all."""
@@ -82,16 +90,16 @@ class BatchJob(StreamJob):
 
     def totals(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> DataFrame:
         """The `delay_totals` of everything that has landed in the batches `starts`."""
-        partial = delay_totals(typed_flights(checked), BATCH)
-        return self.add_partial("totals", TOTALS_SCHEMA, partial, micro_batch).read(starts)
+        totals = delay_totals(typed_flights(checked), BATCH)
+        return self.add_partial("totals", TOTALS_SCHEMA, totals, micro_batch).read(starts)
 
     def itineraries(self, checked: DataFrame, micro_batch: int, starts: list[int], rules: TripRules) -> DataFrame:
         """The best itineraries within each of the batches `starts`, with their delays also as written."""
         flights = typed_flights(checked.withColumn("delay_text", F.col("arr_delay")))
         tie_break = ["crs_dep_time", "delay_text"]
-        partial = best_legs(eligible_legs(flights, rules), tie_break, BATCH)
-        legs = self.add_partial("legs", f"{LEG_SCHEMA}, delay_text string", partial, micro_batch).read(starts)
-        return connect_legs(best_legs(legs, tie_break, BATCH), rules.gap_days, BATCH)
+        best = best_legs_by(eligible_legs(flights, rules), tie_break, BATCH)
+        legs = self.add_partial("legs", f"{LEG_SCHEMA}, delay_text string", best, micro_batch).read(starts)
+        return connect_legs(best_legs_by(legs, tie_break, BATCH), rules.gap_days, BATCH)
 
 
 class BatchRanking(BatchJob):
@@ -128,15 +136,14 @@ class BatchItineraries(BatchJob):
         self.table = self.by_batch("itineraries", ITINERARY_SCHEMA)
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        itineraries = self.itineraries(checked, micro_batch, starts, self.rules)
-        self.table.overwrite(itineraries.select(*ITINERARY_COLUMNS, *BATCH))
+        self.table.overwrite(self.itineraries(checked, micro_batch, starts, self.rules))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*BATCH, *ITINERARY_COLUMNS)
 
 
 class BatchReports(BatchJob):
-    """All four text reports for every batch, in `<report>/batch_start=<seconds>`, from one read of the lines."""
+    """All four text reports for every batch, in `<report>/batch_start=<seconds>`."""
 
     def __init__(
         self,
@@ -152,13 +159,20 @@ class BatchReports(BatchJob):
         self.folders = {name: self.by_batch(name, "result_line string", "text") for name in REPORTS}
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        totals = self.totals(checked, micro_batch, starts)
-        for ranking in RANKINGS:
+        def publish_ranking(totals: DataFrame, ranking: Ranking) -> None:
             ranked = top_of_means(means_of_totals(totals, ranking, BATCH), ranking, self.k, self.order, BATCH)
             self.folders[ranking.report].overwrite(format_ranking(ranked, ranking, BATCH))
-        itineraries = self.itineraries(checked, micro_batch, starts, self.rules)
-        lines = format_itinerary(itineraries, ["leg1_delay_text", "leg2_delay_text"], BATCH)
-        self.folders[ITINERARY_REPORT].overwrite(lines)
+
+        def publish_rankings() -> None:
+            totals = self.totals(checked, micro_batch, starts)
+            together(self.spark, *(partial(publish_ranking, totals, ranking) for ranking in RANKINGS))
+
+        def publish_itineraries() -> None:
+            itineraries = self.itineraries(checked, micro_batch, starts, self.rules)
+            lines = format_itinerary(itineraries, ["leg1_delay_text", "leg2_delay_text"], BATCH)
+            self.folders[ITINERARY_REPORT].overwrite(lines)
+
+        together(self.spark, publish_rankings, publish_itineraries)
 
     def result(self) -> DataFrame:
         reports = {name: folder.read() for name, folder in self.folders.items()}

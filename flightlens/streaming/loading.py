@@ -8,7 +8,7 @@ from flightlens.operators.archive_audit import check_archives, rejections
 from flightlens.operators.clean_lines import cast_flights, check_lines, clean_line, typed_flights
 from flightlens.operators.cleaning import accepted
 from flightlens.operators.reloads import with_flight_month
-from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, TABLE_SCHEMAS
+from flightlens.schema import FLIGHT_SCHEMA, TABLE_SCHEMAS
 from flightlens.sources.archives import watch_archives
 from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.manifest import select_months
@@ -17,7 +17,7 @@ from flightlens.sources.sinks import append_once, read_appended
 from flightlens.sources.tables import is_table, table_path
 from flightlens.streaming.batches import BatchJob
 from flightlens.streaming.job import StreamJob
-from flightlens.workspace import cached
+from flightlens.workspace import cached, together
 
 _TALLY_SCHEMA = "file_id bigint, loaded boolean, flight_date date, lines bigint"
 _LEDGER_COUNTS = ("file_count", "loaded_rows", "malformed_lines", "undated_rows", "late_rows")
@@ -153,9 +153,17 @@ class LoadFlights(BatchJob):
         self.ledger = self.by_batch("ledger", _LEDGER_SCHEMA)
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        flights = with_flight_month(typed_flights(checked).select(*FLIGHT_COLUMNS))
+        together(
+            self.spark,
+            lambda: self._load(checked, micro_batch),
+            lambda: self._account(checked, micro_batch, starts),
+        )
+
+    def _load(self, checked: DataFrame, micro_batch: int) -> None:
+        flights = with_flight_month(typed_flights(checked))
         self.flights.overwrite(flights.withColumn("micro_batch", F.lit(micro_batch)))
 
+    def _account(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
         loaded = F.col("reason").isNull()
         date = F.when(loaded, F.col("flight_date")).alias("flight_date")
         tally = cast_flights(checked).groupBy("batch_start", "file_id", loaded.alias("loaded"), date)

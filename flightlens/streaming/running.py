@@ -10,7 +10,6 @@ from flightlens.operators.airports import DAILY_FIGURES_SCHEMA, daily_figures
 from flightlens.operators.clean_lines import check_lines, typed_flights
 from flightlens.operators.itineraries import (
     DEFAULT_RULES,
-    ITINERARY_COLUMNS,
     LEG_SCHEMA,
     TripRules,
     best_legs,
@@ -97,7 +96,7 @@ class RunningItineraries(StreamJob):
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         days = self.legs.merge(self._best(rows), lambda stored, new: self._best(stored.unionByName(new)))
         itineraries = connect_legs(self.legs.read(days), self.rules.gap_days)
-        self.itineraries.overwrite(itineraries.select(*ITINERARY_COLUMNS, F.col("leg1_date").alias("start_date")))
+        self.itineraries.overwrite(itineraries.withColumn("start_date", F.col("leg1_date")))
 
     def result(self) -> DataFrame:
         return self.itineraries.read().drop("start_date")

@@ -1,10 +1,12 @@
-"""Where intermediate results live, so that losing an executor never loses them for good."""
+"""Running the steps of a job, and keeping intermediate results where losing an executor cannot hurt."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,3 +57,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions side by side, so that the tail of one does not leave the cluster idle.
+
+    Returns their results, or raises the first error, once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that has too few splits to occupy even half of the cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 < cores else scanned

@@ -36,7 +36,8 @@ LAYOUTS = [
     [name for name in NAMES if name != "ArrDelay"],
     [name.replace("Dest", "Dest ").replace("FlightDate", "flightdate") for name in NAMES],
 ]
-REMARKS = ['"a, b"', '"say ""hi"", ok"', '5" pipe', "back\\", '"back\\"', '""', '""""', '"x"y"', "", '"' + 'long, ""' * 900 + '"']
+LONG_REMARK = '"' + 'long, ""' * 900 + '"'
+REMARKS = ['"a, b"', '"say ""hi"", ok"', '5" pipe', "back\\", '"back\\"', '""', '""""', '"x"y"', "", LONG_REMARK]
 
 
 def _flight(chance: random.Random) -> tuple:

@@ -8,7 +8,6 @@ import io
 import re
 import zipfile
 import zlib
-from collections import Counter
 from decimal import Decimal
 from pathlib import PurePosixPath
 from types import SimpleNamespace
@@ -39,7 +38,7 @@ def fields_of(line: str) -> list[str]:
     return next(csv.reader([line.removesuffix(",")]))
 
 
-def judge(header: list[str], line: str) -> str | tuple:
+def read_line(header: list[str], line: str) -> str | tuple:
     """The reason to reject a line, or its nine values."""
     fields = fields_of(line)
     if len(fields) != len(header):
@@ -49,7 +48,7 @@ def judge(header: list[str], line: str) -> str | tuple:
 
 
 def unpack(archive: SimpleNamespace) -> SimpleNamespace:
-    archive.month, archive.lines, archive.verdicts = (archive.file_year, archive.file_month), [], []
+    archive.month, archive.lines, archive.outcomes = (archive.file_year, archive.file_month), [], []
     try:
         member = zipfile.ZipFile(io.BytesIO(archive.zip_bytes)).read(PurePosixPath(archive.file_path).stem + ".csv")
     except KeyError:
@@ -61,8 +60,8 @@ def unpack(archive: SimpleNamespace) -> SimpleNamespace:
         header = fields_of(archive.header)
         archive.status = "ok" if set(REQUIRED_COLUMNS) <= set(header) else "bad_header"
         if archive.status == "ok":
-            archive.verdicts = [judge(header, line) for line in archive.lines]
-    archive.clean = {number: row for number, row in enumerate(archive.verdicts) if isinstance(row, tuple)}
+            archive.outcomes = [read_line(header, line) for line in archive.lines]
+    archive.clean = {number: row for number, row in enumerate(archive.outcomes) if isinstance(row, tuple)}
     return archive
 
 
@@ -107,8 +106,8 @@ def test_audit_archives(spark, data_dir, archives, months):
     def audit(archive):
         if archive.month not in months:
             return archive.archive_id, "skipped", 0, 0, 0, 0
-        rejected = [archive.verdicts.count(reason) for reason in ("field_count", "bad_flag")]
-        return archive.archive_id, archive.status, len(archive.verdicts), *rejected, len(archive.clean)
+        rejected = [archive.outcomes.count(reason) for reason in ("field_count", "bad_flag")]
+        return archive.archive_id, archive.status, len(archive.outcomes), *rejected, len(archive.clean)
 
     assert_same_rows(ingest.audit_archives(spark, data_dir), map(audit, archives))
 
@@ -213,7 +212,7 @@ class TestFolderOfArchives:
             (4, None, "corrupt", None),
         ]
         report = spark.read.parquet(str(self.output / "months")).select("status", "clean_rows")
-        assert Counter(rows_of(report)) == {("ok", 3): 1, ("ok", 1): 1, ("ok", 0): 1, ("corrupt", 0): 1, ("missing", 0): 6}
+        assert rows_of(report) == [("corrupt", 0), *[("missing", 0)] * 6, ("ok", 0), ("ok", 1), ("ok", 3)]
 
     def test_a_run_for_further_months_keeps_the_earlier_ones(self, spark):
         self.clean(spark, "2008-01", "2008-01", strict=True)

@@ -32,8 +32,8 @@ def test_malformed_lines_are_quarantined_or_fail_a_strict_run(spark, tmp_path):
 
     loaded = load_flights(lines, str(tmp_path / "lenient"))
     assert_same_rows(loaded.drop("file_id"), [(0, *flight(LINE)), (3, *flight(LINE))])
-    quarantined = spark.read.parquet(str(tmp_path / "lenient/quarantine"))
-    assert rows_of(quarantined.select("line_no", "reason", "field_count")) == [(1, "short_line", 1), (2, "short_line", 8)]
+    quarantined = spark.read.parquet(str(tmp_path / "lenient/quarantine")).select("line_no", "reason", "field_count")
+    assert rows_of(quarantined) == [(1, "short_line", 1), (2, "short_line", 8)]
 
     with pytest.raises(RejectedInput, match="2 rejected.*one.txt.*short_line"):
         load_flights(lines, str(tmp_path / "strict"), strict=True)
