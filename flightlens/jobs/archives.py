@@ -12,7 +12,7 @@ from flightlens.operators.archive_audit import check_archives, count_rows_by_mon
 from flightlens.operators.clean_lines import cast_flights, clean_line
 from flightlens.operators.cleaning import accepted
 from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, best_itineraries
-from flightlens.schema import FILE_MONTH, FLIGHT_COLUMNS
+from flightlens.schema import FILE_MONTH
 from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split_blocks
 from flightlens.sources.manifest import select_months
 from flightlens.sources.partitioned import PartitionedTable
@@ -20,12 +20,10 @@ from flightlens.sources.sinks import write_lines, write_table
 from flightlens.workspace import cached, together
 
 _CLEAN_SCHEMA = (
-    "flight_num string, carrier string, origin string, dest string, flight_date string, crs_dep_time string, "
-    "dep_delay string, arr_delay string, cancelled int, file_year int, file_month int"
-)
-_LINES_SCHEMA = (
-    "archive_id bigint, header_line string, line_no bigint, line_text string, file_year int, file_month int"
+    "file_year int, file_month int, flight_num string, carrier string, origin string, dest string, "
+    "flight_date string, crs_dep_time string, dep_delay string, arr_delay string, cancelled int"
 )
+_LINES_SCHEMA = "archive_id bigint, file_year int, file_month int, header_line string, line_no bigint, line_text string"
 
 
 @contextmanager
@@ -61,7 +59,7 @@ def clean_archives(archives: DataFrame, manifest: DataFrame, output: str, strict
         )
     clean = stored.read()
     write_lines(clean.select(clean_line()), f"{output}/published", "gzip")
-    return clean.select(*FILE_MONTH, *FLIGHT_COLUMNS)
+    return clean
 
 
 def archives_to_rankings(archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -90,4 +88,4 @@ def extract_archive_lines(archives: DataFrame, manifest: DataFrame, output: str)
         unreadable = blocks.where(F.col("status") != "ok").select(*ARCHIVE_COLUMNS, "status")
         write_table(unreadable, f"{output}/unreadable")
         table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())), split_by=["archive_id", "line_no"])
-    return table.read().select("archive_id", *FILE_MONTH, "header_line", "line_no", "line_text")
+    return table.read()

@@ -34,7 +34,7 @@ class FlightHistory:
     def append_new_months(self, reloads: DataFrame) -> None:
         """Add the latest delivery of each month that is not stored yet."""
         self.table.recover()
-        is_stored = F.col("flight_month").cast("string").isin(self.table.periods())
+        is_stored = F.col("flight_month").cast("string").isin(self.table.sections())
         self.store(latest_deliveries(reloads).where(~is_stored))
 
     def replace_months(self, reloads: DataFrame) -> None:

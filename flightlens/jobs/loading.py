@@ -22,8 +22,8 @@ def clean_raw_files_strict(raw_lines: DataFrame, output: str) -> DataFrame:
     """Load each raw file into `clean` entirely or not at all; `refused` tells why a file stayed out."""
     lines = with_layout(raw_lines)
     refused = write_table(refused_files(validate_lines(lines)), f"{output}/refused")
-    records = validate_lines(lines).select("file_id", "line_no", *FLIGHT_COLUMNS)
-    return write_table(lookup_join(records, refused.select("file_id"), ["file_id"], "left_anti"), f"{output}/clean")
+    sound = lookup_join(lines, refused.select("file_id"), ["file_id"], "left_anti")
+    return write_table(validate_lines(sound).select("file_id", "line_no", *FLIGHT_COLUMNS), f"{output}/clean")
 
 
 def quarantine_landed_lines(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from flightlens.operators.rankings import (
     CARRIERS_BY_ROUTE,
     SERVICE,
     TOP_K,
-    TOTALS_SCHEMA,
     by_mean_delay,
     delay_totals,
     means_of_totals,
@@ -18,7 +17,9 @@ from flightlens.operators.reloads import latest_deliveries, with_flight_month
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_table
 
-_MONTHLY_SCHEMA = f"{TOTALS_SCHEMA}, flight_month date"
+_MONTHLY_SCHEMA = (
+    "origin string, dest string, carrier string, flight_month date, arr_delay_count bigint, arr_delay_sum double"
+)
 _RANKED_SCHEMA = "origin string, dest string, carrier string, avg_delay double, rnk int"
 
 
@@ -38,9 +39,10 @@ class RouteRankings:
 
     def build(self, flights: DataFrame) -> None:
         """Take `flights` as the baseline of a new output location, with the place of every carrier."""
-        if self.reloaded.periods():
+        if self.reloaded.sections():
             raise ValueError(f"{self.output} has reloads of an earlier baseline; build in a new location")
         totals = delay_totals(with_flight_month(flights), ["flight_month"])
+        totals = totals.select(*SERVICE, "flight_month", "arr_delay_count", "arr_delay_sum")
         means = means_of_totals(write_table(totals, f"{self.output}/baseline_totals"), CARRIERS_BY_ROUTE)
         ranked = rank_per_group(means, CARRIERS_BY_ROUTE.keys, [by_mean_delay(), CARRIERS_BY_ROUTE.item])
         write_table(ranked, f"{self.output}/baseline_rankings")
@@ -48,7 +50,7 @@ class RouteRankings:
     def refresh(self, reloads: DataFrame) -> DataFrame:
         """Replace the delivered months by their latest revision, and store and return the new rankings."""
         self.reloaded.overwrite(delay_totals(latest_deliveries(reloads), ["flight_month"]))
-        is_reloaded = F.col("flight_month").cast("string").isin(self.reloaded.periods())
+        is_reloaded = F.col("flight_month").cast("string").isin(self.reloaded.sections())
         unchanged = self._read("baseline_totals", _MONTHLY_SCHEMA).where(~is_reloaded.eqNullSafe(True))
         means = means_of_totals(unchanged.unionByName(self.reloaded.read()), CARRIERS_BY_ROUTE)
         places = self._read("baseline_rankings", _RANKED_SCHEMA).select(*SERVICE, F.col("rnk").alias("previous_rnk"))

@@ -22,9 +22,8 @@ ITINERARY_REPORT = "g3q2"
 TRIP = ("origin", "via", "dest", "leg1_date")
 ITINERARY_COLUMNS = (*TRIP, "leg1_time", "leg1_delay", "leg2_date", "leg2_time", "leg2_delay", "total_delay")
 ROUTE_DAY = ("flight_date", "origin", "dest")
-LEG_SCHEMA = (
-    "flight_date date, origin string, dest string, arr_delay double, hhmm int, crs_dep_time string, leg int"
-)
+LEAST_DELAY_SCHEMA = "flight_date date, origin string, dest string, leg int, arr_delay double"
+LEG_SCHEMA = f"{LEAST_DELAY_SCHEMA}, hhmm int, crs_dep_time string"
 
 # What a flight's columns are called once it is a leg, after the prefix `leg1_` or `leg2_`.
 _LEG_NAMES = {"flight_date": "date", "crs_dep_time": "time", "arr_delay": "delay"}

@@ -15,16 +15,20 @@ def with_flight_month(flights: DataFrame) -> DataFrame:
     return flights.withColumn("flight_month", F.trunc("flight_date", "month"))
 
 
-def _newest_revisions(reloads: DataFrame) -> DataFrame:
-    """The highest revision of each delivered month. One row per calendar month is safe to broadcast."""
-    months = with_flight_month(filter_dated(reloads)).groupBy("flight_month")
-    return F.broadcast(months.agg(F.max("revision").alias("revision")))
-
-
 def latest_deliveries(reloads: DataFrame) -> DataFrame:
     """The flights of each month's highest revision, repeats included, with their `flight_month`."""
-    newest = with_flight_month(reloads).join(_newest_revisions(reloads), ["flight_month", "revision"], "left_semi")
-    return newest.select(*FLIGHT_COLUMNS, "flight_month")
+    dated = with_flight_month(filter_dated(reloads))
+    newest = dated.groupBy("flight_month").agg(F.max("revision").alias("revision"))
+    # One row per calendar month is safe to broadcast.
+    return dated.join(F.broadcast(newest), newest.columns, "left_semi").select(*FLIGHT_COLUMNS, "flight_month")
+
+
+def _in_delivered_months(flights: DataFrame, reloads: DataFrame) -> DataFrame:
+    """The delivered months are spelled out as date ranges, so the scan skips the rest of the history."""
+    months = with_flight_month(filter_dated(reloads)).select("flight_month").distinct()
+    ranges = sorted(months.select("flight_month", F.last_day("flight_month")).collect())
+    condition = " OR ".join(f"flight_date BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in ranges)
+    return flights.where(condition or "false")
 
 
 def latest_reports(reloads: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def latest_reports(reloads: DataFrame) -> DataFrame:
 
 def diff_reloaded_months(flights: DataFrame, reloads: DataFrame) -> DataFrame:
     """The distinct rows whose number of copies would change if the delivered months replaced the stored ones."""
-    stored = with_flight_month(flights).join(_newest_revisions(reloads), "flight_month", "left_semi")
+    stored = _in_delivered_months(flights, reloads)
     both = stored.select(*FLIGHT_COLUMNS, F.lit(True).alias("is_stored")).unionByName(
         latest_deliveries(reloads).select(*FLIGHT_COLUMNS, F.lit(False).alias("is_stored"))
     )

@@ -37,7 +37,7 @@ SELECT file_id, line_no, header_fields, line_fields FROM {CHECKED_RAW} WHERE hea
 
 NORMALIZE_CANCELLED = f"SELECT raw_flag, count(*) AS line_count, cancelled FROM {CHECKED_RAW} GROUP BY ALL"
 
-APPEND_CLEAN = f"SELECT {NINE}, file_year, file_month FROM {_ACCEPTED}"
+APPEND_CLEAN = f"SELECT file_year, file_month, {NINE} FROM {_ACCEPTED}"
 
 CAST_FLIGHTS = f"SELECT file_id, line_no, {NINE} FROM {typed(_ACCEPTED)}"
 

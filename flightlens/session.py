@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. The library itself runs on any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,3 +20,16 @@ SETTINGS = {
 def build_session(app_name: str = "flightlens", overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from `spark-submit`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (overrides or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `defaults` that the user has not set, for a while. A stream keeps what it starts with."""
+    applied = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

@@ -16,8 +16,8 @@ from flightlens.workspace import cached
 class PartitionedTable:
     """A table with one writer at a time, on top of Spark's dynamic partition overwrite.
 
-    `schema` ends with the `partition_by` columns. The first of them is a period of time, written as a date
-    or a number, so lists of its values grow with the calendar and not with the rows.
+    `schema` includes the `partition_by` columns. The values of the first of them, the table's *sections*, are
+    listed by name, so they must be few (months, days, batches) and need no escaping in a folder name.
     """
 
     spark: SparkSession
@@ -26,21 +26,21 @@ class PartitionedTable:
     partition_by: Sequence[str]
     file_format: str = "parquet"
 
-    def periods(self) -> list[str]:
-        """The stored values of the first partition column, as they are written in folder names."""
+    def sections(self) -> list[str]:
+        """The stored sections, as they are written in folder names."""
         prefix = f"{self.partition_by[0]}="
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
-    def periods_of(self, rows: DataFrame) -> list:
-        """The periods that `rows` fall into."""
-        return sorted(period for (period,) in rows.select(self.partition_by[0]).distinct().collect())
+    def sections_of(self, rows: DataFrame) -> list:
+        """The sections that `rows` fall into."""
+        return sorted(section for (section,) in rows.select(self.partition_by[0]).distinct().collect())
 
-    def read(self, periods: Iterable | None = None) -> DataFrame:
-        """All rows, or those of some periods without listing the files of the others."""
-        if periods is None:
-            return self._read_folders([self.path] if self.periods() else [])
-        return self._read_folders(self._folders(periods))
+    def read(self, sections: Iterable | None = None) -> DataFrame:
+        """All rows, or those of some sections without listing the files of the others."""
+        if sections is None:
+            return self._read_folders([self.path] if self.sections() else [])
+        return self._read_folders(self._folders(sections))
 
     def overwrite(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone.
@@ -48,31 +48,30 @@ class PartitionedTable:
         A small partition is gathered into one file and a large one is split over many tasks. For rows that
         are cheap to read twice, name columns to `split_by`: a sample then gives all tasks equal ranges.
         """
-        columns = StructType.fromDDL(self.schema).names
         if split_by:
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            arranged = rows.repartitionByRange(tasks, *self.partition_by, *split_by).select(*columns)
+            arranged = rows.repartitionByRange(tasks, *self.partition_by, *split_by).select(*self._columns)
         else:
-            arranged = rows.select(*columns).hint("rebalance", *self.partition_by)
+            arranged = rows.select(*self._columns).hint("rebalance", *self.partition_by)
         writer = arranged.write.format(self.file_format).partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
-        """Replace the periods that `changes` fall into by `combine(stored rows, changes)` and return them.
+        """Replace the sections that `changes` fall into by `combine(stored rows, changes)` and return them.
 
         A stop in the middle of an overwrite could take stored rows with it that exist nowhere else. So the
         combined rows are staged first, and `recover` finishes the overwrite from there.
         """
         self.recover()
         with cached(changes):
-            periods = self.periods_of(changes)
-            folders = self._folders(periods)
+            sections = self.sections_of(changes)
+            folders = self._folders(sections)
             combined = combine(self._read_folders(folders), changes)
             if folders:
                 files.stage_and_apply(self.spark, self._staging, combined.write.parquet, self._apply)
             else:
                 self.overwrite(combined)
-        return periods
+        return sections
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, dropping all stored rows that have the same non-null `keys`."""
@@ -86,6 +85,10 @@ class PartitionedTable:
         """Finish a `merge` that was interrupted, if there is one."""
         files.apply_pending(self.spark, self._staging, self._apply)
 
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staged"
@@ -93,12 +96,12 @@ class PartitionedTable:
     def _apply(self, staged: str) -> None:
         self.overwrite(read_folder(self.spark, staged, self.schema))
 
-    def _folders(self, periods: Iterable) -> list[str]:
-        folders = (f"{self.path}/{self.partition_by[0]}={period}" for period in periods)
+    def _folders(self, sections: Iterable) -> list[str]:
+        folders = (f"{self.path}/{self.partition_by[0]}={section}" for section in sections)
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).options(basePath=self.path, lineSep="\n")
-        return reader.format(self.file_format).load(folders)
+        return reader.format(self.file_format).load(folders).select(*self._columns)

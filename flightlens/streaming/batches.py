@@ -17,7 +17,6 @@ from flightlens.operators.clean_lines import check_lines, malformed_lines, typed
 from flightlens.operators.combining import union_labelled
 from flightlens.operators.itineraries import (
     DEFAULT_RULES,
-    ITINERARY_COLUMNS,
     ITINERARY_REPORT,
     LEG_SCHEMA,
     TripRules,
@@ -75,7 +74,7 @@ class BatchJob(StreamJob):
     def by_batch(self, name: str, schema: str, file_format: str = "parquet") -> PartitionedTable:
         """An output with one folder per batch."""
         path = f"{self.output}/{name}"
-        return PartitionedTable(self.spark, path, f"{schema}, batch_start bigint", BATCH, file_format)
+        return PartitionedTable(self.spark, path, f"batch_start bigint, {schema}", BATCH, file_format)
 
     def add_partial(self, name: str, schema: str, rows: DataFrame, micro_batch: int) -> PartitionedTable:
         """Store a micro-batch's partial result beside those of the others, and return the table of all."""
@@ -124,7 +123,7 @@ class BatchRanking(BatchJob):
         self.table.overwrite(top_of_means(means, self.ranking, self.k, self.order, BATCH))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*BATCH, *self.ranking.codes, "avg_delay", "rnk")
+        return self.table.read()
 
 
 class BatchItineraries(BatchJob):
@@ -139,7 +138,7 @@ class BatchItineraries(BatchJob):
         self.table.overwrite(self.itineraries(checked, micro_batch, starts, self.rules))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*BATCH, *ITINERARY_COLUMNS)
+        return self.table.read()
 
 
 class BatchReports(BatchJob):

@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flightlens.session import default_settings
+
 BATCH_SECONDS = 5
 
 
@@ -17,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         self.spark, self.source, self.output = spark, source, output
@@ -37,7 +41,8 @@ class StreamJob(ABC):
         """Start the job's queries. They look for new files every five seconds, until stopped or drained."""
         trigger = {"availableNow": True} if until_drained else {"processingTime": f"{BATCH_SECONDS} seconds"}
         writer = self.stream(max_files).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return [writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger).start()]
+        with default_settings(self.spark, self.settings):
+            return [writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger).start()]
 
     def drain(self, max_files: int | None = None) -> DataFrame:
         """Process all input that is there now, then stop and return the result."""

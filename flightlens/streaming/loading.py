@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightlens.operators.archive_audit import check_archives, rejections
 from flightlens.operators.clean_lines import cast_flights, check_lines, clean_line, typed_flights
 from flightlens.operators.cleaning import accepted
+from flightlens.operators.combining import lookup_join
 from flightlens.operators.reloads import with_flight_month
 from flightlens.schema import FLIGHT_SCHEMA, TABLE_SCHEMAS
 from flightlens.sources.archives import watch_archives
@@ -17,11 +18,14 @@ from flightlens.sources.sinks import append_once, read_appended
 from flightlens.sources.tables import is_table, table_path
 from flightlens.streaming.batches import BatchJob
 from flightlens.streaming.job import StreamJob
+from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
 from flightlens.workspace import cached, together
 
 _TALLY_SCHEMA = "file_id bigint, loaded boolean, flight_date date, lines bigint"
-_LEDGER_COUNTS = ("file_count", "loaded_rows", "malformed_lines", "undated_rows", "late_rows")
-_LEDGER_SCHEMA = ", ".join(f"{name} bigint" for name in _LEDGER_COUNTS) + ", newest_date date"
+_LEDGER_SCHEMA = (
+    "file_count bigint, loaded_rows bigint, malformed_lines bigint, undated_rows bigint, late_rows bigint, "
+    "newest_date date"
+)
 
 
 class IngestArchives(StreamJob):
@@ -76,6 +80,7 @@ class DeduplicateLines(StreamJob):
     """
 
     output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         self.recorder = None if is_table(source) else RecordLines(spark, source, f"{output}/recorded")
@@ -90,19 +95,10 @@ class DeduplicateLines(StreamJob):
         return [recording, *super().start(None, until_drained)]
 
     def stream(self, max_files: int | None) -> DataFrame:
-        # `dropDuplicates` would keep an arbitrary occurrence. The clock stands still during a micro-batch, so
-        # a line is new exactly when its first and its latest sighting have the same time.
-        return (
-            accepted(check_lines(watch_landed_lines(self.spark, self.source, max_files)))
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(clean_line().alias("clean_line"))
-            .agg(
-                F.min(F.struct("landed_at", "file_id", "line_no")).alias("first"),
-                (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
-            )
-            .where("is_new")
-            .select("clean_line", "first.file_id", "first.line_no")
-        )
+        lines = accepted(check_lines(watch_landed_lines(self.spark, self.source, max_files)))
+        place = F.min(F.struct("landed_at", "file_id", "line_no")).alias("place")
+        firsts = first_sightings(lines, [clean_line().alias("clean_line")], place)
+        return firsts.select("clean_line", "place.file_id", "place.line_no")
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         with cached(rows) as lines:
@@ -120,6 +116,7 @@ def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
     """The ledger rows of the batches in `tallies`, continuing from the row before them if there is one."""
     lines, loaded, date = F.col("lines"), F.col("loaded"), F.col("flight_date")
     newest = tallies.groupBy("batch_start").agg(F.max(date).alias("newest_date"))
+    # This window has one row per batch of the micro-batch.
     in_order = Window.orderBy("batch_start")
     frontier = newest.unionByName(entry_before.select("batch_start", "newest_date")).select(
         "batch_start",
@@ -127,7 +124,7 @@ def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
         F.max("newest_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("newest_before"),
     )
     return (
-        tallies.join(frontier, "batch_start")
+        lookup_join(tallies, frontier, ["batch_start"])
         .groupBy("batch_start")
         .agg(
             F.count_distinct("file_id").alias("file_count"),
@@ -170,9 +167,9 @@ class LoadFlights(BatchJob):
         tallies = self.add_partial("tallies", _TALLY_SCHEMA, tally.agg(F.count("*").alias("lines")), micro_batch)
 
         # A file that is found late changes what was late in the batches after its own, so those are redone.
-        known = sorted(map(int, tallies.periods()))
+        known = sorted(map(int, tallies.sections()))
         first = known.index(starts[0])
         self.ledger.overwrite(ledger_entries(tallies.read(known[first:]), self.ledger.read(known[:first][-1:])))
 
     def result(self) -> DataFrame:
-        return self.ledger.read().select("batch_start", *_LEDGER_COUNTS, "newest_date")
+        return self.ledger.read()

@@ -1,20 +1,24 @@
 """Streams whose results cover everything that has arrived so far, however late or out of order.
 
-None of them has a watermark: a late row is counted like any other.
+None of them has a watermark: a late row is counted like any other. They pass over malformed lines; any job
+of `flightlens.streaming.batches` on the same folder collects those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.airports import DAILY_FIGURES_SCHEMA, daily_figures
 from flightlens.operators.clean_lines import check_lines, typed_flights
 from flightlens.operators.itineraries import (
     DEFAULT_RULES,
+    LEAST_DELAY_SCHEMA,
     LEG_SCHEMA,
     TripRules,
     best_legs,
     connect_legs,
     eligible_legs,
+    least_delays,
     start_date,
 )
 from flightlens.operators.rankings import ALL_RANKINGS_SCHEMA, TOP_K, Order, all_rankings, delay_totals
@@ -25,6 +29,7 @@ from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import read_folder, write_table
 from flightlens.sources.tables import watch_table
 from flightlens.streaming.job import StreamJob
+from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
 from flightlens.workspace import cached
 
 
@@ -44,15 +49,16 @@ class RunningRankings(StreamJob):
     def __init__(self, spark: SparkSession, source: str, output: str, k: int = TOP_K, order: Order = "worst_first"):
         super().__init__(spark, source, output)
         self.k, self.order = k, order
+        self.table = PartitionedTable(spark, f"{output}/rankings", ALL_RANKINGS_SCHEMA, ["ranking"])
 
     def stream(self, max_files: int | None) -> DataFrame:
         return delay_totals(stream_flights(self.spark, self.source, max_files))
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        write_table(all_rankings(rows, self.k, self.order), f"{self.output}/rankings")
+        self.table.overwrite(all_rankings(rows, self.k, self.order))
 
     def result(self) -> DataFrame:
-        return read_folder(self.spark, f"{self.output}/rankings", ALL_RANKINGS_SCHEMA)
+        return self.table.read()
 
 
 class DailyAirportDelay(StreamJob):
@@ -86,20 +92,17 @@ class RunningItineraries(StreamJob):
         super().__init__(spark, source, output)
         self.rules = rules
         self.legs = PartitionedTable(spark, f"{output}/legs", f"{LEG_SCHEMA}, start_date date", ["start_date"])
-        self.itineraries = PartitionedTable(
-            spark, f"{output}/itineraries", f"{ITINERARY_SCHEMA}, start_date date", ["start_date"]
-        )
+        self.itineraries = PartitionedTable(spark, f"{output}/itineraries", ITINERARY_SCHEMA, ["leg1_date"])
 
     def stream(self, max_files: int | None) -> DataFrame:
         return eligible_legs(stream_flights(self.spark, self.source, max_files), self.rules)
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         days = self.legs.merge(self._best(rows), lambda stored, new: self._best(stored.unionByName(new)))
-        itineraries = connect_legs(self.legs.read(days), self.rules.gap_days)
-        self.itineraries.overwrite(itineraries.withColumn("start_date", F.col("leg1_date")))
+        self.itineraries.overwrite(connect_legs(self.legs.read(days), self.rules.gap_days))
 
     def result(self) -> DataFrame:
-        return self.itineraries.read().drop("start_date")
+        return self.itineraries.read()
 
     def _best(self, legs: DataFrame) -> DataFrame:
         return best_legs(legs).withColumn("start_date", start_date(self.rules.gap_days))
@@ -108,10 +111,13 @@ class RunningItineraries(StreamJob):
 class TripDemand(StreamJob):
     """Matches a stream of requests against stored flights and keeps the demand per stopover and day.
 
-    The state is the set of request ids, so that a retry never counts twice. Rows of the table `demand` carry
+    The state is the set of requests, so that a retry never counts twice. Rows of the table `demand` carry
     the number of the last micro-batch added to them, so that a repeated micro-batch does not either.
     """
 
+    output_mode = "update"
+    settings = STATE_ON_DISK
+
     KEYS = ("via", "start_date")
     SUMS = ("request_count", "served_count", "total_delay")
 
@@ -126,17 +132,17 @@ class TripDemand(StreamJob):
         )
         self.table = PartitionedTable(spark, f"{output}/demand", schema, ["start_month"])
 
-    def start(self, max_files: int | None = None, until_drained: bool = False) -> list:
-        write_table(best_legs(eligible_legs(self.flights, self.rules)), f"{self.output}/legs")
+    def start(self, max_files: int | None = None, until_drained: bool = False) -> list[StreamingQuery]:
+        write_table(least_delays(eligible_legs(self.flights, self.rules)), f"{self.output}/legs")
         return super().start(max_files, until_drained)
 
     def stream(self, max_files: int | None) -> DataFrame:
         requests = watch_table(self.spark, self.source, "trip_requests", max_files)
-        return requests.select("request_id", *REQUESTED_TRIP).dropna().dropDuplicates(["request_id"])
+        return first_sightings(requests.dropna(subset=REQUESTED_TRIP), ["request_id", *REQUESTED_TRIP])
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         asked = F.col("request_count")
-        legs = read_folder(self.spark, f"{self.output}/legs", LEG_SCHEMA)
+        legs = read_folder(self.spark, f"{self.output}/legs", LEAST_DELAY_SCHEMA)
         # Requests are counted per trip before they meet the flights, so a popular trip is one row.
         with cached(rows.groupBy(*REQUESTED_TRIP).agg(F.count("*").alias("request_count"))) as trips:
             served = match_legs(trips, legs, self.rules.gap_days).select(

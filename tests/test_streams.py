@@ -98,23 +98,25 @@ def test_each_batch_has_its_own_report_and_a_restart_adds_nothing(spark, tmp_pat
 
 
 def test_a_running_job_picks_up_files_of_any_age(spark, tmp_path):
-    land(tmp_path / "in/a.txt", [FIRST])
-    job = RunningRankings(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    (query,) = job.start()
+    (tmp_path / "in").mkdir()
+    queries = DeduplicateLines(spark, str(tmp_path / "in"), str(tmp_path / "out")).start()
 
-    def await_rows(count: int) -> None:
+    def await_output(*lines: str) -> None:
         deadline = time.monotonic() + 120
-        while sum(progress.numInputRows for progress in query.recentProgress) < count:
-            assert query.isActive and time.monotonic() < deadline
+        while sorted(sum(map(text_lines, tmp_path.glob("out/lines/micro_batch=*")), [])) != list(lines):
+            assert all(query.isActive for query in queries) and time.monotonic() < deadline
             time.sleep(0.2)
 
     try:
-        await_rows(1)
-        land(tmp_path / "in/b.txt", [SECOND], at=1000)
-        await_rows(2)
+        land(tmp_path / "in/a.txt", [FIRST])
+        await_output(FIRST)
+        land(tmp_path / "in/b.txt", [FIRST, SECOND], at=1000)
+        await_output(FIRST, SECOND)
     finally:
-        query.stop()
-    assert rows_of(job.result().where("ranking = 'origin_carrier'").select("avg_delay")) == [(15.0,)]
+        for query in queries:
+            query.stop()
+    assert "RocksDB" in (tmp_path / "out/_checkpoint/offsets/0").read_text()
+    assert all(spark.conf.get(name, None) is None for name in DeduplicateLines.settings)
 
 
 def test_a_line_is_passed_on_once_from_its_first_place(spark, tmp_path):
