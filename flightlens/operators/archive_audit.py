@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.operators.cleaning import lacks_required_column, parse_header, validate_lines
+from flightlens.functions.values import parse_date
+from flightlens.operators.cleaning import accepted, lacks_required_column, parse_header, validate_lines
+from flightlens.operators.combining import lookup_join
+from flightlens.operators.grouping import best_per_group
 from flightlens.schema import FILE_MONTH
 from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split_blocks
 from flightlens.sources.manifest import is_listed
+from flightlens.workspace import cut_lineage
 
 LINE_COUNTS = ("data_lines", "bad_field_count", "bad_flag", "clean_rows")
 
@@ -77,3 +81,29 @@ def count_rows_by_month(checked: DataFrame, manifest: DataFrame) -> DataFrame:
     months = manifest.select(*FILE_MONTH).distinct().join(delivered, list(FILE_MONTH), "left").fillna(0, counts)
     status = F.when(F.col("archives") == 0, "missing").when(F.col("usable_archives") == 0, "corrupt")
     return months.withColumn("status", status.otherwise("ok"))
+
+
+def duplicate_archives(archives: DataFrame) -> DataFrame:
+    """The archives that repeat the bytes of an earlier one, `copy_of`. Cleaning counts their flights again."""
+    digests = archives.where(F.col("zip_bytes").isNotNull()).select(
+        *ARCHIVE_COLUMNS, "modified_at", F.sha2("zip_bytes", 256).alias("digest")
+    )
+    digests = cut_lineage(digests)
+    originals = best_per_group(digests, ["digest"], ["modified_at", "archive_id"])
+    matched = lookup_join(digests, originals.select("digest", F.col("archive_id").alias("copy_of")), ["digest"])
+    return matched.where(F.col("archive_id") != F.col("copy_of")).select(*ARCHIVE_COLUMNS, "copy_of")
+
+
+def misfiled_flights(checked: DataFrame) -> DataFrame:
+    """Per reporting month, how many of its clean rows are dated before it, after it or not at all.
+
+    The clean table is divided by reporting month, so reading a month's folder does not find these by date.
+    """
+    date, month = F.col("flight_date"), F.make_date(*FILE_MONTH, F.lit(1))
+    dated = accepted(checked).withColumn("flight_date", parse_date(date))
+    return dated.groupBy(*FILE_MONTH).agg(
+        F.count("*").alias("clean_rows"),
+        F.count_if(date < month).alias("earlier_rows"),
+        F.count_if(date > F.last_day(month)).alias("later_rows"),
+        F.count_if(date.isNull()).alias("undated_rows"),
+    )

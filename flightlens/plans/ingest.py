@@ -45,6 +45,17 @@ def count_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.count_rows_by_month(checked, manifest)
 
 
+def duplicate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the listed archives that are copies of an earlier one, and whose flights therefore count twice."""
+    return archive_audit.duplicate_archives(select_months(*_archives_and_manifest(spark, data_dir)))
+
+
+def misfiled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each listed month's clean rows that are dated in another month or not at all."""
+    checked = archive_audit.check_archives(select_months(*_archives_and_manifest(spark, data_dir)))
+    return archive_audit.misfiled_flights(checked)
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the required columns that each raw file lacks."""
     return layouts.check_required_columns(read_table(spark, data_dir, "raw_lines"))

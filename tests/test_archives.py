@@ -81,8 +81,9 @@ def listed(archives, months) -> list[SimpleNamespace]:
 
 
 def over_clean_rows(statement, listed):
-    schema = ", ".join(f"{name} string" for name in FLIGHT_COLUMNS[:-1]) + ", cancelled int, batch_start int"
-    clean = arrow_table(schema, [(*row, 0) for archive in listed for row in archive.clean.values()])
+    texts = ", ".join(f"{name} string" for name in FLIGHT_COLUMNS[:-1])
+    schema = f"file_year int, file_month int, {texts}, cancelled int, batch_start int"
+    clean = arrow_table(schema, [(*archive.month, *row, 0) for archive in listed for row in archive.clean.values()])
     return run_sql(statement(shared_sql.typed("clean")), clean=clean)
 
 
@@ -122,6 +123,27 @@ def test_count_rows_by_month(spark, data_dir, archives, months):
     assert_same_rows(ingest.count_rows_by_month(spark, data_dir), map(report, months))
 
 
+def test_duplicate_archives(spark, data_dir, listed):
+    originals, expected = {}, []
+    for archive in sorted(listed, key=lambda archive: (archive.modified_at, archive.archive_id)):
+        original = originals.setdefault(archive.zip_bytes, archive.archive_id)
+        if archive.zip_bytes is not None and original != archive.archive_id:
+            expected.append((archive.archive_id, archive.file_path, *archive.month, original))
+    assert_same_rows(ingest.duplicate_archives(spark, data_dir), expected)
+
+
+def test_misfiled_flights(spark, data_dir, listed):
+    def statement(flights: str) -> str:
+        return f"""
+        SELECT file_year, file_month, count(*), count(*) FILTER (dated < filed), count(*) FILTER (dated > filed),
+               count(*) FILTER (dated IS NULL)
+        FROM (SELECT *, year(flight_date) * 12 + month(flight_date) AS dated, file_year * 12 + file_month AS filed
+              FROM {flights})
+        GROUP BY ALL"""
+
+    assert_same_rows(ingest.misfiled_flights(spark, data_dir), over_clean_rows(statement, listed))
+
+
 def test_rankings_of_archives(spark, data_dir, listed):
     expected = over_clean_rows(shared_sql.three_rankings, listed)
     assert_same_rows(ingest.archives_to_rankings(spark, data_dir), expected)
