@@ -50,6 +50,7 @@ TRIPS: Options = {
 }
 WATCH: Options = {
     "--drain": {"action": "store_true", "help": "stop once the present input is processed"},
+    "--interval": {"type": int, "default": StreamJob.interval_seconds, "help": "seconds per batch"},
     "--max-files": {"type": int, "help": "most files to take into one micro-batch"},
 }
 
@@ -85,18 +86,20 @@ def _reloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table_at(spark, args.input, "flight_reloads")
 
 
-def _watch(job: StreamJob, args: Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace, kind: type[StreamJob], *details) -> None:
+    job = kind(spark, args.input, args.output, *details, interval_seconds=args.interval)
     if args.drain:
         job.drain(args.max_files)
     else:
         job.start(args.max_files)
-        job.spark.streams.awaitAnyTermination()
+        spark.streams.awaitAnyTermination()
 
 
-@command(MONTHS, STRICT)
+@command(MONTHS, STRICT, {"--append": {"action": "store_true", "help": "add to stored months, not replace them"}})
 def clean_archives(spark: SparkSession, args: Namespace) -> None:
     """Validate monthly zip archives, store their flights by month and publish them as gzipped lines."""
-    archives.clean_archives(read_archives(spark, args.input), _manifest(spark, args), args.output, args.strict)
+    delivered = read_archives(spark, args.input)
+    archives.clean_archives(delivered, _manifest(spark, args), args.output, args.strict, args.append)
 
 
 @command(MONTHS)
@@ -194,67 +197,67 @@ def refresh_route_rankings(spark: SparkSession, args: Namespace) -> None:
 @command(WATCH, RANKING, TRIPS)
 def watch_reports(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and write the four text reports for every five-second batch."""
-    _watch(BatchReports(spark, args.input, args.output, args.top, args.order, _rules(args)), args)
+    _watch(spark, args, BatchReports, args.top, args.order, _rules(args))
 
 
 @command(WATCH, RANKING, {"--ranking": {"choices": list(_RANKINGS), "required": True, "help": "what to rank"}})
 def watch_batch_ranking(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and store one ranking for every five-second batch."""
-    _watch(BatchRanking(spark, args.input, args.output, _RANKINGS[args.ranking], args.top, args.order), args)
+    _watch(spark, args, BatchRanking, _RANKINGS[args.ranking], args.top, args.order)
 
 
 @command(WATCH, TRIPS)
 def watch_batch_itineraries(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and store the best itineraries within every five-second batch."""
-    _watch(BatchItineraries(spark, args.input, args.output, _rules(args)), args)
+    _watch(spark, args, BatchItineraries, _rules(args))
 
 
 @command(WATCH, RANKING)
 def watch_rankings(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and keep the three rankings current over all of them."""
-    _watch(RunningRankings(spark, args.input, args.output, args.top, args.order), args)
+    _watch(spark, args, RunningRankings, args.top, args.order)
 
 
 @command(WATCH, TRIPS)
 def watch_itineraries(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and keep the best itineraries current over all of them."""
-    _watch(RunningItineraries(spark, args.input, args.output, _rules(args)), args)
+    _watch(spark, args, RunningItineraries, _rules(args))
 
 
 @command(WATCH)
 def watch_daily_delay(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and keep each airport's daily figures current."""
-    _watch(DailyAirportDelay(spark, args.input, args.output), args)
+    _watch(spark, args, DailyAirportDelay)
 
 
 @command(WATCH, MONTHS)
 def watch_archives(spark: SparkSession, args: Namespace) -> None:
     """Watch monthly zip archives and append their clean lines to a folder that other streams can watch."""
-    _watch(IngestArchives(spark, args.input, args.output, _manifest(spark, args)), args)
+    _watch(spark, args, IngestArchives, _manifest(spark, args))
 
 
 @command(WATCH)
 def watch_load(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and load them into a typed table, with a ledger of every batch."""
-    _watch(LoadFlights(spark, args.input, args.output), args)
+    _watch(spark, args, LoadFlights)
 
 
 @command(WATCH)
 def watch_record(spark: SparkSession, args: Namespace) -> None:
     """Watch text files and record their lines in a table, for later replay."""
-    _watch(RecordLines(spark, args.input, args.output), args)
+    _watch(spark, args, RecordLines)
 
 
 @command(WATCH)
 def watch_deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and pass each on only once."""
-    _watch(DeduplicateLines(spark, args.input, args.output), args)
+    _watch(spark, args, DeduplicateLines)
 
 
 @command(WATCH, TRIPS, {"--flights": {"required": True, "help": "location of the stored flights"}})
 def watch_demand(spark: SparkSession, args: Namespace) -> None:
     """Watch a table of trip requests and keep the demand per stopover and day current."""
-    _watch(TripDemand(spark, args.input, args.output, _flights(spark, args.flights), _rules(args)), args)
+    _watch(spark, args, TripDemand, _flights(spark, args.flights), _rules(args))
 
 
 @command({"name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"}})

@@ -14,6 +14,7 @@ from flightlens.operators.cleaning import accepted
 from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, best_itineraries
 from flightlens.schema import FILE_MONTH
 from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split_blocks
+from flightlens.sources.arrangements import in_equal_ranges
 from flightlens.sources.manifest import select_months
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
@@ -34,19 +35,23 @@ def _screened(archives: DataFrame, manifest: DataFrame, output: str, strict: boo
         yield checked
 
 
-def store_clean(checked: DataFrame, output: str) -> PartitionedTable:
-    """Write the accepted lines to the table `clean`, replacing the months that they report on."""
+def store_clean(checked: DataFrame, output: str, append: bool = False) -> PartitionedTable:
+    """Write the accepted lines to the table `clean`, replacing the months they report on unless `append`."""
     table = PartitionedTable(checked.sparkSession, f"{output}/clean", _CLEAN_SCHEMA, FILE_MONTH)
-    table.overwrite(accepted(checked), split_by=["line_no", "flight_num"])
+    write = table.append if append else table.overwrite
+    write(accepted(checked), in_equal_ranges("line_no", "flight_num"))
     return table
 
 
-def clean_archives(archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def clean_archives(
+    archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False, append: bool = False
+) -> DataFrame:
     """Turn archives into the validated nine-field data set, and return that.
 
     Below `output` it writes:
 
-    - `clean`: the rows by reporting month. A run replaces the months it has rows for and keeps the others.
+    - `clean`: the rows by reporting month. A run replaces the months it has rows for and keeps the others, so it
+      can be repeated. With `append` it adds to them instead, for a further feed of the same months.
     - `published`: all of `clean` as gzipped clean lines.
     - `quarantine`: this run's rejected archives and lines. With `strict`, any of them fails the run.
     - `months`: this run's archives and clean rows for every month of the manifest.
@@ -54,7 +59,7 @@ def clean_archives(archives: DataFrame, manifest: DataFrame, output: str, strict
     with _screened(archives, manifest, output, strict) as checked:
         stored, _ = together(
             archives.sparkSession,
-            lambda: store_clean(checked, output),
+            lambda: store_clean(checked, output, append),
             lambda: write_table(count_rows_by_month(checked, manifest), f"{output}/months"),
         )
     clean = stored.read()
@@ -87,5 +92,5 @@ def extract_archive_lines(archives: DataFrame, manifest: DataFrame, output: str)
     with cached(inflate_archives(select_months(archives, manifest))) as blocks:
         unreadable = blocks.where(F.col("status") != "ok").select(*ARCHIVE_COLUMNS, "status")
         write_table(unreadable, f"{output}/unreadable")
-        table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())), split_by=["archive_id", "line_no"])
+        table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())), in_equal_ranges("archive_id", "line_no"))
     return table.read()

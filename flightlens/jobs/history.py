@@ -7,6 +7,7 @@ from flightlens.operators.clean_lines import format_clean
 from flightlens.operators.quality import deduplicate_flights
 from flightlens.operators.reloads import latest_deliveries, latest_reports, with_flight_month
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
+from flightlens.sources.arrangements import in_place_if_clustered
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
 from flightlens.sources.tables import table_path
@@ -29,17 +30,18 @@ class FlightHistory:
     def store(self, flights: DataFrame) -> None:
         """Store `flights`, in place of whatever their months held."""
         self.table.recover()
-        self.table.overwrite(with_flight_month(flights))
+        self.table.overwrite(with_flight_month(flights), in_place_if_clustered)
 
     def append_new_months(self, reloads: DataFrame) -> None:
         """Add the latest delivery of each month that is not stored yet."""
         self.table.recover()
         is_stored = F.col("flight_month").cast("string").isin(self.table.sections())
-        self.store(latest_deliveries(reloads).where(~is_stored))
+        self.table.overwrite(latest_deliveries(reloads).where(~is_stored))
 
     def replace_months(self, reloads: DataFrame) -> None:
         """Let the latest delivery of each month take the place of what is stored for it."""
-        self.store(latest_deliveries(reloads))
+        self.table.recover()
+        self.table.overwrite(latest_deliveries(reloads))
 
     def upsert_flights(self, reloads: DataFrame) -> None:
         """Let the latest report of each flight take the place of its stored rows; other flights stay."""

@@ -27,3 +27,17 @@ def top_k_per_group(
 ) -> DataFrame:
     """Each group's first `k` rows with their `rnk`. No task shuffles more than `k` rows of a group."""
     return rank_per_group(rows, keys, order_by).where(F.col("rnk") <= k)
+
+
+def top_k_distinct(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], k: int) -> DataFrame:
+    """Each group's first `k` different values of the `order_by` columns, with their `rnk`.
+
+    The winners of each input task are found first. So only they are shuffled, and copies of one row, which
+    all share a rank, are merged task by task before a whole group comes together.
+    """
+
+    def winners(candidates: DataFrame, *group: str) -> DataFrame:
+        place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order_by)).alias("rnk")
+        return candidates.select(*group, *order_by, place).where(F.col("rnk") <= k).distinct()
+
+    return winners(winners(rows.withColumn("task", F.spark_partition_id()), *keys, "task"), *keys)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.evaluation import shared
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.filters import filter_before, filter_year, flown_with
-from flightlens.operators.grouping import best_per_group, top_k_per_group
+from flightlens.operators.grouping import best_per_group, top_k_distinct, top_k_per_group
 from flightlens.operators.itineraries import (
     DEFAULT_RULES,
     ROUTE_DAY,
@@ -65,8 +65,7 @@ def trip_alternatives(
     pairs with `i * j <= k` can be among the first `k`, and only those are compared.
     """
     preference = ["arr_delay", "hhmm", *_FLIGHT]
-    candidates = eligible_legs(flights, rules).select(*ROUTE_DAY, "leg", *preference).distinct()
-    legs = shared(top_k_per_group(candidates, [*ROUTE_DAY, "leg"], preference, k))
+    legs = shared(top_k_distinct(eligible_legs(flights, rules), [*ROUTE_DAY, "leg"], preference, k))
     pairs = match_legs(_distinct_trips(requests), legs, rules.gap_days)
     contenders = pairs.where(F.col("leg1_rnk") * F.col("leg2_rnk") <= k)
     answers = top_k_per_group(contenders, REQUESTED_TRIP, ["total_delay", "leg1_rnk", "leg2_rnk"], k)

@@ -30,13 +30,14 @@ _BLOCK_SCHEMA = (
 
 
 def _as_archives(files: DataFrame) -> DataFrame:
-    # Filters on `_metadata` are applied while listing, so the month comes from there and not from `path`.
+    # Filters on `_metadata` are applied while listing, so month and size come from there.
     return files.select(
         F.xxhash64("path").alias("archive_id"),
         F.col("path").alias("file_path"),
         *month_in_name(F.col("_metadata.file_name")),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("zip_bytes"),
+        F.col("_metadata.file_size").alias("zip_size", metadata={}),
     )
 
 
@@ -65,11 +66,12 @@ def inflate_archives(
     be inflated from its start, but parsing costs far more than inflating. So the blocks of archives over
     `large_bytes` are dealt out over the cluster, while the others stay in their task and are never shuffled.
     """
-    archives = spread(archives.select(*ARCHIVE_COLUMNS, "zip_bytes"))
+    size = F.col("zip_size") if "zip_size" in archives.columns else F.coalesce(F.length("zip_bytes"), F.lit(0))
     inflate = partial(unzip.inflate, block_bytes=block_bytes)
-    is_large = F.coalesce(F.length("zip_bytes"), F.lit(0)) > large_bytes
-    small = archives.where(~is_large).mapInArrow(inflate, _BLOCK_SCHEMA)
-    large = archives.where(is_large).mapInArrow(inflate, _BLOCK_SCHEMA)
+    small, large = (
+        spread(archives.where(condition).select(*ARCHIVE_COLUMNS, "zip_bytes")).mapInArrow(inflate, _BLOCK_SCHEMA)
+        for condition in (size <= large_bytes, size > large_bytes)
+    )
     return small.unionByName(large.hint("rebalance"))
 
 

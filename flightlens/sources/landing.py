@@ -5,11 +5,14 @@ is a hash of that path, and it landed at its modification time. Files may be com
 the folder whole, by a rename.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators.combining import lookup_join
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
+from flightlens.workspace import as_table
 
 _SPLIT = ["file_id", "split_start"]
 
@@ -25,18 +28,19 @@ def _as_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Give lines fresh from a text scan their `line_no`; lines that have one are returned as they are.
 
     Large files stay split over many tasks: a line's number is its place in its split plus the sizes of the
-    file's earlier splits.
+    file's earlier splits. That takes two passes over the same splits. A micro-batch's splits are fixed; any
+    other scan is planned anew for each pass, and needs a way to `keep` intermediate rows.
     """
     if "line_no" in lines.columns:
         return lines
-    rows = lines.withColumn("row_id", F.monotonically_increasing_id())
+    rows = keep(lines.withColumn("row_id", F.monotonically_increasing_id()))
     splits = rows.groupBy(*_SPLIT).agg(F.min("row_id").alias("first_id"), F.count("*").alias("size"))
     before = F.sum("size").over(Window.partitionBy("file_id").orderBy("split_start")) - F.col("size")
-    shifts = splits.select(*_SPLIT, (before - F.col("first_id")).alias("shift"))
+    shifts = keep(splits.select(*_SPLIT, (before - F.col("first_id")).alias("shift")))
     numbered = lookup_join(rows, shifts, _SPLIT).withColumn("line_no", F.col("row_id") + F.col("shift"))
     return numbered.drop("split_start", "row_id", "shift")
 
@@ -50,7 +54,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all text files below a folder, or of a `.parquet` table of landed lines."""
     if is_table(path):
         return read_table_at(spark, path, "landed_lines")
-    return number_lines(read_text_lines(spark, path))
+    return number_lines(read_text_lines(spark, path), keep=as_table)
 
 
 def watch_landed_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from flightlens.operators.combining import lookup_join
 from flightlens.sources import files
+from flightlens.sources.arrangements import Arrangement, rebalanced
 from flightlens.sources.sinks import no_rows, read_folder
 from flightlens.workspace import cached
 
@@ -42,19 +43,13 @@ class PartitionedTable:
             return self._read_folders([self.path] if self.sections() else [])
         return self._read_folders(self._folders(sections))
 
-    def overwrite(self, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
-        """Replace the partitions that `rows` fall into and leave the others alone.
+    def overwrite(self, rows: DataFrame, arrange: Arrangement = rebalanced) -> None:
+        """Replace the partitions that `rows` fall into and leave the others alone."""
+        self._write(rows, arrange, "overwrite")
 
-        A small partition is gathered into one file and a large one is split over many tasks. For rows that
-        are cheap to read twice, name columns to `split_by`: a sample then gives all tasks equal ranges.
-        """
-        if split_by:
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            arranged = rows.repartitionByRange(tasks, *self.partition_by, *split_by).select(*self._columns)
-        else:
-            arranged = rows.select(*self._columns).hint("rebalance", *self.partition_by)
-        writer = arranged.write.format(self.file_format).partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+    def append(self, rows: DataFrame, arrange: Arrangement = rebalanced) -> None:
+        """Add `rows` to what their partitions hold. Doing so twice adds them twice."""
+        self._write(rows, arrange, "append")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
         """Replace the sections that `changes` fall into by `combine(stored rows, changes)` and return them.
@@ -93,6 +88,10 @@ class PartitionedTable:
     def _staging(self) -> str:
         return f"{self.path}/_staged"
 
+    def _write(self, rows: DataFrame, arrange: Arrangement, mode: str) -> None:
+        writer = arrange(rows, self.partition_by).select(*self._columns).write.partitionBy(*self.partition_by)
+        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
+
     def _apply(self, staged: str) -> None:
         self.overwrite(read_folder(self.spark, staged, self.schema))
 

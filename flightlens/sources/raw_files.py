@@ -7,6 +7,7 @@ from flightlens.operators.combining import lookup_join
 from flightlens.sources.landing import read_landed_lines
 from flightlens.sources.manifest import month_in_name
 from flightlens.sources.tables import is_table, read_table_at
+from flightlens.workspace import as_table
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,4 +22,4 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_id", *month_in_name(F.col("file_path")), F.col("line_text").alias("header_line")
     )
     data = lines.where(F.col("line_no") > 0).withColumn("line_no", F.col("line_no") - 1).drop("landed_at")
-    return lookup_join(data, headers, ["file_id"])
+    return lookup_join(data, as_table(headers), ["file_id"])

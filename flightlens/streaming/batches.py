@@ -1,15 +1,16 @@
 """Jobs that report on every five-second batch of landed lines on its own.
 
-A *batch* is a five-second interval of landing time, named by `batch_start` in seconds since 1970. It is not a
+A *batch* is one interval of landing time, named by `batch_start` in seconds since 1970. It is not a
 micro-batch: after downtime one micro-batch holds many batches, and a trigger can fall in the middle of one.
 So each micro-batch stores small, mergeable partial results per batch, and the reports of the batches that it
 touched are written from all their partials. Reports thus depend on when files landed, not on when the job ran.
 """
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.jobs.reports import REPORTS
@@ -40,7 +41,7 @@ from flightlens.schema import ITINERARY_SCHEMA
 from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import append_once
-from flightlens.streaming.job import BATCH_SECONDS, StreamJob
+from flightlens.streaming.job import StreamJob
 from flightlens.workspace import together
 
 BATCH = ("batch_start",)
@@ -48,7 +49,7 @@ BATCH = ("batch_start",)
 
 def quarantine_lines(lines: DataFrame, output: str, micro_batch: int) -> None:
     """Append the malformed lines of a micro-batch to the table `quarantine`."""
-    append_once(malformed_lines(check_lines(number_lines(lines))), f"{output}/quarantine", micro_batch)
+    append_once(malformed_lines(number_lines(check_lines(lines))), f"{output}/quarantine", micro_batch)
 
 
 class BatchJob(StreamJob):
@@ -57,7 +58,7 @@ class BatchJob(StreamJob):
     def stream(self, max_files: int | None) -> DataFrame:
         seconds = F.unix_seconds("landed_at")
         lines = watch_landed_lines(self.spark, self.source, max_files)
-        return lines.withColumn("batch_start", seconds - F.pmod(seconds, F.lit(BATCH_SECONDS)))
+        return lines.withColumn("batch_start", seconds - F.pmod(seconds, F.lit(self.interval_seconds)))
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         def report() -> None:
@@ -73,17 +74,12 @@ class BatchJob(StreamJob):
 
     def by_batch(self, name: str, schema: str, file_format: str = "parquet") -> PartitionedTable:
         """An output with one folder per batch."""
-        path = f"{self.output}/{name}"
-        return PartitionedTable(self.spark, path, f"batch_start bigint, {schema}", BATCH, file_format)
+        return self.output_table(name, f"batch_start bigint, {schema}", BATCH, file_format)
 
     def add_partial(self, name: str, schema: str, rows: DataFrame, micro_batch: int) -> PartitionedTable:
         """Store a micro-batch's partial result beside those of the others, and return the table of all."""
-        table = PartitionedTable(
-            self.spark,
-            f"{self.output}/partials/{name}",
-            f"{schema}, batch_start bigint, micro_batch bigint",
-            (*BATCH, "micro_batch"),
-        )
+        schema = f"{schema}, batch_start bigint, micro_batch bigint"
+        table = self.output_table(f"partials/{name}", schema, [*BATCH, "micro_batch"])
         table.overwrite(rows.withColumn("micro_batch", F.lit(micro_batch)))
         return table
 
@@ -101,22 +97,17 @@ class BatchJob(StreamJob):
         return connect_legs(best_legs_by(legs, tie_break, BATCH), rules.gap_days, BATCH)
 
 
+@dataclass
 class BatchRanking(BatchJob):
     """One ranking for every batch, in a table named like the ranking."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str,
-        ranking: Ranking,
-        k: int = TOP_K,
-        order: Order = "worst_first",
-    ):
-        super().__init__(spark, source, output)
-        self.ranking, self.k, self.order = ranking, k, order
-        codes = ", ".join(f"{code} string" for code in ranking.codes)
-        self.table = self.by_batch(ranking.name, f"{codes}, avg_delay double, rnk int")
+    ranking: Ranking
+    k: int = TOP_K
+    order: Order = "worst_first"
+
+    def __post_init__(self) -> None:
+        codes = ", ".join(f"{code} string" for code in self.ranking.codes)
+        self.table = self.by_batch(self.ranking.name, f"{codes}, avg_delay double, rnk int")
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
         means = means_of_totals(self.totals(checked, micro_batch, starts), self.ranking, BATCH)
@@ -126,12 +117,13 @@ class BatchRanking(BatchJob):
         return self.table.read()
 
 
+@dataclass
 class BatchItineraries(BatchJob):
     """For every batch the best itineraries with both legs in it, in the table `itineraries`."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str, rules: TripRules = DEFAULT_RULES):
-        super().__init__(spark, source, output)
-        self.rules = rules
+    rules: TripRules = DEFAULT_RULES
+
+    def __post_init__(self) -> None:
         self.table = self.by_batch("itineraries", ITINERARY_SCHEMA)
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
@@ -141,20 +133,15 @@ class BatchItineraries(BatchJob):
         return self.table.read()
 
 
+@dataclass
 class BatchReports(BatchJob):
     """All four text reports for every batch, in `<report>/batch_start=<seconds>`."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        output: str,
-        k: int = TOP_K,
-        order: Order = "worst_first",
-        rules: TripRules = DEFAULT_RULES,
-    ):
-        super().__init__(spark, source, output)
-        self.k, self.order, self.rules = k, order, rules
+    k: int = TOP_K
+    order: Order = "worst_first"
+    rules: TripRules = DEFAULT_RULES
+
+    def __post_init__(self) -> None:
         self.folders = {name: self.by_batch(name, "result_line string", "text") for name in REPORTS}
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:

@@ -1,16 +1,18 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.session import default_settings
-
-BATCH_SECONDS = 5
+from flightlens.sources.partitioned import PartitionedTable
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream from the location `source` into folders below `output`.
 
@@ -19,11 +21,13 @@ class StreamJob(ABC):
     Every job therefore makes sure that processing a micro-batch twice is the same as processing it once.
     """
 
-    output_mode = "append"
-    settings: Mapping[str, str] = {}
+    spark: SparkSession
+    source: str
+    output: str
+    interval_seconds: int = field(default=5, kw_only=True)
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
-        self.spark, self.source, self.output = spark, source, output
+    output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     @abstractmethod
     def stream(self, max_files: int | None) -> DataFrame:
@@ -37,9 +41,15 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it stands."""
 
+    def output_table(
+        self, name: str, schema: str, partition_by: Sequence[str], file_format: str = "parquet"
+    ) -> PartitionedTable:
+        """The partitioned table `name` below the job's output location."""
+        return PartitionedTable(self.spark, f"{self.output}/{name}", schema, partition_by, file_format)
+
     def start(self, max_files: int | None = None, until_drained: bool = False) -> list[StreamingQuery]:
-        """Start the job's queries. They look for new files every five seconds, until stopped or drained."""
-        trigger = {"availableNow": True} if until_drained else {"processingTime": f"{BATCH_SECONDS} seconds"}
+        """Start the job's queries. They look for new files once per interval, until stopped or drained."""
+        trigger = {"availableNow": True} if until_drained else {"processingTime": f"{self.interval_seconds} seconds"}
         writer = self.stream(max_files).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with default_settings(self.spark, self.settings):
             return [writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger).start()]

@@ -1,6 +1,8 @@
 """Streams that move flights on as they arrive: from archives to lines, and from lines to tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,6 @@ from flightlens.schema import FLIGHT_SCHEMA, TABLE_SCHEMAS
 from flightlens.sources.archives import watch_archives
 from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.manifest import select_months
-from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import append_once, read_appended
 from flightlens.sources.tables import is_table, table_path
 from flightlens.streaming.batches import BatchJob
@@ -28,6 +29,7 @@ _LEDGER_SCHEMA = (
 )
 
 
+@dataclass
 class IngestArchives(StreamJob):
     """Cleans the archives of the listed months as they arrive.
 
@@ -35,9 +37,7 @@ class IngestArchives(StreamJob):
     archive and position to the table `provenance`. Rejected archives and lines go to `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, manifest: DataFrame):
-        super().__init__(spark, source, output)
-        self.manifest = manifest
+    manifest: DataFrame
 
     def stream(self, max_files: int | None) -> DataFrame:
         return select_months(watch_archives(self.spark, self.source, max_files), self.manifest)
@@ -72,6 +72,7 @@ class RecordLines(StreamJob):
         return read_appended(self.spark, self.table, TABLE_SCHEMAS["landed_lines"])
 
 
+@dataclass
 class DeduplicateLines(StreamJob):
     """Passes each well-formed clean line on once, however much later it is delivered again.
 
@@ -82,9 +83,10 @@ class DeduplicateLines(StreamJob):
     output_mode = "update"
     settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
-        self.recorder = None if is_table(source) else RecordLines(spark, source, f"{output}/recorded")
-        super().__init__(spark, self.recorder.table if self.recorder else source, output)
+    def __post_init__(self) -> None:
+        recorded = f"{self.output}/recorded"
+        recorder = RecordLines(self.spark, self.source, recorded, interval_seconds=self.interval_seconds)
+        self.recorder = None if is_table(self.source) else recorder
 
     def start(self, max_files: int | None = None, until_drained: bool = False) -> list[StreamingQuery]:
         if not self.recorder:
@@ -95,7 +97,8 @@ class DeduplicateLines(StreamJob):
         return [recording, *super().start(None, until_drained)]
 
     def stream(self, max_files: int | None) -> DataFrame:
-        lines = accepted(check_lines(watch_landed_lines(self.spark, self.source, max_files)))
+        table = self.recorder.table if self.recorder else self.source
+        lines = accepted(check_lines(watch_landed_lines(self.spark, table, max_files)))
         place = F.min(F.struct("landed_at", "file_id", "line_no")).alias("place")
         firsts = first_sightings(lines, [clean_line().alias("clean_line")], place)
         return firsts.select("clean_line", "place.file_id", "place.line_no")
@@ -137,16 +140,16 @@ def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class LoadFlights(BatchJob):
     """Appends landed lines to `flights.parquet`, by month, and accounts for each batch in `ledger`.
 
     A loaded row is late if it is dated before the newest date of the earlier batches.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
-        super().__init__(spark, source, output)
+    def __post_init__(self) -> None:
         schema = f"{FLIGHT_SCHEMA}, flight_month date, micro_batch bigint"
-        self.flights = PartitionedTable(spark, table_path(output, "flights"), schema, ["flight_month", "micro_batch"])
+        self.flights = self.output_table("flights.parquet", schema, ["flight_month", "micro_batch"])
         self.ledger = self.by_batch("ledger", _LEDGER_SCHEMA)
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:

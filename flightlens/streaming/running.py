@@ -4,6 +4,8 @@ None of them has a watermark: a late row is counted like any other. They pass ov
 of `flightlens.streaming.batches` on the same folder collects those.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,6 @@ from flightlens.operators.rankings import ALL_RANKINGS_SCHEMA, TOP_K, Order, all
 from flightlens.operators.trips import REQUESTED_TRIP, match_legs
 from flightlens.schema import ITINERARY_SCHEMA
 from flightlens.sources.landing import watch_landed_lines
-from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import read_folder, write_table
 from flightlens.sources.tables import watch_table
 from flightlens.streaming.job import StreamJob
@@ -38,18 +39,20 @@ def stream_flights(spark: SparkSession, path: str, max_files: int | None = None)
     return typed_flights(check_lines(watch_landed_lines(spark, path, max_files)))
 
 
+@dataclass
 class RunningRankings(StreamJob):
     """Publishes the three rankings to `rankings` after every micro-batch.
 
     The state is one row of totals per route and carrier, however many flights have landed.
     """
 
+    k: int = TOP_K
+    order: Order = "worst_first"
+
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, source: str, output: str, k: int = TOP_K, order: Order = "worst_first"):
-        super().__init__(spark, source, output)
-        self.k, self.order = k, order
-        self.table = PartitionedTable(spark, f"{output}/rankings", ALL_RANKINGS_SCHEMA, ["ranking"])
+    def __post_init__(self) -> None:
+        self.table = self.output_table("rankings", ALL_RANKINGS_SCHEMA, ["ranking"])
 
     def stream(self, max_files: int | None) -> DataFrame:
         return delay_totals(stream_flights(self.spark, self.source, max_files))
@@ -61,15 +64,15 @@ class RunningRankings(StreamJob):
         return self.table.read()
 
 
+@dataclass
 class DailyAirportDelay(StreamJob):
     """Keeps the figures of every airport and day in `daily_delay`, correcting past days as reports land."""
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
-        super().__init__(spark, source, output)
+    def __post_init__(self) -> None:
         schema = f"{DAILY_FIGURES_SCHEMA}, flight_year int"
-        self.table = PartitionedTable(spark, f"{output}/daily_delay", schema, ["flight_year"])
+        self.table = self.output_table("daily_delay", schema, ["flight_year"])
 
     def stream(self, max_files: int | None) -> DataFrame:
         return daily_figures(stream_flights(self.spark, self.source, max_files))
@@ -81,6 +84,7 @@ class DailyAirportDelay(StreamJob):
         return self.table.read().drop("flight_year")
 
 
+@dataclass
 class RunningItineraries(StreamJob):
     """Keeps the best itineraries in `itineraries`, whenever and in whichever order their legs land.
 
@@ -88,11 +92,11 @@ class RunningItineraries(StreamJob):
     on which a trip starts, so a micro-batch only rewrites the days that its flights can change.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str, rules: TripRules = DEFAULT_RULES):
-        super().__init__(spark, source, output)
-        self.rules = rules
-        self.legs = PartitionedTable(spark, f"{output}/legs", f"{LEG_SCHEMA}, start_date date", ["start_date"])
-        self.itineraries = PartitionedTable(spark, f"{output}/itineraries", ITINERARY_SCHEMA, ["leg1_date"])
+    rules: TripRules = DEFAULT_RULES
+
+    def __post_init__(self) -> None:
+        self.legs = self.output_table("legs", f"{LEG_SCHEMA}, start_date date", ["start_date"])
+        self.itineraries = self.output_table("itineraries", ITINERARY_SCHEMA, ["leg1_date"])
 
     def stream(self, max_files: int | None) -> DataFrame:
         return eligible_legs(stream_flights(self.spark, self.source, max_files), self.rules)
@@ -108,6 +112,7 @@ class RunningItineraries(StreamJob):
         return best_legs(legs).withColumn("start_date", start_date(self.rules.gap_days))
 
 
+@dataclass
 class TripDemand(StreamJob):
     """Matches a stream of requests against stored flights and keeps the demand per stopover and day.
 
@@ -115,22 +120,21 @@ class TripDemand(StreamJob):
     the number of the last micro-batch added to them, so that a repeated micro-batch does not either.
     """
 
+    flights: DataFrame
+    rules: TripRules = DEFAULT_RULES
+
     output_mode = "update"
     settings = STATE_ON_DISK
 
     KEYS = ("via", "start_date")
     SUMS = ("request_count", "served_count", "total_delay")
 
-    def __init__(
-        self, spark: SparkSession, source: str, output: str, flights: DataFrame, rules: TripRules = DEFAULT_RULES
-    ):
-        super().__init__(spark, source, output)
-        self.flights, self.rules = flights, rules
+    def __post_init__(self) -> None:
         schema = (
             "via string, start_date date, request_count bigint, served_count bigint, total_delay double, "
             "micro_batch bigint, start_month date"
         )
-        self.table = PartitionedTable(spark, f"{output}/demand", schema, ["start_month"])
+        self.table = self.output_table("demand", schema, ["start_month"])
 
     def start(self, max_files: int | None = None, until_drained: bool = False) -> list[StreamingQuery]:
         write_table(least_delays(eligible_legs(self.flights, self.rules)), f"{self.output}/legs")

@@ -39,6 +39,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """`cut_lineage` through a Parquet table, whose true size the planner knows before it chooses a join."""
+    path = new_output(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cut_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """The result of `cut_lineage`, followed by the values of `aggregates` over it.
 

@@ -216,8 +216,8 @@ class TestFolderOfArchives:
         land(self.source / "notes.zip", zipped({"notes.csv": JANUARY}))
         self.archives = read_archives(spark, str(self.source))
 
-    def clean(self, spark, first, last, strict=False):
-        clean_archives(self.archives, build_manifest(spark, first, last), str(self.output), strict)
+    def clean(self, spark, first, last, **options):
+        clean_archives(self.archives, build_manifest(spark, first, last), str(self.output), **options)
 
     def test_outputs_account_for_everything_and_survive_a_rerun(self, spark):
         land(self.output / "unrelated.txt", "kept")
@@ -240,6 +240,8 @@ class TestFolderOfArchives:
         self.clean(spark, "2008-01", "2008-01", strict=True)
         self.clean(spark, "2008-02", "2008-02", strict=True)
         assert text_lines(self.output / "published") == CLEAN_LINES
+        self.clean(spark, "2008-02", "2008-02", append=True)
+        assert text_lines(self.output / "published") == [*CLEAN_LINES, CLEAN_LINES[-1]]
 
     def test_strict_run_names_the_fault_and_stores_nothing(self, spark):
         with pytest.raises(RejectedInput, match=r"on_time_2008_3\.zip.*line_no=0, reason=field_count"):

@@ -7,13 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.jobs.history import FlightHistory
 from flightlens.operators import airports, carriers, itineraries, quality, rankings, trips
 from flightlens.operators.combining import lookup_join
+from flightlens.operators.grouping import top_k_distinct
 from flightlens.sources.archives import inflate_archives
+from flightlens.sources.arrangements import in_equal_ranges, in_place_if_clustered, rebalanced
 from flightlens.sources.tables import read_table
 from flightlens.workspace import CHECKPOINT_SETTING, new_output, shared_folder, together
-from tests.support import final_plan, settings, table, zipped
+from tests.support import final_plan, rows_of, settings, table, zipped
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_TASKS = {
@@ -72,13 +73,25 @@ def test_a_hot_join_key_is_split_although_the_lookup_was_grouped_by_it(spark, ho
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"], how))
 
 
-def test_a_hot_month_is_written_by_many_tasks_and_a_small_one_by_one(spark, medium_dir, tmp_path):
-    flights = read_table(spark, medium_dir, "flights").where("year(flight_date) IN (1988, 2008)").repartition(8)
-    hot = flights.withColumn("flight_date", F.least("flight_date", F.lit("2008-01-01").cast("date")))
+@pytest.mark.parametrize("arrange", [rebalanced, in_equal_ranges("id"), in_place_if_clustered])
+def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_few(spark, arrange):
+    month = F.when(F.rand(1) < 1 / 3, 0).otherwise(F.ceil(F.rand(2) * 50)).alias("month")
+    rows = spark.range(60_000, numPartitions=8).select("id", month, F.rand(3).alias("payload"))
     with settings(spark, TINY_TASKS):
-        FlightHistory(spark, str(tmp_path)).store(hot)
-    assert len(list(tmp_path.glob("*/flight_month=2008-01-01/part-*"))) > 4
-    assert len(list(tmp_path.glob("*/flight_month=1988-01-01/part-*"))) == 1
+        arranged = arrange(rows, ["month"]).withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    tasks = arranged.groupby("month").task.nunique()
+    assert tasks[0] > 4 and tasks.median() <= 2
+
+
+def test_rows_that_already_lie_by_partition_are_not_shuffled(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = spark.range(60_000, numPartitions=tasks).withColumn("month", F.floor(F.col("id") / 250))
+    assert "Exchange" not in final_plan(in_place_if_clustered(rows, ["month"]))
+
+
+def test_copies_of_a_row_take_one_place_among_the_top(spark):
+    rows = spark.range(3000, numPartitions=8).select(F.lit("key").alias("key"), F.floor(F.rand(1) * 5).alias("value"))
+    assert rows_of(top_k_distinct(rows, ["key"], ["value"], 2)) == [("key", 0, 1), ("key", 1, 2)]
 
 
 def test_the_blocks_of_a_large_archive_are_parsed_by_many_tasks(spark):
