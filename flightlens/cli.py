@@ -28,7 +28,8 @@ from flightlens.sources.sinks import write_table
 from flightlens.sources.tables import is_table, read_table_at
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
 from flightlens.streaming.job import StreamJob
-from flightlens.streaming.loading import DeduplicateLines, IngestArchives, LoadFlights, RecordLines
+from flightlens.streaming.loading import LoadFlights
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives, RecordLines
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
 
 Options = dict[str, dict]

@@ -6,7 +6,8 @@ from flightlens.operators.rankings import CARRIERS_BY_ORIGIN, CARRIERS_BY_ROUTE,
 from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
-from flightlens.streaming.loading import DeduplicateLines, IngestArchives, LoadFlights
+from flightlens.streaming.loading import LoadFlights
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
 from flightlens.workspace import new_output
 

@@ -40,7 +40,8 @@ class PartitionedTable:
     def read(self, sections: Iterable | None = None) -> DataFrame:
         """All rows, or those of some sections without listing the files of the others."""
         if sections is None:
-            return self._read_folders([self.path] if self.sections() else [])
+            is_filled = files.any_match(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+            return self._read_folders([self.path] if is_filled else [])
         return self._read_folders(self._folders(sections))
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement = rebalanced) -> None:

@@ -1,127 +1,41 @@
-"""Streams that move flights on as they arrive: from archives to lines, and from lines to tables."""
+"""Continuous loading of landed lines into a typed table, with a ledger that accounts for every line."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from flightlens.operators.archive_audit import check_archives, rejections
-from flightlens.operators.clean_lines import cast_flights, check_lines, clean_line, typed_flights
-from flightlens.operators.cleaning import accepted
+from flightlens.operators.clean_lines import cast_flights, typed_flights
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.reloads import with_flight_month
-from flightlens.schema import FLIGHT_SCHEMA, TABLE_SCHEMAS
-from flightlens.sources.archives import watch_archives
-from flightlens.sources.landing import number_lines, watch_landed_lines
-from flightlens.sources.manifest import select_months
-from flightlens.sources.sinks import append_once, read_appended
-from flightlens.sources.tables import is_table, table_path
+from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.streaming.batches import BatchJob
-from flightlens.streaming.job import StreamJob
-from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
-from flightlens.workspace import cached, together
+from flightlens.workspace import together
 
 _TALLY_SCHEMA = "file_id bigint, loaded boolean, flight_date date, lines bigint"
 _LEDGER_SCHEMA = (
-    "file_count bigint, loaded_rows bigint, malformed_lines bigint, undated_rows bigint, late_rows bigint, "
-    "newest_date date"
+    "batch_start bigint, file_count bigint, loaded_rows bigint, malformed_lines bigint, undated_rows bigint, "
+    "late_rows bigint, newest_date date, landing_day date"
 )
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
-@dataclass
-class IngestArchives(StreamJob):
-    """Cleans the archives of the listed months as they arrive.
-
-    Clean lines are appended to the text folder `lines`, which the other streams can watch, and with their
-    archive and position to the table `provenance`. Rejected archives and lines go to `quarantine`.
-    """
-
-    manifest: DataFrame
-
-    def stream(self, max_files: int | None) -> DataFrame:
-        return select_months(watch_archives(self.spark, self.source, max_files), self.manifest)
-
-    def process(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(check_archives(rows)) as checked:
-            lines = accepted(checked).select("archive_id", "line_no", clean_line().alias("clean_line"))
-            append_once(rejections(checked), f"{self.output}/quarantine", micro_batch)
-            append_once(lines, f"{self.output}/provenance", micro_batch)
-            append_once(lines.select("clean_line"), f"{self.output}/lines", micro_batch, "text")
-
-    def result(self) -> DataFrame:
-        schema = "archive_id bigint, line_no bigint, clean_line string"
-        return read_appended(self.spark, f"{self.output}/provenance", schema)
-
-
-class RecordLines(StreamJob):
-    """Records landed text files, line by line with their place, in the table `landed_lines.parquet`."""
-
-    @property
-    def table(self) -> str:
-        """Where the lines are recorded."""
-        return table_path(self.output, "landed_lines")
-
-    def stream(self, max_files: int | None) -> DataFrame:
-        return watch_landed_lines(self.spark, self.source, max_files)
-
-    def process(self, rows: DataFrame, micro_batch: int) -> None:
-        append_once(number_lines(rows), self.table, micro_batch)
-
-    def result(self) -> DataFrame:
-        return read_appended(self.spark, self.table, TABLE_SCHEMAS["landed_lines"])
-
+def tally_lines(checked: DataFrame) -> DataFrame:
+    """Count lines per batch and file: the malformed ones together, and the loaded ones by their date."""
+    loaded = F.col("reason").isNull()
+    date = F.when(loaded, F.col("flight_date")).alias("flight_date")
+    groups = cast_flights(checked).groupBy("batch_start", "file_id", loaded.alias("loaded"), date)
+    return groups.agg(F.count("*").alias("lines"))
 
-@dataclass
-class DeduplicateLines(StreamJob):
-    """Passes each well-formed clean line on once, however much later it is delivered again.
-
-    First occurrences are appended to the text folder `lines`, and with their place to the table `provenance`.
-    Deciding which occurrence is first takes line numbers, so text files go through `RecordLines` on the way.
-    """
-
-    output_mode = "update"
-    settings = STATE_ON_DISK
-
-    def __post_init__(self) -> None:
-        recorded = f"{self.output}/recorded"
-        recorder = RecordLines(self.spark, self.source, recorded, interval_seconds=self.interval_seconds)
-        self.recorder = None if is_table(self.source) else recorder
-
-    def start(self, max_files: int | None = None, until_drained: bool = False) -> list[StreamingQuery]:
-        if not self.recorder:
-            return super().start(max_files, until_drained)
-        (recording,) = self.recorder.start(max_files, until_drained)
-        if until_drained:
-            recording.awaitTermination()
-        return [recording, *super().start(None, until_drained)]
-
-    def stream(self, max_files: int | None) -> DataFrame:
-        table = self.recorder.table if self.recorder else self.source
-        lines = accepted(check_lines(watch_landed_lines(self.spark, table, max_files)))
-        place = F.min(F.struct("landed_at", "file_id", "line_no")).alias("place")
-        firsts = first_sightings(lines, [clean_line().alias("clean_line")], place)
-        return firsts.select("clean_line", "place.file_id", "place.line_no")
 
-    def process(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(rows) as lines:
-            # Counting reads every partition, so the state advances even if both appends were done before.
-            if lines.count():
-                append_once(lines, f"{self.output}/provenance", micro_batch)
-                append_once(lines.select("clean_line"), f"{self.output}/lines", micro_batch, "text")
-
-    def result(self) -> DataFrame:
-        schema = "clean_line string, file_id bigint, line_no bigint"
-        return read_appended(self.spark, f"{self.output}/provenance", schema)
-
-
-def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
-    """The ledger rows of the batches in `tallies`, continuing from the row before them if there is one."""
+def ledger_entries(tallies: DataFrame, earlier_entries: DataFrame) -> DataFrame:
+    """The ledger rows of the batches in `tallies`, continuing from the rows of all batches before them."""
     lines, loaded, date = F.col("lines"), F.col("loaded"), F.col("flight_date")
     newest = tallies.groupBy("batch_start").agg(F.max(date).alias("newest_date"))
-    # This window has one row per batch of the micro-batch.
+    carried = earlier_entries.agg(F.max("batch_start"), F.max("newest_date"))
+    # This window has one row per batch that is being entered.
     in_order = Window.orderBy("batch_start")
-    frontier = newest.unionByName(entry_before.select("batch_start", "newest_date")).select(
+    frontier = newest.union(carried).select(
         "batch_start",
         F.max("newest_date").over(in_order).alias("newest_so_far"),
         F.max("newest_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("newest_before"),
@@ -137,6 +51,7 @@ def ledger_entries(tallies: DataFrame, entry_before: DataFrame) -> DataFrame:
             F.sum(F.when(date < F.col("newest_before"), lines).otherwise(0)).alias("late_rows"),
             F.max("newest_so_far").alias("newest_date"),
         )
+        .withColumn("landing_day", F.date_from_unix_date(F.floor(F.col("batch_start") / _SECONDS_PER_DAY)))
     )
 
 
@@ -150,29 +65,24 @@ class LoadFlights(BatchJob):
     def __post_init__(self) -> None:
         schema = f"{FLIGHT_SCHEMA}, flight_month date, micro_batch bigint"
         self.flights = self.output_table("flights.parquet", schema, ["flight_month", "micro_batch"])
-        self.ledger = self.by_batch("ledger", _LEDGER_SCHEMA)
+        self.ledger = self.output_table("ledger", _LEDGER_SCHEMA, ["landing_day"])
 
     def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
+        flights = with_flight_month(typed_flights(checked)).withColumn("micro_batch", F.lit(micro_batch))
         together(
             self.spark,
-            lambda: self._load(checked, micro_batch),
+            lambda: self.flights.overwrite(flights),
             lambda: self._account(checked, micro_batch, starts),
         )
 
-    def _load(self, checked: DataFrame, micro_batch: int) -> None:
-        flights = with_flight_month(typed_flights(checked))
-        self.flights.overwrite(flights.withColumn("micro_batch", F.lit(micro_batch)))
+    def result(self) -> DataFrame:
+        return self.ledger.read().drop("landing_day")
 
     def _account(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        loaded = F.col("reason").isNull()
-        date = F.when(loaded, F.col("flight_date")).alias("flight_date")
-        tally = cast_flights(checked).groupBy("batch_start", "file_id", loaded.alias("loaded"), date)
-        tallies = self.add_partial("tallies", _TALLY_SCHEMA, tally.agg(F.count("*").alias("lines")), micro_batch)
-
+        tallies = self.add_partial("tallies", _TALLY_SCHEMA, tally_lines(checked), micro_batch)
+        self.ledger.recover()
+        entered, is_earlier = self.ledger.read(), F.col("batch_start") < starts[0]
         # A file that is found late changes what was late in the batches after its own, so those are redone.
-        known = sorted(map(int, tallies.sections()))
-        first = known.index(starts[0])
-        self.ledger.overwrite(ledger_entries(tallies.read(known[first:]), self.ledger.read(known[:first][-1:])))
-
-    def result(self) -> DataFrame:
-        return self.ledger.read()
+        later = [start for (start,) in entered.where(~is_earlier).select("batch_start").collect()]
+        entries = ledger_entries(tallies.read({*starts, *later}), entered.where(is_earlier))
+        self.ledger.upsert(entries, ["batch_start"])

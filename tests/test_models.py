@@ -18,7 +18,8 @@ from flightlens.models.flights import (
 )
 from flightlens.operators.filters import filter_since
 from flightlens.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, flights_of
+from tests import odd_tables
+from tests.support import assert_same_rows, flight, flights_of, rows_of
 
 
 def load(data_dir: str) -> pd.DataFrame:
@@ -115,15 +116,27 @@ def test_every_flight_gets_a_prediction_from_a_poor_history(spark, odd_dir, pred
     assert len(predictions) and np.isfinite(predictions).all()
 
 
-def test_effects_solve_the_penalized_least_squares_problem(spark, data_dir):
+def exact_effects(data_dir: str) -> list[tuple]:
     rows = load(data_dir).query("cancelled == 0 and arr_delay.notna()")
     design = pd.get_dummies(rows[list(CODES)], prefix_sep="=", dtype=float)
     matrix = design.to_numpy()
     exact = np.linalg.solve(
         matrix.T @ matrix + 100 * np.eye(matrix.shape[1]), matrix.T @ (rows.arr_delay - rows.arr_delay.mean())
     )
-    expected = [(*level.split("=", 1), int(design[level].sum()), float(x)) for level, x in zip(design, exact)]
-    assert_same_rows(carrier_airport_effects(read_table(spark, data_dir, "flights")), expected, tolerance=1e-6)
+    return [(*level.split("=", 1), int(design[level].sum()), float(x)) for level, x in zip(design, exact)]
+
+
+def test_effects_solve_the_penalized_least_squares_problem(spark, data_dir):
+    effects = carrier_airport_effects(read_table(spark, data_dir, "flights"))
+    assert_same_rows(effects, exact_effects(data_dir), tolerance=1e-6)
+
+
+def test_effects_of_more_codes_than_the_direct_solver_takes(spark, tmp_path):
+    lines = [f"1,C{n % 3},{'HUB' if n % 3 else n},D{n % 2200},,,,{n * n % 97},0" for n in range(6600)]
+    data_dir = odd_tables.write(tmp_path, {"flights": list(map(flight, lines))})
+    effects = carrier_airport_effects(read_table(spark, data_dir, "flights"))
+    for got, wanted in zip(rows_of(effects), rows_of(exact_effects(data_dir)), strict=True):
+        assert got == pytest.approx(wanted, abs=0.001)
 
 
 def test_clusters_are_a_tight_fixed_point_of_k_means(spark, medium_dir):

@@ -15,7 +15,8 @@ from flightlens.sources.manifest import build_manifest
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
 from flightlens.streaming.job import StreamJob
-from flightlens.streaming.loading import DeduplicateLines, IngestArchives, LoadFlights
+from flightlens.streaming.loading import LoadFlights
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
 from tests.support import HEADER, assert_same_rows, land, records, rows_of, run_sql, text_lines, zipped
 
