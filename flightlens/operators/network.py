@@ -4,15 +4,16 @@ Flights are reduced to routes once. All graphs (one per carrier or year) then ad
 and aggregations until nothing changes, with lineage cut in the shared folder along the way.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.operators.filters import filter_not_cancelled, with_flight_year
-from flightlens.workspace import cut_and_measure, cut_lineage
+from flightlens.workspace import cut_lineage, until_settled
 
 _WORD_BITS = 64
+_YEARLY_NETWORK = ("carrier", "flight_year")
 
 
 def between_airports(flights: DataFrame) -> DataFrame:
@@ -20,81 +21,80 @@ def between_airports(flights: DataFrame) -> DataFrame:
     return filter_not_cancelled(flights).where(F.col("origin") != F.col("dest"))
 
 
-def fewest_legs(flights: DataFrame) -> DataFrame:
-    """Per carrier, the least number of flights from each airport to each other one that it can reach.
-
-    This is a breadth-first search from all airports at once (Then et al., "The More the Merrier", 2014). The
-    searches run in groups of 64, each a bit of one word, so a step moves a 64th of the rows.
-    """
-    routes = cut_lineage(between_airports(flights).select("carrier", "origin", "dest").distinct())
+def _assign_bits(routes: DataFrame) -> DataFrame:
+    """Give each origin of a carrier its own `bit` in one of several numbered words."""
     index = F.row_number().over(Window.partitionBy("carrier").orderBy("origin")) - 1
     origins = routes.select("carrier", "origin").distinct().withColumn("index", index)
-    origins = origins.select(
-        "carrier",
-        "origin",
-        F.floor(F.col("index") / _WORD_BITS).alias("group"),
-        F.expr(f"shiftleft(1L, index % {_WORD_BITS})").alias("bit"),
+    return origins.selectExpr(
+        "carrier", "origin", f"index DIV {_WORD_BITS} AS word", f"shiftleft(1L, index % {_WORD_BITS}) AS bit"
     )
 
-    # Per group of searches and airport: which of them have `seen` it, and which got there in the last step.
-    place = ["carrier", "group", "airport"]
-    state = origins.selectExpr("carrier", "`group`", "origin AS airport", "bit AS fresh", "bit AS seen")
-    arrivals, growing = [], True
-    while growing:
-        frontier = state.where(F.col("fresh") != 0).withColumnRenamed("airport", "origin")
-        moved = frontier.join(routes, ["carrier", "origin"]).selectExpr(
-            "carrier", "`group`", "dest AS airport", "fresh", "0L AS seen"
-        )
-        incoming, seen = F.bit_or("fresh"), F.bit_or("seen")
-        merged = (
-            moved.unionByName(state.withColumn("fresh", F.lit(0)))
-            .groupBy(*place)
-            .agg(incoming.bitwiseAND(F.bitwise_not(seen)).alias("fresh"), incoming.bitwiseOR(seen).alias("seen"))
-        )
-        state, growing = cut_and_measure(merged, F.count_if(F.col("fresh") != 0))
-        arrivals.append(state.where(F.col("fresh") != 0).withColumn("legs", F.lit(len(arrivals) + 1)))
 
+def _fly_one_leg(routes: DataFrame, searches: DataFrame) -> DataFrame:
+    """Advance all searches. Per airport, `seen` has the bits of those that reached it, `fresh` of the latest."""
+    leaving = searches.where(F.col("fresh") != 0).select("carrier", "word", F.col("airport").alias("origin"), "fresh")
+    arriving = leaving.join(routes, ["carrier", "origin"]).selectExpr(
+        "carrier", "word", "dest AS airport", "fresh", "0L AS seen"
+    )
+    incoming, seen = F.bit_or("fresh"), F.bit_or("seen")
+    return (
+        arriving.unionByName(searches.withColumn("fresh", F.lit(0)))
+        .groupBy("carrier", "word", "airport")
+        .agg(incoming.bitwiseAND(F.bitwise_not(seen)).alias("fresh"), incoming.bitwiseOR(seen).alias("seen"))
+    )
+
+
+def fewest_legs(flights: DataFrame) -> DataFrame:
+    """Per carrier, the least number of flights from each airport to each other one that it can reach.
+
+    This is a breadth-first search from all airports at once (Then et al., "The More the Merrier", 2014). Each
+    search is one bit of a 64-bit word, so a step moves a 64th of the rows that pairs of airports would take.
+    """
+    routes = cut_lineage(between_airports(flights).select("carrier", "origin", "dest").distinct())
+    origins = cut_lineage(_assign_bits(routes))
+    start = origins.selectExpr("carrier", "word", "origin AS airport", "bit AS fresh", "bit AS seen")
+    has_arrivals = F.col("fresh") != 0
+    states = until_settled(start, partial(_fly_one_leg, routes), has_arrivals)
+    arrivals = [state.where(has_arrivals).withColumn("legs", F.lit(legs)) for legs, state in enumerate(states, 1)]
     return (
         reduce(DataFrame.unionByName, arrivals)
-        .join(origins, ["carrier", "group"])
+        .join(origins, ["carrier", "word"])
         .where(F.col("fresh").bitwiseAND(F.col("bit")) != 0)
         .select("carrier", "origin", F.col("airport").alias("dest"), "legs")
     )
 
 
+def _large_stars(links: DataFrame) -> DataFrame:
+    """Every airport hands its larger neighbours to the smallest airport that it knows, which may be itself."""
+    airport, neighbour = F.col("airport"), F.col("neighbour")
+    least = F.least(airport, F.min(neighbour).over(Window.partitionBy(*_YEARLY_NETWORK, airport)))
+    return (
+        links.selectExpr(*_YEARLY_NETWORK, "stack(2, high, low, low, high) AS (airport, neighbour)")
+        .withColumn("low", least)
+        .where(neighbour > airport)
+        .select(*_YEARLY_NETWORK, neighbour.alias("high"), "low", (F.col("low") != airport).alias("moved"))
+    )
+
+
+def _small_stars(links: DataFrame) -> DataFrame:
+    """Every airport keeps its smallest neighbour and hands its other smaller neighbours to that one."""
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    return (
+        links.withColumn("least", F.min(low).over(Window.partitionBy(*_YEARLY_NETWORK, high)))
+        .groupBy(*_YEARLY_NETWORK, F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
+        .agg(F.bool_or(F.col("moved") | (low != least)).alias("moved"))
+    )
+
+
 def carrier_network_components(flights: DataFrame) -> DataFrame:
     """Per carrier and year, each airport's connected group, named by its smallest code, and the group's size.
 
-    Links are rewired towards smaller codes until every group is a star, in a number of steps that grows only
-    with the logarithm of its size (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    Links are rewired towards smaller codes until every group is a star, which takes few steps even for a long
+    chain (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
-    graph = ["carrier", "flight_year"]
-    high, low, airport, neighbour, least = map(F.col, ["high", "low", "airport", "neighbour", "least"])
     links = with_flight_year(between_airports(flights)).select(
-        *graph, F.greatest("origin", "dest").alias("high"), F.least("origin", "dest").alias("low")
+        *_YEARLY_NETWORK, F.greatest("origin", "dest").alias("high"), F.least("origin", "dest").alias("low")
     )
-    links, rewired = links.distinct(), True
-    while rewired:
-        # Every airport hands its larger neighbours to the smallest airport it knows.
-        large_stars = (
-            links.select(*graph, F.stack(F.lit(2), high, low, low, high).alias("airport", "neighbour"))
-            .withColumn("least", F.least(airport, F.min(neighbour).over(Window.partitionBy(*graph, airport))))
-            .where(neighbour > airport)
-            .select(*graph, neighbour.alias("high"), least.alias("low"), (least != airport).alias("moved"))
-        )
-        # Every airport keeps its smallest neighbour and hands its other smaller neighbours to that one.
-        small_stars = (
-            large_stars.withColumn("least", F.min(low).over(Window.partitionBy(*graph, high)))
-            .select(
-                *graph,
-                F.when(low == least, high).otherwise(low).alias("high"),
-                least.alias("low"),
-                (F.col("moved") | (low != least)).alias("moved"),
-            )
-            .groupBy(*graph, high, low)
-            .agg(F.bool_or("moved").alias("moved"))
-        )
-        links, rewired = cut_and_measure(small_stars, F.count_if("moved"))
-
-    members = links.select(*graph, F.explode(F.array(high, low)).alias("airport"), low.alias("component")).distinct()
-    return members.withColumn("component_size", F.count("*").over(Window.partitionBy(*graph, "component")))
+    stars = until_settled(links.distinct(), lambda rows: _small_stars(_large_stars(rows)), F.col("moved"))[-1]
+    members = stars.selectExpr(*_YEARLY_NETWORK, "explode(array(high, low)) AS airport", "low AS component").distinct()
+    return members.withColumn("component_size", F.count("*").over(Window.partitionBy(*_YEARLY_NETWORK, "component")))

@@ -1,14 +1,14 @@
 """Journeys of more than two legs through the dated timetable."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.operators.filters import filter_not_cancelled, filter_year, new_year
 from flightlens.operators.grouping import best_per_group
 from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, eligible_legs, least_delays
-from flightlens.workspace import cut_and_measure, cut_lineage
+from flightlens.workspace import cut_lineage, until_settled
 
 
 def _prepend(legs: DataFrame, tours: DataFrame, gap_days: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _route_calendars(flights: DataFrame, year: int) -> DataFrame:
     """Per route an array whose n-th element is its first day of service on or after day n of the year."""
     days = F.col("days")
 
-    def covered_by(day, index):
+    def covered_by(day: Column, index: Column) -> Column:
         return F.array_repeat(day, day - F.coalesce(F.get(days, index - 1), F.lit(0)))
 
     return (
@@ -63,6 +63,21 @@ def _route_calendars(flights: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _travel_on(routes: DataFrame, gap_days: int, reached: DataFrame) -> DataFrame:
+    """Take the next flight on every route from each `improved` arrival, and keep the earliest `day` per pair."""
+    ready = reached.where("improved").select(
+        "origin", F.col("dest").alias("stop"), (F.col("day") + gap_days).alias("ready")
+    )
+    onward = ready.join(routes, "stop").select("origin", "dest", F.try_element_at("next_service", "ready").alias("day"))
+    known = reached.select("origin", "dest", "day", F.col("day").alias("known_day"))
+    return (
+        known.unionByName(onward.where(F.col("day").isNotNull()), allowMissingColumns=True)
+        .where(F.col("origin") != F.col("dest"))
+        .groupBy("origin", "dest")
+        .agg(F.min("day").alias("day"), (~F.min("day").eqNullSafe(F.min("known_day"))).alias("improved"))
+    )
+
+
 def earliest_reach(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """The first day of the year by which each airport can be reached from each other one.
 
@@ -70,23 +85,6 @@ def earliest_reach(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> Data
     never hurts, so only the earliest arrival per pair is kept, and only improved ones are followed further.
     """
     routes = cut_lineage(_route_calendars(flights, rules.year))
-    reached = routes.select(
-        F.col("stop").alias("origin"), "dest", F.col("next_service")[0].alias("day"), F.lit(True).alias("improved")
-    )
-    improvements = 1
-    while improvements:
-        ready = reached.where("improved").select(
-            "origin", F.col("dest").alias("stop"), (F.col("day") + rules.gap_days).alias("ready")
-        )
-        onward = ready.join(routes, "stop").select(
-            "origin", "dest", F.try_element_at("next_service", "ready").alias("day")
-        )
-        known = reached.select("origin", "dest", "day", F.col("day").alias("known_day"))
-        merged = (
-            known.unionByName(onward.where(F.col("day").isNotNull()), allowMissingColumns=True)
-            .where(F.col("origin") != F.col("dest"))
-            .groupBy("origin", "dest")
-            .agg(F.min("day").alias("day"), (~F.min("day").eqNullSafe(F.min("known_day"))).alias("improved"))
-        )
-        reached, improvements = cut_and_measure(merged, F.count_if("improved"))
+    direct = routes.selectExpr("stop AS origin", "dest", "next_service[0] AS day", "true AS improved")
+    reached = until_settled(direct, partial(_travel_on, routes, rules.gap_days), F.col("improved"))[-1]
     return reached.select("origin", "dest", F.date_add(new_year(rules.year), F.col("day") - 1).alias("arrival_date"))

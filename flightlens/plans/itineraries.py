@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.jobs.reports import publish_itineraries
-from flightlens.operators import itineraries, trips
+from flightlens.operators import connections, trips
 from flightlens.sources.tables import read_table
 from flightlens.workspace import new_output
 
@@ -19,27 +19,27 @@ def best_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_daily_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each route's least delayed morning and afternoon flight of every day."""
-    return itineraries.best_daily_legs(read_table(spark, data_dir, "flights"))
+    return connections.best_daily_legs(read_table(spark, data_dir, "flights"))
 
 
 def connection_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize all connections, good and bad, per stopover and day."""
-    return itineraries.connection_options(read_table(spark, data_dir, "flights"))
+    return connections.connection_options(read_table(spark, data_dir, "flights"))
 
 
 def same_carrier_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best itineraries that stay with one carrier."""
-    return itineraries.same_carrier_itineraries(read_table(spark, data_dir, "flights"))
+    return connections.same_carrier_itineraries(read_table(spark, data_dir, "flights"))
 
 
 def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the least delayed stopover for every origin, destination and start date."""
-    return itineraries.best_stopover(read_table(spark, data_dir, "flights"))
+    return connections.best_stopover(read_table(spark, data_dir, "flights"))
 
 
 def best_travel_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the least delayed start date for every origin, stopover and destination."""
-    return itineraries.best_travel_date(read_table(spark, data_dir, "flights"))
+    return connections.best_travel_date(read_table(spark, data_dir, "flights"))
 
 
 def answer_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Monthly zip archives, from a folder of `<name>_<year>_<month>.zip` files or from a table of their bytes.
 
-An archive's *member* is the CSV entry named like the archive. Other entries are never read.
+An archive's *member* is the CSV entry named like the archive. Other entries are never read. Spark passes over
+files of zero bytes, so in a folder such an archive counts as not delivered.
 """
 
 from functools import partial

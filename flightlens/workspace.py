@@ -56,6 +56,14 @@ def cut_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
     return kept, *values
 
 
+def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Column) -> list[DataFrame]:
+    """Apply `step` until no row has `changed`, cutting lineage each time. Gives the state after every step."""
+    states = [cut_lineage(step(state))]
+    while not states[-1].where(changed).isEmpty():
+        states.append(cut_lineage(step(states[-1])))
+    return states
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while several outputs are written from them. Lost blocks are recomputed."""

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.operators import airports, carriers, itineraries, quality, rankings, trips
+from flightlens.operators import airports, carriers, connections, itineraries, quality, rankings, trips
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.grouping import top_k_distinct
 from flightlens.sources.archives import inflate_archives
@@ -42,10 +42,10 @@ def test_the_year_of_travel_reaches_the_scan(spark, odd_dir):
     "operator",
     [
         itineraries.best_itineraries,
-        itineraries.same_carrier_itineraries,
-        itineraries.best_stopover,
-        itineraries.best_travel_date,
-        itineraries.connection_options,
+        connections.same_carrier_itineraries,
+        connections.best_stopover,
+        connections.best_travel_date,
+        connections.connection_options,
         trips.answer_trip_requests,
         trips.trip_alternatives,
         trips.flexible_stay_trips,
