@@ -13,7 +13,7 @@ SETTINGS = {
     # A micro-batch is small: let it use all cores all the same. Large inputs are cut by other limits.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # One micro-batch generates more classes than the default of 100, which would all be compiled again.
+    # Room for the generated classes of all plans of a job, so that a repeated plan is not compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down each micro-batch and iteration.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -60,7 +60,7 @@ def is_listed(manifest: DataFrame) -> Column:
     The calendar bounds a manifest to one short list per year, so it is spelled out as a literal filter.
     Unlike a join, that reaches the scan, and the archives of other months are never opened.
     """
-    years = manifest.groupBy("file_year").agg(F.collect_set("file_month")).collect()
+    years = manifest.dropna().groupBy("file_year").agg(F.collect_set("file_month")).collect()
     conditions = [
         F.expr(f"file_year = {year} AND file_month IN ({', '.join(map(str, sorted(months)))})")
         for year, months in sorted(years)

@@ -17,7 +17,16 @@ from flightlens.sources.sinks import append_once, read_appended
 from flightlens.sources.tables import is_table, table_path
 from flightlens.streaming.job import StreamJob
 from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
-from flightlens.workspace import cached
+from flightlens.workspace import cached, together
+
+
+def _pass_on(lines: DataFrame, output: str, micro_batch: int) -> None:
+    """Append each `clean_line` to the text folder `lines`, and with its other columns to `provenance`."""
+    together(
+        lines.sparkSession,
+        lambda: append_once(lines.select("clean_line"), f"{output}/lines", micro_batch, "text"),
+        lambda: append_once(lines, f"{output}/provenance", micro_batch),
+    )
 
 
 @dataclass
@@ -37,8 +46,7 @@ class IngestArchives(StreamJob):
         with cached(check_archives(rows)) as checked:
             lines = accepted(checked).select("archive_id", "line_no", clean_line().alias("clean_line"))
             append_once(rejections(checked), f"{self.output}/quarantine", micro_batch)
-            append_once(lines, f"{self.output}/provenance", micro_batch)
-            append_once(lines.select("clean_line"), f"{self.output}/lines", micro_batch, "text")
+            _pass_on(lines, self.output, micro_batch)
 
     def result(self) -> DataFrame:
         schema = "archive_id bigint, line_no bigint, clean_line string"
@@ -98,8 +106,7 @@ class DeduplicateLines(StreamJob):
         with cached(rows) as lines:
             # Counting reads every partition, so the state advances even if both appends were done before.
             if lines.count():
-                append_once(lines, f"{self.output}/provenance", micro_batch)
-                append_once(lines.select("clean_line"), f"{self.output}/lines", micro_batch, "text")
+                _pass_on(lines, self.output, micro_batch)
 
     def result(self) -> DataFrame:
         schema = "clean_line string, file_id bigint, line_no bigint"
