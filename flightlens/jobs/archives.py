@@ -14,7 +14,7 @@ from flightlens.operators.cleaning import accepted
 from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, best_itineraries
 from flightlens.schema import FILE_MONTH
 from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split_blocks
-from flightlens.sources.arrangements import in_equal_ranges
+from flightlens.sources.arrangements import as_they_lie, in_equal_ranges, unless_clustered
 from flightlens.sources.manifest import select_months
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
@@ -39,7 +39,7 @@ def store_clean(checked: DataFrame, output: str, append: bool = False) -> Partit
     """Write the accepted lines to the table `clean`, replacing the months they report on unless `append`."""
     table = PartitionedTable(checked.sparkSession, f"{output}/clean", _CLEAN_SCHEMA, FILE_MONTH)
     write = table.append if append else table.overwrite
-    write(accepted(checked), in_equal_ranges("line_no", "flight_num"))
+    write(accepted(checked), unless_clustered(in_equal_ranges("line_no", "flight_num")))
     return table
 
 
@@ -92,5 +92,7 @@ def extract_archive_lines(archives: DataFrame, manifest: DataFrame, output: str)
     with cached(inflate_archives(select_months(archives, manifest))) as blocks:
         unreadable = blocks.where(F.col("status") != "ok").select(*ARCHIVE_COLUMNS, "status")
         write_table(unreadable, f"{output}/unreadable")
-        table.overwrite(split_blocks(blocks.where(F.col("text").isNotNull())), in_equal_ranges("archive_id", "line_no"))
+        # Arranging whole blocks moves each header once per block instead of once per line.
+        arrange = unless_clustered(in_equal_ranges("archive_id", "first_line_no"))
+        table.overwrite(split_blocks(arrange(blocks.where(F.col("text").isNotNull()), FILE_MONTH)), as_they_lie)
     return table.read()

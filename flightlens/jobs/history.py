@@ -7,7 +7,7 @@ from flightlens.operators.clean_lines import format_clean
 from flightlens.operators.quality import deduplicate_flights
 from flightlens.operators.reloads import latest_deliveries, latest_reports, with_flight_month
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from flightlens.sources.arrangements import in_place_if_clustered
+from flightlens.sources.arrangements import rebalanced, unless_clustered
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_lines, write_table
 from flightlens.sources.tables import table_path
@@ -30,7 +30,7 @@ class FlightHistory:
     def store(self, flights: DataFrame) -> None:
         """Store `flights`, in place of whatever their months held."""
         self.table.recover()
-        self.table.overwrite(with_flight_month(flights), in_place_if_clustered)
+        self.table.overwrite(with_flight_month(flights), unless_clustered(rebalanced))
 
     def append_new_months(self, reloads: DataFrame) -> None:
         """Add the latest delivery of each month that is not stored yet."""

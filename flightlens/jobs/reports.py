@@ -26,7 +26,7 @@ from flightlens.operators.rankings import (
     format_ranking,
     rank_flights,
 )
-from flightlens.sources.sinks import read_folder, write_lines
+from flightlens.sources.sinks import read_lines, write_lines
 from flightlens.workspace import cut_lineage, together
 
 REPORTS = (*(ranking.report for ranking in RANKINGS), ITINERARY_REPORT)
@@ -75,5 +75,5 @@ def publish_reports(
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
     """Every `result_line` of the reports below `output`, with its folder as `output_name`."""
-    reports = {name: read_folder(spark, f"{output}/{name}", "result_line string", "text") for name in REPORTS}
+    reports = {name: read_lines(spark, f"{output}/{name}", "result_line") for name in REPORTS}
     return union_labelled(reports, "output_name")

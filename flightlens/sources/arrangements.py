@@ -14,6 +14,11 @@ Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 _FILES_PER_TASK = 16
 
 
+def as_they_lie(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """For rows that were arranged at an earlier step."""
+    return rows
+
+
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle by partition, and leave it to adaptive execution to merge small tasks and split large ones."""
     return rows.hint("rebalance", *partition_by)
@@ -29,12 +34,16 @@ def in_equal_ranges(*split_by: str) -> Arrangement:
     return arrange
 
 
-def in_place_if_clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """For a columnar scan: skip the shuffle if the rows already lie by partition, in enough tasks.
+def unless_clustered(shuffle: Arrangement) -> Arrangement:
+    """For columnar or cached rows: skip `shuffle` if they already lie by partition, in enough tasks.
 
     Finding that out reads only the columns that the partition is derived from.
     """
-    files = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("partition")).distinct()
-    count, tasks, partitions = files.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("partition")).first()
-    busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
-    return rows if busy and count <= partitions + tasks * _FILES_PER_TASK else rebalanced(rows, partition_by)
+
+    def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        places = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("part")).distinct()
+        files, tasks, partitions = places.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("part")).first()
+        is_busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
+        return rows if is_busy and files <= partitions + tasks * _FILES_PER_TASK else shuffle(rows, partition_by)
+
+    return arrange

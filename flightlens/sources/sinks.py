@@ -14,11 +14,9 @@ from flightlens.sources import files
 _DEFLATE_LEVEL = "FOUR"
 
 
-def read_folder(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """Read an output folder, which has no rows as long as nothing was written to it."""
-    if not files.exists(spark, path):
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("lineSep", "\n").format(file_format).load(path)
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet output folder, which has no rows as long as nothing was written to it."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -35,21 +33,30 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Replace the text folder at `path` with the single string column of `lines` and return it as stored."""
     lines.write.mode("overwrite").option("zlib.compress.level", _DEFLATE_LEVEL).text(path, compression=compression)
-    return lines.sparkSession.read.text(path, lineSep="\n").toDF(*lines.columns)
+    return read_lines(lines.sparkSession, path, *lines.columns)
 
 
-def append_once(rows: DataFrame, folder: str, micro_batch: int, file_format: str = "parquet") -> None:
-    """Add a micro-batch's rows to a folder, unless an earlier attempt already has.
+def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The lines of a text folder that `write_lines` wrote, as the single column `column`."""
+    return spark.read.text(path, lineSep="\n").toDF(column)
+
+
+def append_once(rows: DataFrame, folder: str, micro_batch: int, file_format: str = "parquet") -> str:
+    """Add a micro-batch's rows to a folder, unless an earlier attempt already has, and return where they are.
 
     The files appear together, by a rename, and are never written again under other names. So another
     stream can watch the folder and sees each row exactly once.
     """
     spark = rows.sparkSession
     target = f"{folder}/micro_batch={micro_batch}"
-    if not files.exists(spark, target):
+    if files.exists(spark, target):
+        # The state of a stream only advances if all rows of the micro-batch are computed.
+        rows.write.save(format="noop", mode="append")
+    else:
         hidden = f"{folder}/_incoming/{uuid.uuid4().hex}"
-        rows.write.format(file_format).save(hidden)
+        rows.write.save(hidden, file_format)
         files.rename(spark, hidden, target)
+    return target
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -13,20 +13,17 @@ from flightlens.schema import TABLE_SCHEMAS
 from flightlens.sources.archives import watch_archives
 from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.manifest import select_months
-from flightlens.sources.sinks import append_once, read_appended
+from flightlens.sources.sinks import append_once, read_appended, read_folder
 from flightlens.sources.tables import is_table, table_path
 from flightlens.streaming.job import StreamJob
 from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
-from flightlens.workspace import cached, together
+from flightlens.workspace import cached
 
 
 def _pass_on(lines: DataFrame, output: str, micro_batch: int) -> None:
-    """Append each `clean_line` to the text folder `lines`, and with its other columns to `provenance`."""
-    together(
-        lines.sparkSession,
-        lambda: append_once(lines.select("clean_line"), f"{output}/lines", micro_batch, "text"),
-        lambda: append_once(lines, f"{output}/provenance", micro_batch),
-    )
+    """Append `lines` to the table `provenance`, and from there each `clean_line` to the text folder `lines`."""
+    stored = append_once(lines, f"{output}/provenance", micro_batch)
+    append_once(read_folder(lines.sparkSession, stored, "clean_line string"), f"{output}/lines", micro_batch, "text")
 
 
 @dataclass
@@ -103,10 +100,7 @@ class DeduplicateLines(StreamJob):
         return firsts.select("clean_line", "place.file_id", "place.line_no")
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(rows) as lines:
-            # Counting reads every partition, so the state advances even if both appends were done before.
-            if lines.count():
-                _pass_on(lines, self.output, micro_batch)
+        _pass_on(rows, self.output, micro_batch)
 
     def result(self) -> DataFrame:
         schema = "clean_line string, file_id bigint, line_no bigint"

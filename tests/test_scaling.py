@@ -11,7 +11,7 @@ from flightlens.operators import airports, carriers, connections, itineraries, q
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.grouping import top_k_distinct
 from flightlens.sources.archives import inflate_archives
-from flightlens.sources.arrangements import in_equal_ranges, in_place_if_clustered, rebalanced
+from flightlens.sources.arrangements import in_equal_ranges, rebalanced, unless_clustered
 from flightlens.sources.tables import read_table
 from flightlens.workspace import CHECKPOINT_SETTING, new_output, shared_folder, together
 from tests.support import final_plan, rows_of, settings, table, zipped
@@ -73,7 +73,7 @@ def test_a_hot_join_key_is_split_although_the_lookup_was_grouped_by_it(spark, ho
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"], how))
 
 
-@pytest.mark.parametrize("arrange", [rebalanced, in_equal_ranges("id"), in_place_if_clustered])
+@pytest.mark.parametrize("arrange", [rebalanced, in_equal_ranges("id"), unless_clustered(rebalanced)])
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_few(spark, arrange):
     month = F.when(F.rand(1) < 1 / 3, 0).otherwise(F.ceil(F.rand(2) * 50)).alias("month")
     rows = spark.range(60_000, numPartitions=8).select("id", month, F.rand(3).alias("payload"))
@@ -86,7 +86,7 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_few(spark,
 def test_rows_that_already_lie_by_partition_are_not_shuffled(spark):
     tasks = spark.sparkContext.defaultParallelism
     rows = spark.range(60_000, numPartitions=tasks).withColumn("month", F.floor(F.col("id") / 250))
-    assert "Exchange" not in final_plan(in_place_if_clustered(rows, ["month"]))
+    assert "Exchange" not in final_plan(unless_clustered(rebalanced)(rows, ["month"]))
 
 
 def test_copies_of_a_row_take_one_place_among_the_top(spark):

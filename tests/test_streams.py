@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from flightlens.operators.rankings import CARRIERS_BY_ROUTE
-from flightlens.plans import ingest_sql, streams_sql
+from flightlens.plans import ingest_sql, streams, streams_sql
 from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources.manifest import build_manifest
+from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
 from flightlens.streaming.job import StreamJob
@@ -75,6 +76,20 @@ def test_interruptions_do_not_change_the_result(spark, odd_dir, tmp_path, new_jo
     assert_same_rows(job.result(), run_sql(statement, odd_dir))
 
 
+def test_a_stateful_micro_batch_can_be_recomputed_when_its_cache_is_lost(spark, odd_dir, tmp_path, monkeypatch):
+    sections_of = PartitionedTable.sections_of
+
+    def lose_cache_after_first_use(table, rows):
+        sections = sections_of(table, rows)
+        spark.catalog.clearCache()
+        return sections
+
+    monkeypatch.setattr(PartitionedTable, "sections_of", lose_cache_after_first_use)
+    job = run_with_interruptions(DailyAirportDelay, spark, odd_dir, tmp_path)
+    assert_same_rows(job.result(), run_sql(streams_sql.STREAM_DAILY_AIRPORT_DELAY, odd_dir))
+    assert_same_rows(streams.stream_trip_demand(spark, odd_dir), run_sql(streams_sql.STREAM_TRIP_DEMAND, odd_dir))
+
+
 def test_interrupted_load_accounts_for_every_line_once(spark, odd_dir, tmp_path):
     job = run_with_interruptions(LoadFlights, spark, odd_dir, tmp_path)
     assert_same_rows(job.result(), run_sql(streams_sql.STREAM_LOAD_FLIGHTS, odd_dir))
