@@ -37,9 +37,7 @@ def with_layout(lines: DataFrame, broadcast_bytes: int = BROADCAST_HEADER_BYTES)
     Each distinct header is parsed once and broadcast, provided that all together measure at most
     `broadcast_bytes`. Beyond that every line parses its own. Either way the lines are not shuffled.
     """
-    headers, size = cut_and_measure(
-        lines.select("header_line").distinct(), F.sum(F.octet_length("header_line"))
-    )
+    headers, size = cut_and_measure(lines.select("header_line").distinct(), F.sum(F.octet_length("header_line")))
     if size and size <= broadcast_bytes:
         return lines.join(F.broadcast(parse_header(headers)), "header_line")
     return parse_header(lines)

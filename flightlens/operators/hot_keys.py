@@ -1,0 +1,38 @@
+"""Giving the few keys that are too large for one task a treatment of their own."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flightlens.workspace import cut_lineage
+
+Transform = Callable[[DataFrame], DataFrame]
+
+HOT_ROWS = 20_000
+
+# A key of just `hot_rows` rows is expected this often in the probe.
+_PROBE_HITS = 20
+# This bounds the broadcast. A key behind that many larger ones holds no more than a 100,000th of the rows.
+_MOST_HOT_KEYS = 100_000
+
+
+def by_key_size(
+    rows: DataFrame, keys: Sequence[str], usual: Transform, hot: Transform, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Apply `hot` to the keys with about `hot_rows` rows or more, and `usual` to all others.
+
+    Both must give the same result for any key. A probe of the rows then only decides which way a key takes:
+    every row is processed, and all rows of a key go the same way.
+    """
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    probe = hashed.select("key_hash").sample(min(1.0, _PROBE_HITS / hot_rows), seed=0).groupBy("key_hash").count()
+    largest = probe.where(F.col("count") >= min(_PROBE_HITS, hot_rows)).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
+    hot_keys = cut_lineage(largest.select("key_hash"))
+    if hot_keys.isEmpty():
+        return usual(rows)
+
+    def part(how: str) -> DataFrame:
+        return hashed.join(F.broadcast(hot_keys), "key_hash", how).drop("key_hash")
+
+    return usual(part("left_anti")).unionByName(hot(part("left_semi")))

@@ -14,14 +14,13 @@ from flightlens.schema import FILE_MONTH
 from flightlens.sources import unzip
 from flightlens.sources.manifest import month_in_name
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
-from flightlens.workspace import spread
+from flightlens.workspace import splits_per_core, spread
 
 cloudpickle.register_pickle_by_value(unzip)
 
 ARCHIVE_COLUMNS = ("archive_id", "file_path", *FILE_MONTH)
 
 BLOCK_BYTES = 1 << 20
-LARGE_ARCHIVE_BYTES = 4 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK_SCHEMA = (
@@ -58,15 +57,19 @@ def watch_archives(spark: SparkSession, path: str, max_files: int | None = None)
     return _as_archives(reader.schema(_BINARY_FILE_SCHEMA).load(path))
 
 
-def inflate_archives(
-    archives: DataFrame, block_bytes: int = BLOCK_BYTES, large_bytes: int = LARGE_ARCHIVE_BYTES
-) -> DataFrame:
+def _straggler_bytes(archives: DataFrame) -> int:
+    """The size from which one archive would hold up the rest: much larger if every core has plenty to do."""
+    return 64 << 20 if splits_per_core(archives) >= 4 else 1 << 20
+
+
+def inflate_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES, large_bytes: int | None = None) -> DataFrame:
     """Cut each archive's member into blocks of whole lines that carry its header.
 
     Every archive gives at least one row, with `status` `ok`, `corrupt` or `no_member`. A zip stream can only
     be inflated from its start, but parsing costs far more than inflating. So the blocks of archives over
     `large_bytes` are dealt out over the cluster, while the others stay in their task and are never shuffled.
     """
+    large_bytes = large_bytes or _straggler_bytes(archives)
     size = F.col("zip_size") if "zip_size" in archives.columns else F.coalesce(F.length("zip_bytes"), F.lit(0))
     inflate = partial(unzip.inflate, block_bytes=block_bytes)
     small, large = (

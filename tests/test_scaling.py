@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from flightlens.operators import airports, carriers, connections, itineraries, quality, rankings, trips
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.grouping import top_k_distinct
+from flightlens.operators.hot_keys import by_key_size
+from flightlens.plans.history_sql import DEDUPLICATE_FLIGHTS
 from flightlens.sources.archives import inflate_archives
 from flightlens.sources.arrangements import in_equal_ranges, rebalanced, unless_clustered
 from flightlens.sources.tables import read_table
 from flightlens.workspace import CHECKPOINT_SETTING, new_output, shared_folder, together
-from tests.support import final_plan, rows_of, settings, table, zipped
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql, settings, table, zipped
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_TASKS = {
@@ -89,6 +91,25 @@ def test_rows_that_already_lie_by_partition_are_not_shuffled(spark):
     assert "Exchange" not in final_plan(unless_clustered(rebalanced)(rows, ["month"]))
 
 
+def test_only_hot_keys_take_the_other_way_even_a_null_one(spark):
+    rows = spark.range(90_000).select(F.when(F.col("id") >= 30_000, F.floor(F.col("id") / 5)).alias("key"))
+    routed = by_key_size(
+        rows,
+        ["key"],
+        usual=lambda part: part.withColumn("way", F.lit("usual")),
+        hot=lambda part: part.withColumn("way", F.lit("hot")),
+        hot_rows=5000,
+    )
+    counts = routed.groupBy("way", F.col("key").isNull()).count()
+    assert rows_of(counts) == [("hot", True, 30_000), ("usual", False, 60_000)]
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_deduplication_gives_the_same_rows_whichever_flights_count_as_hot(spark, odd_dir, hot_rows):
+    distinct = quality.deduplicate_flights(read_table(spark, odd_dir, "flights"), hot_rows)
+    assert_same_rows(distinct, run_sql(DEDUPLICATE_FLIGHTS, odd_dir))
+
+
 def test_copies_of_a_row_take_one_place_among_the_top(spark):
     rows = spark.range(3000, numPartitions=8).select(F.lit("key").alias("key"), F.floor(F.rand(1) * 5).alias("value"))
     assert rows_of(top_k_distinct(rows, ["key"], ["value"], 2)) == [("key", 0, 1), ("key", 1, 2)]
