@@ -32,6 +32,28 @@ def yearly_rank_changes(flights: DataFrame, k: int = TOP_K) -> DataFrame:
     return compared.where(F.col("rnk") <= k)
 
 
+def reliable_route_rankings(flights: DataFrame, k: int = TOP_K, prior_flights: int = 20) -> DataFrame:
+    """Each route's `k` most delayed carriers, by a mean arrival delay that a few flights cannot dominate.
+
+    Every carrier is credited with `prior_flights` further flights at the mean of its route. That pulls a
+    rare service most of the way to the route's mean, while the mean of a regular one hardly moves.
+    """
+    count, minutes, route = F.col("flight_count"), F.col("minutes"), Window.partitionBy("origin", "dest")
+    route_mean = F.sum(minutes).over(route) / F.sum(count).over(route)
+    adjusted = (
+        flown_with(flights, "arr_delay")
+        .groupBy(*SERVICE)
+        .agg(F.count("*").alias("flight_count"), F.sum("arr_delay").alias("minutes"))
+        .select(
+            *SERVICE,
+            count,
+            (minutes / count).alias("avg_delay"),
+            ((minutes + route_mean * prior_flights) / (count + prior_flights)).alias("adjusted_delay"),
+        )
+    )
+    return top_k_per_group(adjusted, ["origin", "dest"], [F.desc("adjusted_delay"), "carrier"], k)
+
+
 def top_cancelling_carriers(flights: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each airport's `k` carriers with the largest share of cancelled flights, among those that have any."""
     counted = flights.groupBy("origin", "carrier").agg(

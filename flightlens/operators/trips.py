@@ -30,6 +30,8 @@ from flightlens.operators.rankings import SERVICE
 REQUESTED_TRIP = ("origin", "via", "dest", "start_date")
 
 _FLIGHT = ("carrier", "flight_num", "crs_dep_time")
+_OFFER = (*ROUTE_DAY, "carrier", "leg")
+_EARLIEST = ("hhmm", "flight_num", "crs_dep_time")
 _BOTH_FLIGHTS = ("leg1_carrier", "leg1_flight_num", "leg1_time", "leg2_carrier", "leg2_flight_num", "leg2_time")
 
 
@@ -113,25 +115,52 @@ def next_available_trip(flights: DataFrame, requests: DataFrame, rules: TripRule
     return _per_request(requests, answers, "left").select("request_id", "leg1_date", wait_days, "total_delay")
 
 
+def _with_expected_delay(offers: DataFrame, history: DataFrame) -> DataFrame:
+    """Add as `arr_delay` how late the carrier has arrived on that route, or else anywhere, or else 0."""
+    arrivals = flown_with(history, "arr_delay").groupBy(*SERVICE)
+    routes = shared(arrivals.agg(F.sum("arr_delay").alias("total"), F.count("*").alias("flown")))
+    route_means = routes.select(*SERVICE, (F.col("total") / F.col("flown")).alias("route_mean"))
+    carrier_means = routes.groupBy("carrier").agg((F.sum("total") / F.sum("flown")).alias("carrier_mean"))
+    known = lookup_join(lookup_join(offers, route_means, SERVICE, "left"), carrier_means, ["carrier"], "left")
+    return known.withColumn("arr_delay", F.coalesce("route_mean", "carrier_mean", F.lit(0.0)))
+
+
 def plan_trips_on_expected_delay(
     flights: DataFrame, requests: DataFrame, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Choose each request's flights from the timetable, knowing only the delays of earlier years.
 
-    A flight is expected to arrive as late as its carrier did on that route, or else anywhere, or else on
-    time. What happened in the year of travel plays no part.
+    All flights of a carrier on a route are expected to be equally late, so only its earliest is on offer.
     """
-    history = flown_with(filter_before(flights, rules.year), "arr_delay")
-    routes = shared(history.groupBy(*SERVICE).agg(F.sum("arr_delay").alias("total"), F.count("*").alias("flown")))
-    route_means = routes.select(*SERVICE, (F.col("total") / F.col("flown")).alias("route_mean"))
-    carrier_means = routes.groupBy("carrier").agg((F.sum("total") / F.sum("flown")).alias("carrier_mean"))
-
     timetable = split_by_departure_time(filter_year(flights, rules.year), rules.cutoff)
-    offers = best_per_group(timetable, [*ROUTE_DAY, "carrier", "leg"], ["hhmm", "flight_num", "crs_dep_time"])
-    offers = lookup_join(lookup_join(offers, route_means, SERVICE, "left"), carrier_means, ["carrier"], "left")
-    expected = offers.withColumn("arr_delay", F.coalesce("route_mean", "carrier_mean", F.lit(0.0)))
-
-    answers = match_legs(_distinct_trips(requests), best_legs_by(expected, _FLIGHT), rules.gap_days)
+    offers = best_per_group(timetable, _OFFER, _EARLIEST)
+    legs = best_legs_by(_with_expected_delay(offers, filter_before(flights, rules.year)), _FLIGHT)
+    answers = match_legs(_distinct_trips(requests), legs, rules.gap_days)
     return _per_request(requests, answers).select(
         "request_id", *_BOTH_FLIGHTS, F.col("total_delay").alias("expected_total")
     )
+
+
+def planning_regret(flights: DataFrame, requests: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """For every plan of `plan_trips_on_expected_delay`, how it turned out against the best pair in hindsight.
+
+    `actual_total` and `regret` are null if a chosen flight was reported cancelled or without an arrival delay.
+    Of conflicting reports of a flight the least delay counts, as it does for the best pair.
+    """
+    timetable = split_by_departure_time(filter_year(flights, rules.year), rules.cutoff)
+    outcomes = timetable.withColumn("actual", F.when(F.col("cancelled") == 0, F.col("arr_delay")))
+    offers = best_per_group(outcomes, _OFFER, [*_EARLIEST, "actual"], F.min("actual").alias("least"))
+    legs = best_per_group(
+        _with_expected_delay(offers, filter_before(flights, rules.year)),
+        [*ROUTE_DAY, "leg"],
+        ["arr_delay", "hhmm", *_FLIGHT, "actual"],
+        F.min("least").alias("least"),
+    )
+    actual, best = F.col("leg1_actual") + F.col("leg2_actual"), F.col("leg1_least") + F.col("leg2_least")
+    return _per_request(requests, match_legs(_distinct_trips(requests), shared(legs), rules.gap_days)).select(
+        "request_id",
+        F.col("total_delay").alias("expected_total"),
+        actual.alias("actual_total"),
+        best.alias("best_total"),
+        (actual - best).alias("regret"),
+    )

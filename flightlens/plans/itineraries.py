@@ -65,3 +65,8 @@ def next_available_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_trips_on_expected_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each request's flights by the delays of earlier years instead of hindsight."""
     return trips.plan_trips_on_expected_delay(*_flights_and_requests(spark, data_dir))
+
+
+def planning_regret(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the minutes that each request loses because actual delays are not known when it is planned."""
+    return trips.planning_regret(*_flights_and_requests(spark, data_dir))

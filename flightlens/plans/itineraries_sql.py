@@ -82,3 +82,17 @@ JOIN timetable b ON b.origin = r.via AND b.dest = r.dest AND b.flight_date = leg
 QUALIFY row_number() OVER (PARTITION BY request_id
                            ORDER BY a.expected, a.hhmm, a.carrier, a.flight_num, a.crs_dep_time,
                                     b.expected, b.hhmm, b.carrier, b.flight_num, b.crs_dep_time) = 1"""
+
+PLANNING_REGRET = f"""
+WITH outcomes AS (
+    SELECT flight_date, origin, dest, carrier, flight_num, crs_dep_time,
+           CASE WHEN bool_and(cancelled = 0 AND arr_delay IS NOT NULL) THEN min(arr_delay) END AS delay
+    FROM flights GROUP BY flight_date, origin, dest, carrier, flight_num, crs_dep_time)
+SELECT request_id, expected_total, a.delay + b.delay AS actual_total, best_total, actual_total - best_total AS regret
+FROM ({PLAN_TRIPS_ON_EXPECTED_DELAY}) p
+JOIN {_REQUESTS} r USING (request_id)
+JOIN (SELECT request_id, total_delay AS best_total FROM ({ANSWER_TRIP_REQUESTS})) h USING (request_id)
+JOIN outcomes a ON (a.flight_date, a.origin, a.dest, a.carrier, a.flight_num, a.crs_dep_time)
+                 = (leg1_date, r.origin, r.via, leg1_carrier, leg1_flight_num, leg1_time)
+JOIN outcomes b ON (b.flight_date, b.origin, b.dest, b.carrier, b.flight_num, b.crs_dep_time)
+                 = (leg1_date + 2, r.via, r.dest, leg2_carrier, leg2_flight_num, leg2_time)"""

@@ -16,6 +16,11 @@ def yearly_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.yearly_rank_changes(read_table(spark, data_dir, "flights"))
 
 
+def reliable_route_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each route's most delayed carriers, discounting means that rest on only a few flights."""
+    return carriers.reliable_route_rankings(read_table(spark, data_dir, "flights"))
+
+
 def top_cancelling_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each airport's carriers by the share of flights that they cancel."""
     return carriers.top_cancelling_carriers(read_table(spark, data_dir, "flights"))

@@ -20,6 +20,16 @@ FROM places a LEFT JOIN places b
   ON a.origin = b.origin AND a.carrier = b.carrier AND a.flight_year = b.flight_year + 1
 WHERE a.rnk <= 10"""
 
+RELIABLE_ROUTE_RANKINGS = """
+WITH flown AS (
+    SELECT *, avg(arr_delay) OVER (PARTITION BY origin, dest) AS route_mean
+    FROM flights WHERE cancelled = 0 AND arr_delay IS NOT NULL)
+SELECT *, row_number() OVER (PARTITION BY origin, dest ORDER BY adjusted_delay DESC, carrier)::INT AS rnk
+FROM (SELECT origin, dest, carrier, count(*) AS flight_count, avg(arr_delay) AS avg_delay,
+             (sum(arr_delay) + min(route_mean) * 20) / (count(*) + 20) AS adjusted_delay
+      FROM flown GROUP BY ALL)
+QUALIFY rnk <= 10"""
+
 TOP_CANCELLING_CARRIERS = """
 SELECT *, row_number() OVER (PARTITION BY origin ORDER BY cancelled_share DESC, carrier)::INT AS rnk
 FROM (SELECT origin, carrier, count(*) AS flight_count, count(*) FILTER (cancelled <> 0) AS cancelled_count,

@@ -1,9 +1,11 @@
 """The four text reports, on flights small enough to work out by hand."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from flightlens.jobs.reports import publish_itineraries, publish_ranking, publish_reports
-from flightlens.operators.itineraries import TripRules, best_itineraries
+from flightlens.operators.itineraries import TripRules, best_itineraries, best_legs, best_legs_by, eligible_legs
 from flightlens.operators.rankings import CARRIERS_BY_ORIGIN, RANKINGS, rank_flights
 from flightlens.sources.tables import read_table
 from tests.support import assert_same_rows, flights_of, rows_of, text_lines
@@ -92,3 +94,21 @@ def test_trip_rules_can_be_changed(spark):
 def test_itineraries_do_not_depend_on_how_flights_are_partitioned(spark, odd_dir):
     flights = read_table(spark, odd_dir, "flights")
     assert_same_rows(best_itineraries(flights.repartition(13)), best_itineraries(flights))
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(
+    offers=st.lists(
+        st.tuples(
+            st.integers(0, 30),
+            st.sampled_from(["0", "00", "0000", "1", "01", "001", "800", "0800", "1300", "9999"]),
+            st.sampled_from([-3e9, -1.0, -1.0, -0.1, 0.0, 0.0, 0.0, 0.5, 1e30]),
+        ),
+        min_size=60,
+        max_size=120,
+    )
+)
+def test_packing_picks_the_same_legs_as_sorting(spark, offers):
+    lines = [f"1,AA,{origin},ORD,2008-05-05,{time},,{delay},0" for origin, time, delay in offers]
+    legs = eligible_legs(flights_of(spark, lines))
+    assert rows_of(best_legs(legs)) == rows_of(best_legs_by(legs, ["crs_dep_time"]))
