@@ -1,5 +1,5 @@
 """Named queries: functions of `(spark, data_dir)` that run an operator or job on the tables of a data folder.
 
-Jobs write their outputs to a new location in the shared folder and return their main result. Beside each
-module, a module ending in `_sql` states the same results in plain DuckDB SQL, for the tests to compare with.
+Jobs write their outputs to a new location in the shared folder and return their main result. Where SQL can state
+a result, the module ending in `_sql` beside the query does so in plain DuckDB SQL, for the tests to compare with.
 """

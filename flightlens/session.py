@@ -5,14 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Hot join keys and hot output partitions are split at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # A micro-batch is small: let it use all cores all the same. Large inputs are cut by other limits.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+STARTUP_SETTINGS = {
     # Room for the generated classes of all plans of a job, so that a repeated plan is not compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down each micro-batch and iteration.
@@ -21,18 +14,33 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to whatever `spark-submit` or the cluster has set.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A micro-batch is small: let it use all cores all the same. Large inputs are cut by other limits.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def _set_where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
 
 def build_session(app_name: str = "flightlens", overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (overrides or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (overrides or {})).getOrCreate()
+    _set_where_unset(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `defaults` that the user has not set, for a while. A stream keeps what it starts with."""
-    applied = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, defaults[name])
+    applied = _set_where_unset(spark, defaults)
     try:
         yield
     finally:
