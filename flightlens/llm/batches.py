@@ -23,6 +23,16 @@ def lists_of(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the rows that differ from the row before them in any column."""
     starts = np.ones(len(columns[0]), bool)
@@ -55,9 +65,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     """The column that `compute` gives for slices of whole texts, which it gets as `utf8`."""
 
     @F.arrow_udf(result_type)
-    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts):
-                yield compute(texts[rows])
+    def on_texts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     return on_texts(utf8(text))

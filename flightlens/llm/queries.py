@@ -4,23 +4,76 @@ Where an operator gives texts or token ids, its query reports their sizes and SH
 be compared without storing the corpus again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import bpe, simhash, substrings, token_counts
+from flightlens.llm import bpe, extraction, mixing, neighbours, quality, simhash, substrings, token_counts, toxicity
+from flightlens.llm.examples import in_fold
 from flightlens.llm.pretokens import tokenizer_file
 from flightlens.llm.tables import read_corpus_table
 from flightlens.llm.words import single_spaced
+from flightlens.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+SOURCE_WEIGHTS = (5, 2, 1)
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+
+# Which fold of how many is held out from learning, so that each classifier can be judged on labels it has not seen.
+QUALITY_FOLD = (1, 3)
+TOXICITY_FOLD = (0, 5)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _labels_outside(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, fitted on those of `docs` that the data folder labels outside the held-out fold."""
+    return quality.fit_quality(docs, _labels_outside(spark, data_dir, in_fold(*QUALITY_FOLD)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether its label was held out."""
+    docs = _texts(spark, data_dir)
+    scored = quality.score_quality(docs, quality_model(spark, docs, data_dir))
+    return scored.select("doc_id", in_fold(*QUALITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, whether its label was held out, and its number of toxic passages."""
+    docs, held_out = _texts(spark, data_dir), in_fold(*TOXICITY_FOLD)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _labels_outside(spark, data_dir, held_out)))
+    n_passages = F.size("passages").alias("n_passages")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", n_passages)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken of every document when the sources weigh 5, 2, 1 in turn and share 150% of all words."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), mixing.prose_weight())
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all embeddings, of each one whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.nearest_neighbours(embeddings, asking, NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    texts = extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and of the bytes."""
     codec = bpe.ByteCodec.from_file(tokenizer_file(RANKS_FILE))

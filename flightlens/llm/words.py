@@ -1,5 +1,7 @@
 """Words: the runs of characters between ASCII white space, as Spark expressions and as arrays inside tasks."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -61,6 +63,16 @@ class Words:
         """How many words its text has from each word on."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self))
 
+    @cached_property
+    def _continuation_bytes(self) -> np.ndarray:
+        return np.flatnonzero(self.data & 0xC0 == 0x80)
+
+    def code_point_range(self, text: int, first: int, end: int) -> tuple[int, int]:
+        """Where the words from `first` to before `end` lie in their text, counted in code points."""
+        places = np.array([self.offsets[text], self.starts[first], self.ends[end - 1]])
+        origin, start, stop = (places - np.searchsorted(self._continuation_bytes, places)).tolist()
+        return start - origin, stop - origin
+
     def array(self) -> pa.Array:
         """The bytes of all words."""
         buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data[self._inside])]
