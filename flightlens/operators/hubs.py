@@ -1,7 +1,5 @@
 """How important each airport is as a hub: weighted PageRank on every year's route network."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,67 +7,48 @@ from flightlens.operators.filters import with_flight_year
 from flightlens.operators.network import between_airports
 from flightlens.workspace import cut_and_measure, cut_lineage
 
-ROUTES_PER_TASK = 250_000
+_AIRPORT = ["flight_year", "airport"]
 
 
-def airport_pagerank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 0.001, routes_per_task: int = ROUTES_PER_TASK
-) -> DataFrame:
-    """Per year, each airport's PageRank on routes weighted by their flights. A year's scores sum to 1.
-
-    A step that changes no score by more than `tolerance` times the teleport share proves that every score is
-    within a relative `tolerance` of the exact solution, so that is when the iteration stops.
-
-    Flights are first counted per route. If no year has more than `routes_per_task` routes, the years are
-    iterated side by side, one per task, which saves about a hundred shuffles. Otherwise every step is a join.
-    """
+def _routes(flights: DataFrame) -> DataFrame:
+    """Each route's `share` of the departures of its `airport`, and for each airport a weightless route to itself."""
     counts = with_flight_year(between_airports(flights)).groupBy("flight_year", "origin", "dest").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("flight_year", "origin"))
-    routes = cut_lineage(counts.select("flight_year", "origin", "dest", share.alias("share")))
-    too_large = routes.groupBy("flight_year").count().where(F.col("count") > routes_per_task)
-    iterate = _iterate_per_year if too_large.isEmpty() else _iterate_by_joins
-    return iterate(routes, damping, tolerance)
-
+    with_loops = "stack(3, origin, dest, share, origin, origin, 0D, dest, dest, 0D) AS (airport, dest, share)"
+    return counts.withColumn("share", share).selectExpr("flight_year", with_loops).distinct()
 
-def _iterate_per_year(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    def solve(year: pd.DataFrame) -> pd.DataFrame:
-        indexes, airports = pd.factorize(pd.concat([year.origin, year.dest]))
-        origins, dests = np.split(indexes, 2)
-        count, shares = len(airports), year.share.to_numpy()
-        scores, change = np.full(count, 1 / count), np.inf
-        while change > tolerance * (1 - damping) / count:
-            inflows = damping * np.bincount(dests, scores[origins] * shares, count)
-            before, scores = scores, inflows + (1 - inflows.sum()) / count
-            change = np.abs(scores - before).max()
-        return pd.DataFrame({"flight_year": year.flight_year.iloc[0], "airport": airports, "score": scores})
 
-    return routes.groupBy("flight_year").applyInPandas(solve, "flight_year int, airport string, score double")
+def _travel_on(visits: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    """One step. It shuffles once, because it leaves the visits partitioned as the next step joins them."""
+    return (
+        visits.hint("shuffle_hash")
+        .join(routes, _AIRPORT)
+        .groupBy("flight_year", "dest")
+        .agg(
+            (1 + damping * F.sum(F.col("visits") * F.col("share"))).alias("visits"),
+            F.max(F.when(F.col("airport") == F.col("dest"), F.col("visits"))).alias("before"),
+        )
+        .withColumnRenamed("dest", "airport")
+    )
 
 
-def _iterate_by_joins(routes: DataFrame, damping: float, tolerance: float, steps_per_check: int = 5) -> DataFrame:
-    # A weightless route from every airport to itself keeps airports without arrivals in the table.
-    with_loops = "stack(3, origin, dest, share, origin, origin, 0D, dest, dest, 0D) AS (airport, dest, share)"
-    routes = cut_lineage(routes.selectExpr("flight_year", with_loops).distinct())
-    year = Window.partitionBy("flight_year")
-    airports = F.count("*").over(year)
-    stays = F.col("airport") == F.col("dest")
-    # What does not arrive over a route is shared evenly: teleports, and airports without departures.
-    score = F.col("inflow") + (1 - F.sum("inflow").over(year)) / airports
-    change = F.abs(score - F.col("before")) * airports / (1 - damping)
+def airport_pagerank(
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 0.001, steps_per_check: int = 6
+) -> DataFrame:
+    """Per year, each airport's PageRank on routes weighted by their flights. A year's scores sum to 1.
 
-    scores = routes.where(stays).select("flight_year", "airport", (1 / airports).alias("score"))
-    error = np.inf
-    while error > tolerance:
+    Let one traveller start at every airport, and fly on with probability `damping` where there is a route. The
+    scores are proportional to the expected visits, so a step needs no total over the year. A step that changes no
+    airport's visits by more than a third of `tolerance` proves every score to be within a relative `tolerance`.
+    """
+    routes = cut_lineage(_routes(flights))
+    year, change = Window.partitionBy("flight_year"), F.col("visits") - F.col("before")
+    visits = routes.where(F.col("airport") == F.col("dest")).select(*_AIRPORT, F.lit(1.0).alias("visits"))
+    while True:
         for _ in range(steps_per_check):
-            scores = (
-                scores.join(routes, ["flight_year", "airport"])
-                .groupBy("flight_year", "dest")
-                .agg(
-                    (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"),
-                    F.max(F.when(stays, F.col("score"))).alias("before"),
-                )
-                .select("flight_year", "dest", score, change)
-                .toDF("flight_year", "airport", "score", "change")
-            )
-        scores, error = cut_and_measure(scores, F.max("change"))
-    return scores.drop("change")
+            visits = _travel_on(visits, routes, damping)
+        visits, error = cut_and_measure(visits, F.max(F.abs(change)))
+        if (error or 0) <= tolerance / 3:
+            return visits.select(*_AIRPORT, (F.col("visits") / F.sum("visits").over(year)).alias("score"))
+        # The total settles slowest. Rescaling so that as many travellers stop as start saves half of the steps.
+        visits = visits.withColumn("visits", 1 + (F.col("visits") - 1) / (1 - F.avg(change).over(year)))

@@ -7,34 +7,22 @@ from flightlens.functions.evaluation import shared
 from flightlens.functions.values import parse_time
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.filters import filter_dated
-from flightlens.operators.hot_keys import HOT_ROWS, by_key_size
 from flightlens.operators.itineraries import DEFAULT_RULES
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 
 
-def _count_copies(flights: DataFrame) -> DataFrame:
-    return flights.groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("copies"))
+def deduplicate_flights(flights: DataFrame) -> DataFrame:
+    """The distinct rows with their number of `copies`; `conflicting` if their flight has another version.
 
-
-def _deduplicate_by_flight(flights: DataFrame) -> DataFrame:
-    """One shuffle, which brings all reports of a flight to the same task. Undated reports never conflict."""
-    # Sorting is fastest if the first column already tells most rows apart.
-    same_flight = Window.partitionBy("flight_num", "flight_date", "carrier", "origin", "dest")
-    distinct = _count_copies(flights.repartition(*FLIGHT_KEY))
-    return distinct.withColumn("conflicting", F.count("flight_date").over(same_flight) > 1)
-
-
-def _deduplicate_by_row(flights: DataFrame) -> DataFrame:
-    """More shuffles, but copies merge before the first, and the versions of a flight never meet in one task."""
-    distinct = shared(_count_copies(flights))
+    Copies merge before the first shuffle, and the versions of a flight never meet in one task, so both may be of
+    any number. Undated reports never conflict.
+    """
+    distinct = shared(flights.groupBy(*FLIGHT_COLUMNS).agg(F.count("*").alias("copies")))
     versions = filter_dated(distinct).groupBy(*FLIGHT_KEY)
     conflicts = versions.agg((F.count("*") > 1).alias("conflicting")).where("conflicting")
-    return lookup_join(distinct, conflicts, FLIGHT_KEY, "left").fillna(False, ["conflicting"])
-
-
-def deduplicate_flights(flights: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """The distinct rows with their number of `copies`; `conflicting` if their flight has another version."""
-    return by_key_size(flights, FLIGHT_KEY, _deduplicate_by_flight, _deduplicate_by_row, hot_rows)
+    return lookup_join(distinct, conflicts, FLIGHT_KEY, "left").select(
+        *FLIGHT_COLUMNS, "copies", F.col("conflicting").isNotNull().alias("conflicting")
+    )
 
 
 def flight_quality_by_month(flights: DataFrame, cutoff: int = DEFAULT_RULES.cutoff) -> DataFrame:

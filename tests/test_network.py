@@ -83,8 +83,7 @@ def test_carrier_network_components(flights, flown):
     assert_same_rows(network.carrier_network_components(flights), expected)
 
 
-@pytest.mark.parametrize("routes_per_task", [hubs.ROUTES_PER_TASK, 1], ids=["per_year", "by_joins"])
-def test_airport_pagerank(flights, flown, routes_per_task):
+def test_airport_pagerank(flights, flown):
     years = defaultdict(Counter)
     for flight in flown:
         if flight.flight_date and flight.origin != flight.dest:
@@ -98,7 +97,7 @@ def test_airport_pagerank(flights, flown, routes_per_task):
         moves = (weights / weights.sum(axis=1, keepdims=True)).T
         scores = np.linalg.solve(np.eye(count) - 0.85 * moves, np.full(count, 0.15 / count))
         expected += [(year, airport, float(score)) for airport, score in zip(airports, scores)]
-    assert_same_rows(hubs.airport_pagerank(flights, routes_per_task=routes_per_task), expected, tolerance=0.001)
+    assert_same_rows(hubs.airport_pagerank(flights), expected, tolerance=0.001)
 
 
 def test_earliest_reach(flights, flown):
