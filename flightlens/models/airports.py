@@ -15,7 +15,7 @@ from flightlens.workspace import cut_and_measure, cut_lineage
 PROFILE = ("morning_late", "afternoon_late", "cancelled_share")
 
 # A single flight that is a day off says little about tomorrow, so the forecast learns from delays in this range.
-_TYPICAL_DELAYS = (-60.0, 240.0)
+TYPICAL_DELAYS = (-60.0, 240.0)
 # How many flights it takes until a long-run level, and a recent spell, are half believed.
 _LEVEL_PRIOR_FLIGHTS = 100.0
 _SPELL_PRIOR_FLIGHTS = 10.0
@@ -46,14 +46,17 @@ def cluster_airports(flights: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     return model.transform(points).drop("features")
 
 
-def forecast_airport_delay(flights: DataFrame, since: int = DEFAULT_RULES.year) -> DataFrame:
+def forecast_airport_delay(
+    flights: DataFrame, since: int = DEFAULT_RULES.year, typical_delays: tuple[float, float] = TYPICAL_DELAYS
+) -> DataFrame:
     """Per airport and day from `since` on, its mean departure delay and the forecast made the day before.
 
     A forecast is the usual delay for the airport, weekday and month, plus a share of how far the last three
     days ran above their usual delay. The usual delays and that share are learned from the years before
-    `since`, so no forecast knows anything of its own day or a later one.
+    `since`, so no forecast knows anything of its own day or a later one. As an input of the forecast, a delay
+    outside `typical_delays` counts as the nearer end of that range; `actual_delay` is never clipped.
     """
-    low, high = _TYPICAL_DELAYS
+    low, high = typical_delays
     count = F.col("flight_count")
     days = cut_lineage(
         filter_dated(flown_with(flights, "dep_delay"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.formats import route_key
-from flightlens.operators.filters import project_flights
+from flightlens.operators.filters import filter_not_cancelled, project_flights
 from flightlens.operators.grouping import top_k_per_group
 from flightlens.schema import DELAY_COLUMNS
 
@@ -40,6 +40,12 @@ class Ranking:
         """The columns that identify an entry."""
         return (*self.keys, self.item)
 
+    @property
+    def totals_schema(self) -> str:
+        """The columns of this ranking's `ranking_totals`."""
+        codes = ", ".join(f"{code} string" for code in self.codes)
+        return f"{codes}, {self.delay}_count bigint, {self.delay}_sum double"
+
 
 CARRIERS_BY_ORIGIN = Ranking("origin_carrier", ("origin",), "carrier", "dep_delay", "g2q1")
 DESTINATIONS_BY_ORIGIN = Ranking("origin_dest", ("origin",), "dest", "dep_delay", "g2q2")
@@ -48,13 +54,10 @@ RANKINGS = (CARRIERS_BY_ORIGIN, DESTINATIONS_BY_ORIGIN, CARRIERS_BY_ROUTE)
 
 TOTALS_SCHEMA = (
     "origin string, dest string, carrier string, "
-    "dep_delay_count bigint, dep_delay_sum double, dep_delay_squares double, "
-    "arr_delay_count bigint, arr_delay_sum double, arr_delay_squares double"
+    "dep_delay_count bigint, dep_delay_sum double, arr_delay_count bigint, arr_delay_sum double"
 )
 ALL_RANKINGS_SCHEMA = "ranking string, origin string, dest string, carrier string, avg_delay double, rnk int"
 
-_MEASURES = ("count", "sum", "squares")
-
 
 def by_mean_delay(order: Order = "worst_first") -> Column:
     """The sort order of a ranking: most delayed first, or most punctual first."""
@@ -82,60 +85,65 @@ def rank_flights(flights: DataFrame, ranking: Ranking, k: int = TOP_K, order: Or
     return top_of_means(mean_delays(flights, ranking), ranking, k, order)
 
 
+def _count_and_sum(delay: str) -> list[Column]:
+    flown = F.when(F.col("cancelled") == 0, F.col(delay))
+    return [F.count(flown).alias(f"{delay}_count"), F.sum(flown).alias(f"{delay}_sum")]
+
+
 def delay_totals(flights: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per route and carrier the count, sum and sum of squares of either delay over flown flights.
+    """Per route and carrier the count and sum of either delay over flown flights.
 
     A service with nothing but cancellations has a row too, with counts of 0.
     """
-    totals = []
-    for name in DELAY_COLUMNS:
-        delay = F.when(F.col("cancelled") == 0, F.col(name))
-        totals += [
-            F.count(delay).alias(f"{name}_count"),
-            F.sum(delay).alias(f"{name}_sum"),
-            F.sum(delay * delay).alias(f"{name}_squares"),
-        ]
-    return flights.groupBy(*SERVICE, *scope).agg(*totals)
+    return flights.groupBy(*SERVICE, *scope).agg(*(total for name in DELAY_COLUMNS for total in _count_and_sum(name)))
+
+
+def ranking_totals(flights: DataFrame, ranking: Ranking, scope: Sequence[str] = ()) -> DataFrame:
+    """As much of `delay_totals` as one ranking needs: its own delay, by its own codes."""
+    return flights.groupBy(*ranking.codes, *scope).agg(*_count_and_sum(ranking.delay))
 
 
 def means_of_totals(totals: DataFrame, ranking: Ranking, scope: Sequence[str] = ()) -> DataFrame:
-    """`mean_delays`, from any number of partial `delay_totals`."""
+    """`mean_delays`, from any number of partial `delay_totals` or `ranking_totals`."""
     count, total = F.col(f"{ranking.delay}_count"), F.col(f"{ranking.delay}_sum")
     reported = totals.where(count > 0).groupBy(*scope, *ranking.codes)
     return reported.agg((F.sum(total) / F.sum(count)).alias("avg_delay"))
 
 
-def mean_delay_tables(totals: DataFrame) -> DataFrame:
-    """The candidates of all three rankings in one table, with their count, mean and sample deviation.
+def _per_ranking(rows: DataFrame, **suffixes: str) -> DataFrame:
+    """Each row once per `ranking`, with null for the codes that it does not use.
 
-    `ranking` tells them apart, and a code that a ranking does not use is null.
+    Each keyword names a further column, which is taken from the ranking's own delay with that suffix.
     """
     candidates = [
         F.struct(
             F.lit(ranking.name).alias("ranking"),
             *(F.when(F.lit(code in ranking.codes), F.col(code)).alias(code) for code in SERVICE),
-            *(F.col(f"{ranking.delay}_{measure}").alias(measure) for measure in _MEASURES),
+            *(F.col(ranking.delay + suffix).alias(name) for name, suffix in suffixes.items()),
         )
         for ranking in RANKINGS
     ]
-    count, total, squares = (F.sum(measure) for measure in _MEASURES)
-    variance = F.greatest(count * squares - total * total, F.lit(0.0)) / count / (count - 1)
-    return (
-        totals.select(F.inline(F.array(*candidates)))
-        .where(F.col("count") > 0)
-        .groupBy("ranking", *SERVICE)
-        .agg(
-            count.alias("flight_count"),
-            (total / count).alias("avg_delay"),
-            F.when(count > 1, F.sqrt(variance)).alias("stddev_delay"),
-        )
+    return rows.select(F.inline(F.array(*candidates)))
+
+
+def mean_delay_tables(flights: DataFrame) -> DataFrame:
+    """The candidates of all three rankings in one table, with their count, mean and sample deviation.
+
+    `ranking` tells them apart, and a code that a ranking does not use is null.
+    """
+    delays = _per_ranking(filter_not_cancelled(flights), delay="").where(F.col("delay").isNotNull())
+    return delays.groupBy("ranking", *SERVICE).agg(
+        F.count("*").alias("flight_count"),
+        F.avg("delay").alias("avg_delay"),
+        F.stddev_samp("delay").alias("stddev_delay"),
     )
 
 
 def all_rankings(totals: DataFrame, k: int = TOP_K, order: Order = "worst_first") -> DataFrame:
     """All three rankings in one table, laid out like `mean_delay_tables`."""
-    by_route = F.col("ranking") == CARRIERS_BY_ROUTE.name
-    means = mean_delay_tables(totals).withColumn("route_dest", F.when(by_route, F.col("dest")))
+    reported = _per_ranking(totals, flights="_count", minutes="_sum").where(F.col("flights") > 0)
+    means = reported.groupBy("ranking", *SERVICE).agg((F.sum("minutes") / F.sum("flights")).alias("avg_delay"))
+    means = means.withColumn("route_dest", F.when(F.col("ranking") == CARRIERS_BY_ROUTE.name, F.col("dest")))
     lists = ["ranking", "origin", "route_dest"]
     ranked = top_k_per_group(means, lists, [by_mean_delay(order), "carrier", "dest"], k)
     return ranked.select("ranking", *SERVICE, "avg_delay", "rnk")

@@ -40,8 +40,7 @@ def most_punctual_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_delay_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every mean behind the three rankings, with its count and standard deviation."""
-    totals = rankings.delay_totals(read_table(spark, data_dir, "flights"))
-    return rankings.mean_delay_tables(totals).withColumnRenamed("ranking", "summary")
+    return rankings.mean_delay_tables(read_table(spark, data_dir, "flights")).withColumnRenamed("ranking", "summary")
 
 
 def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
