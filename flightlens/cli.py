@@ -22,15 +22,17 @@ from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.session import build_session
 from flightlens.sources import manifest
 from flightlens.sources.archives import read_archives
-from flightlens.sources.landing import read_landed_lines, read_text_lines
+from flightlens.sources.landing import read_landed_lines
 from flightlens.sources.raw_files import read_raw_lines
 from flightlens.sources.sinks import write_table
 from flightlens.sources.tables import is_table, read_table_at
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
-from flightlens.streaming.job import StreamJob
+from flightlens.streaming.job import StreamJob, checkpoint_of
 from flightlens.streaming.loading import LoadFlights
+from flightlens.streaming.progress import finished_files
 from flightlens.streaming.relays import DeduplicateLines, IngestArchives, RecordLines
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
+from flightlens.workspace import tidy_run
 
 Options = dict[str, dict]
 
@@ -77,10 +79,15 @@ def _rules(args: Namespace) -> TripRules:
     return TripRules(args.year, args.gap_days, args.cutoff)
 
 
-def _flights(spark: SparkSession, path: str) -> DataFrame:
+def _flights(spark: SparkSession, args: Namespace, path: str | None = None) -> DataFrame:
+    """The flights at `path`, by default the input. Malformed lines of text files go to the output's `quarantine`."""
+    path = path or args.input
     if is_table(path):
         return read_table_at(spark, path, "flights").select(*FLIGHT_COLUMNS)
-    return typed_flights(check_lines(read_text_lines(spark, path))).select(*FLIGHT_COLUMNS)
+    lines = read_landed_lines(spark, path)
+    if malformed := loading.quarantine_landed_lines(lines, args.output).count():
+        print(f"flightlens: {malformed} malformed lines left out, see {args.output}/quarantine", file=sys.stderr)
+    return typed_flights(check_lines(lines)).select(*FLIGHT_COLUMNS)
 
 
 def _reloads(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,25 +151,25 @@ def load_flights(spark: SparkSession, args: Namespace) -> None:
 @command(RANKING, TRIPS)
 def write_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the three rankings and the best itineraries of a whole flight history as text."""
-    reports.publish_reports(_flights(spark, args.input), args.output, args.top, args.order, _rules(args))
+    reports.publish_reports(_flights(spark, args), args.output, args.top, args.order, _rules(args))
 
 
 @command()
 def export_flights(spark: SparkSession, args: Namespace) -> None:
     """Publish flights as gzipped clean lines."""
-    history.export_clean(_flights(spark, args.input), args.output)
+    history.export_clean(_flights(spark, args), args.output)
 
 
 @command()
 def deduplicate_flights(spark: SparkSession, args: Namespace) -> None:
     """Store the distinct flights, counting copies and flagging conflicting reports."""
-    history.store_distinct_flights(_flights(spark, args.input), args.output)
+    history.store_distinct_flights(_flights(spark, args), args.output)
 
 
 @command()
 def store_history(spark: SparkSession, args: Namespace) -> None:
     """Store flights as a history divided by month."""
-    history.FlightHistory(spark, args.output).store(_flights(spark, args.input))
+    history.FlightHistory(spark, args.output).store(_flights(spark, args))
 
 
 @command()
@@ -186,7 +193,7 @@ def upsert_flights(spark: SparkSession, args: Namespace) -> None:
 @command(LENGTH)
 def build_route_rankings(spark: SparkSession, args: Namespace) -> None:
     """Store the route rankings of a flight history, ready to be refreshed."""
-    RouteRankings(spark, args.output, args.top).build(_flights(spark, args.input))
+    RouteRankings(spark, args.output, args.top).build(_flights(spark, args))
 
 
 @command(LENGTH)
@@ -258,7 +265,13 @@ def watch_deduplicate(spark: SparkSession, args: Namespace) -> None:
 @command(WATCH, TRIPS, {"--flights": {"required": True, "help": "location of the stored flights"}})
 def watch_demand(spark: SparkSession, args: Namespace) -> None:
     """Watch a table of trip requests and keep the demand per stopover and day current."""
-    _watch(spark, args, TripDemand, _flights(spark, args.flights), _rules(args))
+    _watch(spark, args, TripDemand, _flights(spark, args, args.flights), _rules(args))
+
+
+@command()
+def list_finished_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files that can leave a watched folder. The input is the output location of the stream."""
+    write_table(finished_files(spark, checkpoint_of(args.input)), f"{args.output}/finished_files")
 
 
 @command({"name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"}})
@@ -293,7 +306,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"flightlens {args.run.__name__}")
     try:
-        args.run(spark, args)
+        with tidy_run():
+            args.run(spark, args)
     except RejectedInput as error:
         print(f"flightlens: {error}", file=sys.stderr)
         return 1

@@ -9,62 +9,91 @@ from pyspark.sql import functions as F
 from flightlens.jobs.quarantine import quarantine
 from flightlens.jobs.reports import publish_all_rankings
 from flightlens.operators.archive_audit import check_archives, count_rows_by_month, rejections
-from flightlens.operators.clean_lines import cast_flights, clean_line
+from flightlens.operators.clean_lines import cast_flights, clean_line, shifts_fields
 from flightlens.operators.cleaning import accepted
+from flightlens.operators.combining import replace_by_key
 from flightlens.operators.itineraries import DEFAULT_RULES, TripRules, best_itineraries
-from flightlens.schema import FILE_MONTH
-from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, split_blocks
-from flightlens.sources.arrangements import as_they_lie, in_equal_ranges, unless_clustered
+from flightlens.schema import FILE_MONTH, FLIGHT_COLUMNS, TEXT_FLIGHT_SCHEMA
+from flightlens.sources.archives import ARCHIVE_COLUMNS, inflate_archives, select_deliveries, split_blocks
+from flightlens.sources.arrangements import as_they_lie, rebalanced
 from flightlens.sources.manifest import select_months
 from flightlens.sources.partitioned import PartitionedTable
-from flightlens.sources.sinks import write_lines, write_table
-from flightlens.workspace import cached, together
+from flightlens.sources.sinks import staged, write_table
+from flightlens.workspace import together
 
-_CLEAN_SCHEMA = (
-    "file_year int, file_month int, flight_num string, carrier string, origin string, dest string, "
-    "flight_date string, crs_dep_time string, dep_delay string, arr_delay string, cancelled int"
-)
-_LINES_SCHEMA = "archive_id bigint, file_year int, file_month int, header_line string, line_no bigint, line_text string"
+_MONTH_SCHEMA = "file_year int, file_month int"
+_LINES_SCHEMA = f"archive_id bigint, {_MONTH_SCHEMA}, header_line string, line_no bigint, line_text string"
 
 
 @contextmanager
 def _screened(archives: DataFrame, manifest: DataFrame, output: str, strict: bool) -> Iterator[DataFrame]:
     """Unpack and validate the listed archives once, and quarantine what fails before anything is stored."""
-    with cached(check_archives(select_months(archives, manifest))) as checked:
+    with staged(check_archives(select_deliveries(archives, manifest)), output, "reason") as checked:
         quarantine(rejections(checked), output, strict)
         yield checked
 
 
-def store_clean(checked: DataFrame, output: str, append: bool = False) -> PartitionedTable:
-    """Write the accepted lines to the table `clean`, replacing the months they report on unless `append`."""
-    table = PartitionedTable(checked.sparkSession, f"{output}/clean", _CLEAN_SCHEMA, FILE_MONTH)
-    write = table.append if append else table.overwrite
-    write(accepted(checked), unless_clustered(in_equal_ranges("line_no", "flight_num")))
-    return table
+def _same_months(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return select_months(rows, others.select(*FILE_MONTH))
+
+
+def store_clean(checked: DataFrame, output: str, append: bool = False, source: str = "archive_id") -> DataFrame:
+    """Write the accepted lines to the table `clean`, each with the id of its `source` file, and return that table.
+
+    They replace the months that they report on. With `append` they only replace earlier rows of their own files.
+    """
+    schema = f"{_MONTH_SCHEMA}, {TEXT_FLIGHT_SCHEMA}, {source} bigint"
+    table = PartitionedTable(checked.sparkSession, f"{output}/clean", schema, FILE_MONTH)
+    rows = accepted(checked).select(*FILE_MONTH, *FLIGHT_COLUMNS, source)
+    if append:
+        table.merge(rows, lambda stored, new: replace_by_key(_same_months(stored, new), new, [source]))
+    else:
+        table.recover()
+        table.overwrite(rows)
+    return table.read().drop(source)
+
+
+def publish_clean(clean: DataFrame, output: str) -> None:
+    """Replace the months of these rows in `published` by their gzipped clean lines. Other months are not touched.
+
+    A row with a comma in a value is held back, because its line would be read as another flight.
+    """
+    schema = f"{_MONTH_SCHEMA}, line_text string"
+    folder = PartitionedTable(clean.sparkSession, f"{output}/published", schema, FILE_MONTH, "text", "gzip")
+    folder.overwrite(clean.where(~shifts_fields()).withColumn("line_text", clean_line()))
+
+
+def _month_report(checked: DataFrame, stored: DataFrame, manifest: DataFrame) -> DataFrame:
+    """`count_rows_by_month`, with what else each month now holds: `kept_rows` and `unpublished_rows`."""
+    held = select_months(stored, manifest).groupBy(*FILE_MONTH)
+    counts = held.agg(F.count("*").alias("kept_rows"), F.count_if(shifts_fields()).alias("unpublished_rows"))
+    report = count_rows_by_month(checked, manifest).join(counts, list(FILE_MONTH), "left")
+    return report.fillna(0, counts.columns[2:]).withColumn("kept_rows", F.col("kept_rows") - F.col("clean_rows"))
 
 
 def clean_archives(
     archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False, append: bool = False
 ) -> DataFrame:
-    """Turn archives into the validated nine-field data set, and return that.
+    """Turn archives into the validated nine-field data set, and return that. A repeated run adds nothing.
 
     Below `output` it writes:
 
-    - `clean`: the rows by reporting month. A run replaces the months it has rows for and keeps the others, so it
-      can be repeated. With `append` it adds to them instead, for a further feed of the same months.
-    - `published`: all of `clean` as gzipped clean lines.
+    - `clean`: the rows by reporting month. A run replaces the months it has rows for and keeps the others. With
+      `append`, for a further feed of the same months, it replaces only the rows of the archives that it has rows for.
+    - `published`: the same months as gzipped clean lines.
     - `quarantine`: this run's rejected archives and lines. With `strict`, any of them fails the run.
-    - `months`: this run's archives and clean rows for every month of the manifest.
+    - `months`: for every month of the manifest, this run's archives and clean rows, the `kept_rows` that are still
+      there from earlier runs, and the `unpublished_rows` that a clean line cannot carry.
     """
+    spark = archives.sparkSession
     with _screened(archives, manifest, output, strict) as checked:
-        stored, _ = together(
-            archives.sparkSession,
-            lambda: store_clean(checked, output, append),
-            lambda: write_table(count_rows_by_month(checked, manifest), f"{output}/months"),
+        stored = store_clean(checked, output, append)
+        together(
+            spark,
+            lambda: publish_clean(_same_months(stored, accepted(checked)) if append else accepted(checked), output),
+            lambda: write_table(_month_report(checked, stored, manifest), f"{output}/months"),
         )
-    clean = stored.read()
-    write_lines(clean.select(clean_line()), f"{output}/published", "gzip")
-    return clean
+    return stored
 
 
 def archives_to_rankings(archives: DataFrame, manifest: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -89,10 +118,13 @@ def archives_to_itineraries(
 def extract_archive_lines(archives: DataFrame, manifest: DataFrame, output: str) -> DataFrame:
     """Unpack archives into the table `lines`, unchecked and by month, and list the `unreadable` ones."""
     table = PartitionedTable(archives.sparkSession, f"{output}/lines", _LINES_SCHEMA, FILE_MONTH)
-    with cached(inflate_archives(select_months(archives, manifest))) as blocks:
+    with staged(inflate_archives(select_deliveries(archives, manifest)), output, "status") as blocks:
         unreadable = blocks.where(F.col("status") != "ok").select(*ARCHIVE_COLUMNS, "status")
-        write_table(unreadable, f"{output}/unreadable")
         # Arranging whole blocks moves each header once per block instead of once per line.
-        arrange = unless_clustered(in_equal_ranges("archive_id", "first_line_no"))
-        table.overwrite(split_blocks(arrange(blocks.where(F.col("text").isNotNull()), FILE_MONTH)), as_they_lie)
+        by_month = rebalanced(blocks.where(F.col("text").isNotNull()), FILE_MONTH)
+        together(
+            archives.sparkSession,
+            lambda: write_table(unreadable, f"{output}/unreadable"),
+            lambda: table.overwrite(split_blocks(by_month), as_they_lie),
+        )
     return table.read()

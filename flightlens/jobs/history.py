@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.operators.clean_lines import format_clean
+from flightlens.operators.combining import replace_by_key
 from flightlens.operators.quality import deduplicate_flights
-from flightlens.operators.reloads import latest_deliveries, latest_reports, with_flight_month
+from flightlens.operators.reloads import latest_deliveries, latest_reports, unless_outdated, with_flight_month
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
-from flightlens.sources.arrangements import rebalanced, unless_clustered
+from flightlens.sources.arrangements import unless_clustered
 from flightlens.sources.partitioned import PartitionedTable
-from flightlens.sources.sinks import write_lines, write_table
+from flightlens.sources.sinks import read_folder, write_lines, write_table
 from flightlens.sources.tables import table_path
 
 
 class FlightHistory:
     """The table `flights.parquet` below `output`: one folder per month, and one for undated flights.
 
-    A change rewrites only the months that it concerns, and each month appears whole or not at all.
+    A change rewrites only the months that it concerns. Rows keep the `revision` that delivered them, so an old
+    revision that comes late never replaces a newer one. A month counts as stored once it is listed in
+    `complete_months`, which is written last: a folder alone could be what a stopped job left behind.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        schema = f"{FLIGHT_SCHEMA}, flight_month date"
+        schema = f"{FLIGHT_SCHEMA}, revision int, flight_month date"
         self.table = PartitionedTable(spark, table_path(output, "flights"), schema, ["flight_month"])
+        self._complete_months = f"{output}/complete_months"
 
     def read(self) -> DataFrame:
         """All stored flights."""
@@ -30,22 +34,34 @@ class FlightHistory:
     def store(self, flights: DataFrame) -> None:
         """Store `flights`, in place of whatever their months held."""
         self.table.recover()
-        self.table.overwrite(with_flight_month(flights), unless_clustered(rebalanced))
+        rows = with_flight_month(flights).withColumn("revision", F.lit(None).cast("int"))
+        self.table.overwrite(rows, unless_clustered)
+        self._mark_complete(flights)
 
     def append_new_months(self, reloads: DataFrame) -> None:
         """Add the latest delivery of each month that is not stored yet."""
         self.table.recover()
-        is_stored = F.col("flight_month").cast("string").isin(self.table.sections())
-        self.table.overwrite(latest_deliveries(reloads).where(~is_stored))
+        complete = read_folder(self.table.spark, self._complete_months, "flight_month date").distinct()
+        # One row per calendar month is safe to broadcast.
+        self.table.overwrite(latest_deliveries(reloads).join(F.broadcast(complete), "flight_month", "left_anti"))
+        self._mark_complete(reloads)
 
     def replace_months(self, reloads: DataFrame) -> None:
-        """Let the latest delivery of each month take the place of what is stored for it."""
-        self.table.recover()
-        self.table.overwrite(latest_deliveries(reloads))
+        """Let the latest delivery of each month take the place of what is stored for it, unless that is newer."""
+        self.table.merge(latest_deliveries(reloads), unless_outdated)
+        self._mark_complete(reloads)
 
     def upsert_flights(self, reloads: DataFrame) -> None:
-        """Let the latest report of each flight take the place of its stored rows; other flights stay."""
-        self.table.upsert(with_flight_month(latest_reports(reloads)), FLIGHT_KEY)
+        """Let the latest report of each flight take the place of its stored rows, unless they are newer."""
+
+        def combine(stored: DataFrame, reports: DataFrame) -> DataFrame:
+            return replace_by_key(stored, unless_outdated(stored, reports, FLIGHT_KEY), FLIGHT_KEY)
+
+        self.table.merge(with_flight_month(latest_reports(reloads)), combine)
+        self._mark_complete(reloads)
+
+    def _mark_complete(self, flights: DataFrame) -> None:
+        with_flight_month(flights).select("flight_month").distinct().write.parquet(self._complete_months, "append")
 
 
 def store_distinct_flights(flights: DataFrame, output: str) -> DataFrame:

@@ -9,17 +9,15 @@ from flightlens.operators.rankings import (
     SERVICE,
     TOP_K,
     by_mean_delay,
-    delay_totals,
     means_of_totals,
+    ranking_totals,
     top_of_means,
 )
-from flightlens.operators.reloads import latest_deliveries, with_flight_month
+from flightlens.operators.reloads import latest_deliveries, unless_outdated, with_flight_month
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import write_table
 
-_MONTHLY_SCHEMA = (
-    "origin string, dest string, carrier string, flight_month date, arr_delay_count bigint, arr_delay_sum double"
-)
+_MONTHLY_SCHEMA = f"{CARRIERS_BY_ROUTE.totals_schema}, revision int, flight_month date"
 _RANKED_SCHEMA = "origin string, dest string, carrier string, avg_delay double, rnk int"
 
 
@@ -27,7 +25,7 @@ class RouteRankings:
     """Carriers per route by mean arrival delay, kept below `output` together with monthly delay totals.
 
     - `baseline_totals` and `baseline_rankings` describe the history as it was at `build`.
-    - `reloaded_totals` holds the months delivered since, which override those of the baseline.
+    - `reloaded_totals` holds the highest revision of each month delivered since, which overrides the baseline.
     - `rankings` is the current top, with each carrier's place in the baseline as `previous_rnk`.
 
     The current rankings depend on these tables alone, so a repeated or interrupted refresh does no harm.
@@ -41,15 +39,15 @@ class RouteRankings:
         """Take `flights` as the baseline of a new output location, with the place of every carrier."""
         if self.reloaded.sections():
             raise ValueError(f"{self.output} has reloads of an earlier baseline; build in a new location")
-        totals = delay_totals(with_flight_month(flights), ["flight_month"])
-        totals = totals.select(*SERVICE, "flight_month", "arr_delay_count", "arr_delay_sum")
+        totals = ranking_totals(with_flight_month(flights), CARRIERS_BY_ROUTE, ["flight_month"])
         means = means_of_totals(write_table(totals, f"{self.output}/baseline_totals"), CARRIERS_BY_ROUTE)
         ranked = rank_per_group(means, CARRIERS_BY_ROUTE.keys, [by_mean_delay(), CARRIERS_BY_ROUTE.item])
         write_table(ranked, f"{self.output}/baseline_rankings")
 
     def refresh(self, reloads: DataFrame) -> DataFrame:
         """Replace the delivered months by their latest revision, and store and return the new rankings."""
-        self.reloaded.overwrite(delay_totals(latest_deliveries(reloads), ["flight_month"]))
+        delivered = ranking_totals(latest_deliveries(reloads), CARRIERS_BY_ROUTE, ["revision", "flight_month"])
+        self.reloaded.merge(delivered, unless_outdated)
         is_reloaded = F.col("flight_month").cast("string").isin(self.reloaded.sections())
         unchanged = self._read("baseline_totals", _MONTHLY_SCHEMA).where(~is_reloaded.eqNullSafe(True))
         means = means_of_totals(unchanged.unionByName(self.reloaded.read()), CARRIERS_BY_ROUTE)

@@ -18,13 +18,14 @@ LINE_COUNTS = ("data_lines", "bad_field_count", "bad_flag", "clean_rows")
 def check_archives(archives: DataFrame) -> DataFrame:
     """Unpack and validate archives: one row per line, as from `validate_lines`, with its archive's `status`.
 
-    The status is `ok`, `corrupt`, `no_member` or `bad_header`. An archive that is not `ok` or has no data
-    lines is present as one row with a null `line_no` and the reason `no_lines`, so audits see it. Only
+    The status is `ok`, `corrupt`, `no_member`, `bad_name` or `bad_header`. An archive that is not `ok` or has no
+    data lines is present as one row with a null `line_no` and the reason `no_lines`, so audits see it. Only
     rejected lines keep their `line_text`.
     """
     blocks = parse_header(inflate_archives(archives))
     blocks = blocks.withColumn("status", F.when(lacks_required_column(), "bad_header").otherwise(F.col("status")))
-    blocks = blocks.withColumn("text", F.when(F.col("status") == "ok", F.col("text")))
+    usable, is_first = F.col("status") == "ok", F.coalesce("first_line_no", F.lit(0)) == 0
+    blocks = blocks.where(usable | is_first).withColumn("text", F.when(usable, F.col("text")))
     return validate_lines(split_blocks(blocks)).withColumns(
         {
             "reason": F.when(F.col("line_no").isNull(), "no_lines").otherwise(F.col("reason")),

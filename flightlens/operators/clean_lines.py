@@ -55,6 +55,11 @@ def clean_line() -> Column:
     return comma_separated(*FLIGHT_COLUMNS)
 
 
+def shifts_fields() -> Column:
+    """Whether a value of the record holds a comma. Its clean line would be read as another flight."""
+    return F.concat_ws("", *FLIGHT_COLUMNS).contains(",")
+
+
 def format_clean(flights: DataFrame) -> DataFrame:
     """Typed flights as `line_text`, with delays in two decimals."""
     text = flights.withColumns({name: two_decimals(F.col(name)) for name in DELAY_COLUMNS})

@@ -17,6 +17,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `new` rows, and the `stored` rows whose `keys` none of them has. Null keys match nothing."""
+    return lookup_join(stored, new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
+
+
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of `tables`, led by a column `label` that holds the name of the table they came from."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

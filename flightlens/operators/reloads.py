@@ -3,9 +3,12 @@
 Reloaded rows without a date belong to no month and are ignored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.operators.combining import lookup_join
 from flightlens.operators.filters import filter_dated
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 
@@ -16,11 +19,19 @@ def with_flight_month(flights: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(reloads: DataFrame) -> DataFrame:
-    """The flights of each month's highest revision, repeats included, with their `flight_month`."""
+    """The flights of each month's highest revision, repeats included, with `flight_month` and `revision`."""
     dated = with_flight_month(filter_dated(reloads))
     newest = dated.groupBy("flight_month").agg(F.max("revision").alias("revision"))
     # One row per calendar month is safe to broadcast.
-    return dated.join(F.broadcast(newest), newest.columns, "left_semi").select(*FLIGHT_COLUMNS, "flight_month")
+    return dated.join(F.broadcast(newest), newest.columns, "left_semi").select(*FLIGHT_COLUMNS, *newest.columns)
+
+
+def unless_outdated(stored: DataFrame, delivered: DataFrame, keys: Sequence[str] = ("flight_month",)) -> DataFrame:
+    """The `delivered` rows for whose `keys` no higher `revision` is stored. Rows without one are the oldest."""
+    revised = stored.where(F.col("revision").isNotNull())
+    applied = revised.groupBy(*keys).agg(F.max("revision").alias("applied"))
+    is_current = F.col("applied").isNull() | (F.col("revision") >= F.col("applied"))
+    return lookup_join(delivered, applied, keys, "left").where(is_current).select(*delivered.columns)
 
 
 def _in_delivered_months(flights: DataFrame, reloads: DataFrame) -> DataFrame:
@@ -35,7 +46,7 @@ def latest_reports(reloads: DataFrame) -> DataFrame:
     """One row per reloaded flight: from the highest revision that has it, and among those the worst news."""
     precedence = F.struct("revision", "cancelled", "arr_delay", "dep_delay", "crs_dep_time")
     winners = filter_dated(reloads).groupBy(*FLIGHT_KEY).agg(F.max(precedence).alias("winner"))
-    return winners.select(*FLIGHT_KEY, "winner.*").select(*FLIGHT_COLUMNS)
+    return winners.select(*FLIGHT_KEY, "winner.*").select(*FLIGHT_COLUMNS, "revision")
 
 
 def diff_reloaded_months(flights: DataFrame, reloads: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accepted raw lines in the clean table, month by month."""
-    return store_clean(cleaning.validate_lines(_raw_lines(spark, data_dir)), new_output(spark)).read()
+    return store_clean(cleaning.validate_lines(_raw_lines(spark, data_dir)), new_output(spark), source="file_id")
 
 
 def cast_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.operators.rankings import CARRIERS_BY_ORIGIN, CARRIERS_BY_ROUTE, DESTINATIONS_BY_ORIGIN
-from flightlens.schema import FLIGHT_COLUMNS
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
 from flightlens.streaming.loading import LoadFlights
-from flightlens.streaming.relays import DeduplicateLines, IngestArchives
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives, IngestedRankings, TypeFlights
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
 from flightlens.workspace import new_output
 
@@ -52,10 +51,10 @@ def stream_ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archives_to_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain two streams through a text folder: one cleans arriving archives, one keeps their rankings."""
+    """Chain two streams through a table: one cleans arriving archives, one keeps their rankings."""
     ingest = _archive_ingest(spark, data_dir)
     ingest.drain()
-    return RunningRankings(spark, f"{ingest.output}/lines", new_output(spark)).drain()
+    return IngestedRankings(spark, ingest.output, new_output(spark)).drain()
 
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +64,7 @@ def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed lines into a typed table, and give that table."""
-    job = LoadFlights(spark, _landed(data_dir), new_output(spark))
-    job.drain()
-    return job.flights.read().select(*FLIGHT_COLUMNS)
+    return TypeFlights(spark, _landed(data_dir), new_output(spark)).drain()
 
 
 def stream_deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

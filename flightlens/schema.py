@@ -29,6 +29,12 @@ FLIGHT_SCHEMA = (
     "crs_dep_time string, dep_delay double, arr_delay double, cancelled int"
 )
 
+# A flight as it leaves cleaning: all values but the flag are still the text that was delivered.
+TEXT_FLIGHT_SCHEMA = (
+    "flight_num string, carrier string, origin string, dest string, flight_date string, "
+    "crs_dep_time string, dep_delay string, arr_delay string, cancelled int"
+)
+
 ITINERARY_SCHEMA = (
     "origin string, via string, dest string, leg1_date date, leg1_time string, leg1_delay double, "
     "leg2_date date, leg2_time string, leg2_delay double, total_delay double"

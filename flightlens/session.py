@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down each micro-batch and iteration.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint that it has made once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

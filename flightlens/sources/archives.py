@@ -1,20 +1,20 @@
 """Monthly zip archives, from a folder of `<name>_<year>_<month>.zip` files or from a table of their bytes.
 
-An archive's *member* is the CSV entry named like the archive. Other entries are never read. Spark passes over
-files of zero bytes, so in a folder such an archive counts as not delivered.
+An archive's *member* is the CSV entry named like the archive. Other entries are never read.
 """
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.schema import FILE_MONTH
 from flightlens.sources import unzip
-from flightlens.sources.manifest import month_in_name
+from flightlens.sources.manifest import is_listed, lacks_month, month_in_name
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
-from flightlens.workspace import splits_per_core, spread
+from flightlens.workspace import spread
 
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -29,24 +29,44 @@ _BLOCK_SCHEMA = (
 )
 
 
+def _identity(uri: Column) -> list[Column]:
+    """`archive_id`, `file_path` and the month of the file at a URI."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return [F.xxhash64(uri).alias("archive_id"), path.alias("file_path"), *month_in_name(uri)]
+
+
+def _plain(uri: Column | str) -> Column:
+    """Spark spells an empty authority in two ways, `file:///` and `file:/`."""
+    return F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+
+
 def _as_archives(files: DataFrame) -> DataFrame:
-    # Filters on `_metadata` are applied while listing, so month and size come from there.
+    # Filters on `_metadata` are applied while listing, so the month comes from there.
     return files.select(
-        F.xxhash64("path").alias("archive_id"),
-        F.col("path").alias("file_path"),
-        *month_in_name(F.col("_metadata.file_name")),
+        *_identity(_plain("_metadata.file_path")),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("zip_bytes"),
-        F.col("_metadata.file_size").alias("zip_size", metadata={}),
     )
 
 
+def unread_files(listing: DataFrame, read: DataFrame) -> DataFrame:
+    """The `ARCHIVE_COLUMNS` of each `uri` in a listing whose `archive_id` is not among those `read`.
+
+    Spark's readers pass over files of zero bytes, but a failed transfer must be reported, not go missing.
+    """
+    listed = listing.select(*_identity(_plain("uri")))
+    return listed.join(read.select("archive_id").distinct(), "archive_id", "left_anti")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The zip files anywhere below a folder, or a `.parquet` table of them, as `monthly_archives` rows."""
     if is_table(path):
         return read_table_at(spark, path, "monthly_archives")
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.zip")
-    return _as_archives(reader.load(path))
+    # A file that vanishes after the listing is passed over as well, and so is also reported.
+    scan = reader.load(path, ignoreMissingFiles=True)
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    return _as_archives(scan).unionByName(unread_files(listing, _as_archives(scan)), allowMissingColumns=True)
 
 
 def watch_archives(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -57,26 +77,23 @@ def watch_archives(spark: SparkSession, path: str, max_files: int | None = None)
     return _as_archives(reader.schema(_BINARY_FILE_SCHEMA).load(path))
 
 
-def _straggler_bytes(archives: DataFrame) -> int:
-    """The size from which one archive would hold up the rest: much larger if every core has plenty to do."""
-    return 64 << 20 if splits_per_core(archives) >= 4 else 1 << 20
+def select_deliveries(archives: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The archives that a job must account for: those of the manifest's months, and those that name no month."""
+    return archives.where(is_listed(manifest) | lacks_month())
 
 
-def inflate_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES, large_bytes: int | None = None) -> DataFrame:
+def inflate_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut each archive's member into blocks of whole lines that carry its header.
 
-    Every archive gives at least one row, with `status` `ok`, `corrupt` or `no_member`. A zip stream can only
-    be inflated from its start, but parsing costs far more than inflating. So the blocks of archives over
-    `large_bytes` are dealt out over the cluster, while the others stay in their task and are never shuffled.
+    Every archive gives at least one row, with `status` `ok`, `corrupt`, `no_member` or, if it names no month,
+    `bad_name`. A zip stream can only be inflated from its start, but parsing costs far more than inflating. So the
+    blocks are dealt out over the cluster, and a large archive is parsed by many tasks.
     """
-    large_bytes = large_bytes or _straggler_bytes(archives)
-    size = F.col("zip_size") if "zip_size" in archives.columns else F.coalesce(F.length("zip_bytes"), F.lit(0))
+    zip_bytes = F.when(~lacks_month(), F.col("zip_bytes")).alias("zip_bytes")
     inflate = partial(unzip.inflate, block_bytes=block_bytes)
-    small, large = (
-        spread(archives.where(condition).select(*ARCHIVE_COLUMNS, "zip_bytes")).mapInArrow(inflate, _BLOCK_SCHEMA)
-        for condition in (size <= large_bytes, size > large_bytes)
-    )
-    return small.unionByName(large.hint("rebalance"))
+    blocks = archives.select(*ARCHIVE_COLUMNS, zip_bytes).mapInArrow(inflate, _BLOCK_SCHEMA)
+    named = blocks.withColumn("status", F.when(lacks_month(), "bad_name").otherwise(F.col("status")))
+    return named.hint("rebalance", *FILE_MONTH, "first_line_no")
 
 
 def split_blocks(blocks: DataFrame) -> DataFrame:

@@ -24,26 +24,12 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
-def in_equal_ranges(*split_by: str) -> Arrangement:
-    """For cached rows: sample them and give all tasks equal shares, cutting partitions by `split_by`."""
+def unless_clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """For columnar rows: `rebalanced`, unless they already lie by partition, in enough tasks.
 
-    def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(tasks, *partition_by, *split_by)
-
-    return arrange
-
-
-def unless_clustered(shuffle: Arrangement) -> Arrangement:
-    """For columnar or cached rows: skip `shuffle` if they already lie by partition, in enough tasks.
-
-    Finding that out reads only the columns that the partition is derived from.
+    Finding that out reads only the columns that the partition is derived from, and can save shuffling all others.
     """
-
-    def arrange(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        places = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("part")).distinct()
-        files, tasks, partitions = places.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("part")).first()
-        is_busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
-        return rows if is_busy and files <= partitions + tasks * _FILES_PER_TASK else shuffle(rows, partition_by)
-
-    return arrange
+    places = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("part")).distinct()
+    files, tasks, partitions = places.agg(F.count("*"), F.count_distinct("task"), F.count_distinct("part")).first()
+    is_busy = tasks >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if is_busy and files <= partitions + tasks * _FILES_PER_TASK else rebalanced(rows, partition_by)

@@ -1,7 +1,8 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder of files, or finish doing so: an object store moves them one by one, and can stop halfway."""
+    if not exists(spark, target):
+        return rename(spark, source, target)
+    for name in sorted(set(list_names(spark, source)) - set(list_names(spark, target))):
+        rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose existence says that a step is complete."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new location that starts with `prefix`. Whatever was written there is removed at the end."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, folder = _locate(spark, path)
+        file_system.delete(folder, True)
+
+
 def stage_and_apply(
     spark: SparkSession, parent: str, stage: Callable[[str], None], apply: Callable[[str], None]
 ) -> None:

@@ -38,6 +38,11 @@ def month_in_name(file_name: Column) -> list[Column]:
     ]
 
 
+def lacks_month() -> Column:
+    """Whether `file_year` and `file_month` name no month, as for a file that is not called as it should be."""
+    return ~(F.col("file_year").isNotNull() & F.col("file_month").between(1, 12)).eqNullSafe(True)
+
+
 def build_manifest(
     spark: SparkSession,
     first: str = FIRST_MONTH,

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flightlens.operators.combining import lookup_join
+from flightlens.operators.combining import replace_by_key
 from flightlens.sources import files
 from flightlens.sources.arrangements import Arrangement, rebalanced
-from flightlens.sources.sinks import no_rows, read_folder
+from flightlens.sources.sinks import TEXT_OPTIONS, no_rows, read_folder
 from flightlens.workspace import cached
 
 
@@ -26,6 +26,7 @@ class PartitionedTable:
     schema: str
     partition_by: Sequence[str]
     file_format: str = "parquet"
+    compression: str | None = None
 
     def sections(self) -> list[str]:
         """The stored sections, as they are written in folder names."""
@@ -44,13 +45,17 @@ class PartitionedTable:
             return self._read_folders([self.path] if is_filled else [])
         return self._read_folders(self._folders(sections))
 
+    def read_matching(self, patterns: Iterable[str]) -> DataFrame:
+        """The rows of the partitions whose folders match any of the glob patterns."""
+        folders = (f"{self.path}/{pattern}" for pattern in patterns)
+        return self._read_folders([folder for folder in folders if files.any_match(self.spark, folder)])
+
     def overwrite(self, rows: DataFrame, arrange: Arrangement = rebalanced) -> None:
         """Replace the partitions that `rows` fall into and leave the others alone."""
-        self._write(rows, arrange, "overwrite")
-
-    def append(self, rows: DataFrame, arrange: Arrangement = rebalanced) -> None:
-        """Add `rows` to what their partitions hold. Doing so twice adds them twice."""
-        self._write(rows, arrange, "append")
+        writer = arrange(rows.select(*self._columns), self.partition_by).write.partitionBy(*self.partition_by)
+        if self.compression:
+            writer = writer.options(compression=self.compression, **TEXT_OPTIONS)
+        writer.save(self.path, self.file_format, "overwrite", partitionOverwriteMode="dynamic")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
         """Replace the sections that `changes` fall into by `combine(stored rows, changes)` and return them.
@@ -71,11 +76,7 @@ class PartitionedTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, dropping all stored rows that have the same non-null `keys`."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup_join(stored, new.select(*keys), keys, "left_anti").unionByName(new)
-
-        self.merge(changes, combine)
+        self.merge(changes, lambda stored, new: replace_by_key(stored, new, keys))
 
     def recover(self) -> None:
         """Finish a `merge` that was interrupted, if there is one."""
@@ -89,10 +90,6 @@ class PartitionedTable:
     def _staging(self) -> str:
         return f"{self.path}/_staged"
 
-    def _write(self, rows: DataFrame, arrange: Arrangement, mode: str) -> None:
-        writer = arrange(rows, self.partition_by).select(*self._columns).write.partitionBy(*self.partition_by)
-        writer.save(self.path, self.file_format, mode, partitionOverwriteMode="dynamic")
-
     def _apply(self, staged: str) -> None:
         self.overwrite(read_folder(self.spark, staged, self.schema))
 

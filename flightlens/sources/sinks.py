@@ -4,14 +4,15 @@ Jobs only ever write to folders that they name themselves below their output loc
 their own earlier results and nothing else that lies there.
 """
 
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.sources import files
 
 # On clean lines, level 4 writes over twice as fast as the default of 6, for files that are a tenth larger.
-_DEFLATE_LEVEL = "FOUR"
+TEXT_OPTIONS = {"zlib.compress.level": "FOUR"}
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -30,9 +31,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, output: str, outcome: str) -> Iterator[DataFrame]:
+    """Compute `rows` once, for several outputs, into a hidden table below `output` that is removed afterwards.
+
+    The table is divided by the column `outcome`, so each output reads only its own rows and columns. Unlike a
+    cache, it takes no room on the executors and survives their loss.
+    """
+    with files.temporary_folder(rows.sparkSession, f"{output}/_staged-") as folder:
+        rows.write.parquet(f"{folder}/rows", partitionBy=outcome)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def write_lines(lines: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Replace the text folder at `path` with the single string column of `lines` and return it as stored."""
-    lines.write.mode("overwrite").option("zlib.compress.level", _DEFLATE_LEVEL).text(path, compression=compression)
+    lines.write.mode("overwrite").options(**TEXT_OPTIONS).text(path, compression=compression)
     return read_lines(lines.sparkSession, path, *lines.columns)
 
 
@@ -44,18 +57,22 @@ def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
 def append_once(rows: DataFrame, folder: str, micro_batch: int, file_format: str = "parquet") -> str:
     """Add a micro-batch's rows to a folder, unless an earlier attempt already has, and return where they are.
 
-    The files appear together, by a rename, and are never written again under other names. So another
-    stream can watch the folder and sees each row exactly once.
+    The files are written in hiding, then moved into view, and never written again under other names. So another
+    stream can watch the folder and sees each row exactly once. A marker ends each of the two steps, so a restart
+    finishes a move that stopped halfway, also where folders cannot be renamed at once.
     """
     spark = rows.sparkSession
-    target = f"{folder}/micro_batch={micro_batch}"
-    if files.exists(spark, target):
+    hidden, target = f"{folder}/_incoming/{micro_batch}", f"{folder}/micro_batch={micro_batch}"
+    written, moved = f"{hidden}.written", f"{target}/_COMPLETE"
+    if files.exists(spark, written):
         # The state of a stream only advances if all rows of the micro-batch are computed.
         rows.write.save(format="noop", mode="append")
     else:
-        hidden = f"{folder}/_incoming/{uuid.uuid4().hex}"
-        rows.write.save(hidden, file_format)
-        files.rename(spark, hidden, target)
+        rows.write.save(hidden, file_format, "overwrite")
+        files.mark(spark, written)
+    if not files.exists(spark, moved):
+        files.move_folder(spark, hidden, target)
+        files.mark(spark, moved)
     return target
 
 

@@ -42,12 +42,14 @@ def _decode(lines: bytes) -> str:
 def _blocks(file_path: str, zip_bytes: bytes | None, block_bytes: int) -> Iterator[dict]:
     """The blocks of one archive, or a single block without text if it has no data lines to give."""
     name = posixpath.splitext(posixpath.basename(file_path))[0] + ".csv"
+    # The checksum is only known at the end, and no line of a damaged member may get out. Until then the blocks
+    # wait in a light compression, which is undone many times faster than the member could be inflated again.
+    waiting = []
     try:
-        archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
-        # The checksum is only known at the end, and no line of a damaged member may get out.
-        with archive.open(name) as member:
-            while member.read(block_bytes):
-                pass
+        with zipfile.ZipFile(io.BytesIO(zip_bytes or b"")).open(name) as member:
+            head = {"status": "ok", "header_line": _decode(member.readline())}
+            while block := member.read(block_bytes) + member.readline():
+                waiting.append((pa.compress(block, "lz4", asbytes=True), len(block)))
     except KeyError:
         yield {"status": "no_member"}
         return
@@ -55,15 +57,13 @@ def _blocks(file_path: str, zip_bytes: bytes | None, block_bytes: int) -> Iterat
         yield {"status": "corrupt"}
         return
 
-    with archive.open(name) as member:
-        head = {"status": "ok", "header_line": _decode(member.readline())}
-        line_no = 0
-        while block := member.read(block_bytes):
-            text = _decode(block + member.readline())
-            yield head | {"first_line_no": line_no, "text": text}
-            line_no += text.count("\n") + 1
-        if line_no == 0:
-            yield head
+    line_no = 0
+    for packed, size in waiting:
+        text = _decode(pa.decompress(packed, size, "lz4", asbytes=True))
+        yield head | {"first_line_no": line_no, "text": text}
+        line_no += text.count("\n") + 1
+    if not waiting:
+        yield head
 
 
 def inflate(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,7 @@ from flightlens.operators.rankings import (
     delay_totals,
     format_ranking,
     means_of_totals,
+    ranking_totals,
     top_of_means,
 )
 from flightlens.schema import ITINERARY_SCHEMA
@@ -42,7 +43,8 @@ from flightlens.sources.landing import number_lines, watch_landed_lines
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import append_once
 from flightlens.streaming.job import StreamJob
-from flightlens.workspace import together
+from flightlens.streaming.partials import Batches, Partials
+from flightlens.workspace import cached, together
 
 BATCH = ("batch_start",)
 
@@ -61,39 +63,33 @@ class BatchJob(StreamJob):
         return lines.withColumn("batch_start", seconds - F.pmod(seconds, F.lit(self.interval_seconds)))
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        def report() -> None:
-            if starts := sorted(start for (start,) in rows.select(*BATCH).distinct().collect()):
-                self.report(check_lines(rows), micro_batch, starts)
-
-        # Each output splits the lines again, which costs less than caching their fields would.
-        together(self.spark, report, lambda: quarantine_lines(rows, self.output, micro_batch))
+        # Finding the batches is the one read of the files. Each output then splits the cached lines again, which
+        # costs less than caching their fields would.
+        with cached(rows), cached(rows.select(*BATCH).distinct()) as starts:
+            batches = Batches.of(starts)
+            outputs = [partial(quarantine_lines, rows, self.output, micro_batch)]
+            if batches.spans:
+                outputs.append(partial(self.report, check_lines(rows), micro_batch, batches))
+            together(self.spark, *outputs)
 
     @abstractmethod
-    def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        """Update the reports of the batches `starts`, to which the `checked` lines of a micro-batch belong."""
+    def report(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
+        """Update the reports of the `batches` to which the `checked` lines of a micro-batch belong."""
 
     def by_batch(self, name: str, schema: str, file_format: str = "parquet") -> PartitionedTable:
         """An output with one folder per batch."""
         return self.output_table(name, f"batch_start bigint, {schema}", BATCH, file_format)
 
-    def add_partial(self, name: str, schema: str, rows: DataFrame, micro_batch: int) -> PartitionedTable:
-        """Store a micro-batch's partial result beside those of the others, and return the table of all."""
-        schema = f"{schema}, batch_start bigint, micro_batch bigint"
-        table = self.output_table(f"partials/{name}", schema, [*BATCH, "micro_batch"])
-        table.overwrite(rows.withColumn("micro_batch", F.lit(micro_batch)))
-        return table
-
-    def totals(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> DataFrame:
-        """The `delay_totals` of everything that has landed in the batches `starts`."""
-        totals = delay_totals(typed_flights(checked), BATCH)
-        return self.add_partial("totals", TOTALS_SCHEMA, totals, micro_batch).read(starts)
+    def add_partial(self, name: str, schema: str, rows: DataFrame, micro_batch: int) -> Partials:
+        """Store a micro-batch's partial result beside those of the others, and return all of them."""
+        return Partials(self.spark, f"{self.output}/partials/{name}", schema).add(rows, micro_batch)
 
-    def itineraries(self, checked: DataFrame, micro_batch: int, starts: list[int], rules: TripRules) -> DataFrame:
-        """The best itineraries within each of the batches `starts`, with their delays also as written."""
+    def itineraries(self, checked: DataFrame, micro_batch: int, batches: Batches, rules: TripRules) -> DataFrame:
+        """The best itineraries within each of the `batches`, with their delays also as written."""
         flights = typed_flights(checked.withColumn("delay_text", F.col("arr_delay")))
         tie_break = ["crs_dep_time", "delay_text"]
         best = best_legs_by(eligible_legs(flights, rules), tie_break, BATCH)
-        legs = self.add_partial("legs", f"{LEG_SCHEMA}, delay_text string", best, micro_batch).read(starts)
+        legs = self.add_partial("legs", f"{LEG_SCHEMA}, delay_text string", best, micro_batch).read(batches)
         return connect_legs(best_legs_by(legs, tie_break, BATCH), rules.gap_days, BATCH)
 
 
@@ -109,8 +105,10 @@ class BatchRanking(BatchJob):
         codes = ", ".join(f"{code} string" for code in self.ranking.codes)
         self.table = self.by_batch(self.ranking.name, f"{codes}, avg_delay double, rnk int")
 
-    def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        means = means_of_totals(self.totals(checked, micro_batch, starts), self.ranking, BATCH)
+    def report(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
+        own = ranking_totals(typed_flights(checked), self.ranking, BATCH)
+        totals = self.add_partial("totals", self.ranking.totals_schema, own, micro_batch).read(batches)
+        means = means_of_totals(totals, self.ranking, BATCH)
         self.table.overwrite(top_of_means(means, self.ranking, self.k, self.order, BATCH))
 
     def result(self) -> DataFrame:
@@ -126,8 +124,8 @@ class BatchItineraries(BatchJob):
     def __post_init__(self) -> None:
         self.table = self.by_batch("itineraries", ITINERARY_SCHEMA)
 
-    def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
-        self.table.overwrite(self.itineraries(checked, micro_batch, starts, self.rules))
+    def report(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
+        self.table.overwrite(self.itineraries(checked, micro_batch, batches, self.rules))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -144,17 +142,18 @@ class BatchReports(BatchJob):
     def __post_init__(self) -> None:
         self.folders = {name: self.by_batch(name, "result_line string", "text") for name in REPORTS}
 
-    def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
+    def report(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
         def publish_ranking(totals: DataFrame, ranking: Ranking) -> None:
             ranked = top_of_means(means_of_totals(totals, ranking, BATCH), ranking, self.k, self.order, BATCH)
             self.folders[ranking.report].overwrite(format_ranking(ranked, ranking, BATCH))
 
         def publish_rankings() -> None:
-            totals = self.totals(checked, micro_batch, starts)
+            own = delay_totals(typed_flights(checked), BATCH)
+            totals = self.add_partial("totals", TOTALS_SCHEMA, own, micro_batch).read(batches)
             together(self.spark, *(partial(publish_ranking, totals, ranking) for ranking in RANKINGS))
 
         def publish_itineraries() -> None:
-            itineraries = self.itineraries(checked, micro_batch, starts, self.rules)
+            itineraries = self.itineraries(checked, micro_batch, batches, self.rules)
             lines = format_itinerary(itineraries, ["leg1_delay_text", "leg2_delay_text"], BATCH)
             self.folders[ITINERARY_REPORT].overwrite(lines)
 

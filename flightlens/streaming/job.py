@@ -12,6 +12,11 @@ from flightlens.session import default_settings
 from flightlens.sources.partitioned import PartitionedTable
 
 
+def checkpoint_of(output: str) -> str:
+    """Where the stream that writes below `output` keeps its progress and state."""
+    return f"{output}/_checkpoint"
+
+
 @dataclass
 class StreamJob(ABC):
     """A stream from the location `source` into folders below `output`.
@@ -52,7 +57,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if until_drained else {"processingTime": f"{self.interval_seconds} seconds"}
         writer = self.stream(max_files).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with default_settings(self.spark, self.settings):
-            return [writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger).start()]
+            return [writer.option("checkpointLocation", checkpoint_of(self.output)).trigger(**trigger).start()]
 
     def drain(self, max_files: int | None = None) -> DataFrame:
         """Process all input that is there now, then stop and return the result."""

@@ -1,8 +1,9 @@
 """Continuous loading of landed lines into a typed table, with a ledger that accounts for every line."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.operators.clean_lines import cast_flights, typed_flights
@@ -10,6 +11,7 @@ from flightlens.operators.combining import lookup_join
 from flightlens.operators.reloads import with_flight_month
 from flightlens.schema import FLIGHT_SCHEMA
 from flightlens.streaming.batches import BatchJob
+from flightlens.streaming.partials import Batches, landing_day
 from flightlens.workspace import together
 
 _TALLY_SCHEMA = "file_id bigint, loaded boolean, flight_date date, lines bigint"
@@ -17,7 +19,6 @@ _LEDGER_SCHEMA = (
     "batch_start bigint, file_count bigint, loaded_rows bigint, malformed_lines bigint, undated_rows bigint, "
     "late_rows bigint, newest_date date, landing_day date"
 )
-_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def tally_lines(checked: DataFrame) -> DataFrame:
@@ -28,20 +29,31 @@ def tally_lines(checked: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("lines"))
 
 
+def _frontier(newest: DataFrame) -> DataFrame:
+    """For rows of `batch_start` and `newest_date`, the newest date of all earlier rows and that including their own.
+
+    The running maximum has two levels, so that no window holds more than the batches of a day or one row per day.
+    """
+
+    def before(rows_in_order: WindowSpec) -> Column:
+        return F.max("newest_date").over(rows_in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    dated = newest.withColumn("landing_day", landing_day())
+    days = dated.groupBy("landing_day").agg(F.max("newest_date").alias("newest_date"))
+    days = days.select("landing_day", before(Window.orderBy("landing_day")).alias("before_day"))
+    earlier = F.greatest("before_day", before(Window.partitionBy("landing_day").orderBy("batch_start")))
+    return dated.join(days, "landing_day").select(
+        "batch_start", earlier.alias("newest_before"), F.greatest(earlier, "newest_date").alias("newest_so_far")
+    )
+
+
 def ledger_entries(tallies: DataFrame, earlier_entries: DataFrame) -> DataFrame:
-    """The ledger rows of the batches in `tallies`, continuing from the rows of all batches before them."""
+    """The ledger rows of the batches in `tallies`, continuing from rows that end with the batch before them."""
     lines, loaded, date = F.col("lines"), F.col("loaded"), F.col("flight_date")
     newest = tallies.groupBy("batch_start").agg(F.max(date).alias("newest_date"))
     carried = earlier_entries.agg(F.max("batch_start"), F.max("newest_date"))
-    # This window has one row per batch that is being entered.
-    in_order = Window.orderBy("batch_start")
-    frontier = newest.union(carried).select(
-        "batch_start",
-        F.max("newest_date").over(in_order).alias("newest_so_far"),
-        F.max("newest_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("newest_before"),
-    )
     return (
-        lookup_join(tallies, frontier, ["batch_start"])
+        lookup_join(tallies, _frontier(newest.union(carried)), ["batch_start"])
         .groupBy("batch_start")
         .agg(
             F.count_distinct("file_id").alias("file_count"),
@@ -51,7 +63,7 @@ def ledger_entries(tallies: DataFrame, earlier_entries: DataFrame) -> DataFrame:
             F.sum(F.when(date < F.col("newest_before"), lines).otherwise(0)).alias("late_rows"),
             F.max("newest_so_far").alias("newest_date"),
         )
-        .withColumn("landing_day", F.date_from_unix_date(F.floor(F.col("batch_start") / _SECONDS_PER_DAY)))
+        .withColumn("landing_day", landing_day())
     )
 
 
@@ -67,22 +79,24 @@ class LoadFlights(BatchJob):
         self.flights = self.output_table("flights.parquet", schema, ["flight_month", "micro_batch"])
         self.ledger = self.output_table("ledger", _LEDGER_SCHEMA, ["landing_day"])
 
-    def report(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
+    def report(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
         flights = with_flight_month(typed_flights(checked)).withColumn("micro_batch", F.lit(micro_batch))
         together(
             self.spark,
             lambda: self.flights.overwrite(flights),
-            lambda: self._account(checked, micro_batch, starts),
+            lambda: self._account(checked, micro_batch, batches),
         )
 
     def result(self) -> DataFrame:
         return self.ledger.read().drop("landing_day")
 
-    def _account(self, checked: DataFrame, micro_batch: int, starts: list[int]) -> None:
+    def _account(self, checked: DataFrame, micro_batch: int, batches: Batches) -> None:
         tallies = self.add_partial("tallies", _TALLY_SCHEMA, tally_lines(checked), micro_batch)
         self.ledger.recover()
-        entered, is_earlier = self.ledger.read(), F.col("batch_start") < starts[0]
+        # An entry carries the newest date so far, so of the days before these batches only the last is needed.
+        days, earliest = self.ledger.sections(), batches.spans[0]
+        entered = self.ledger.read(days[max(bisect_left(days, str(earliest.day)) - 1, 0) :])
+        is_earlier = F.col("batch_start") < earliest.first
         # A file that is found late changes what was late in the batches after its own, so those are redone.
-        later = [start for (start,) in entered.where(~is_earlier).select("batch_start").collect()]
-        entries = ledger_entries(tallies.read({*starts, *later}), entered.where(is_earlier))
-        self.ledger.upsert(entries, ["batch_start"])
+        redone = Batches.of(entered.where(~is_earlier).select("batch_start").union(batches.starts))
+        self.ledger.upsert(ledger_entries(tallies.read(redone), entered.where(is_earlier)), ["batch_start"])

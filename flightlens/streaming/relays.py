@@ -1,53 +1,96 @@
 """Streams that pass lines on as they arrive, into folders that further streams can watch."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightlens.operators.archive_audit import check_archives, rejections
-from flightlens.operators.clean_lines import check_lines, clean_line
+from flightlens.operators.clean_lines import cast_flights, check_lines, clean_line, shifts_fields
 from flightlens.operators.cleaning import accepted
-from flightlens.schema import TABLE_SCHEMAS
-from flightlens.sources.archives import watch_archives
+from flightlens.operators.grouping import best_per_group
+from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA, TABLE_SCHEMAS, TEXT_FLIGHT_SCHEMA
+from flightlens.sources.archives import ARCHIVE_COLUMNS, select_deliveries, unread_files, watch_archives
 from flightlens.sources.landing import number_lines, watch_landed_lines
-from flightlens.sources.manifest import select_months
-from flightlens.sources.sinks import append_once, read_appended, read_folder
-from flightlens.sources.tables import is_table, table_path
-from flightlens.streaming.job import StreamJob
-from flightlens.streaming.sightings import STATE_ON_DISK, first_sightings
-from flightlens.workspace import cached
+from flightlens.sources.sinks import append_once, read_appended, read_folder, staged
+from flightlens.sources.tables import file_watcher, is_table, table_path
+from flightlens.streaming.job import StreamJob, checkpoint_of
+from flightlens.streaming.progress import files_of_micro_batch
+from flightlens.streaming.running import RunningRankings, stream_flights
+from flightlens.streaming.sightings import STATE_ON_DISK, earliest_sightings
+from flightlens.workspace import cached, together
 
-
-def _pass_on(lines: DataFrame, output: str, micro_batch: int) -> None:
-    """Append `lines` to the table `provenance`, and from there each `clean_line` to the text folder `lines`."""
-    stored = append_once(lines, f"{output}/provenance", micro_batch)
-    append_once(read_folder(lines.sparkSession, stored, "clean_line string"), f"{output}/lines", micro_batch, "text")
+_PLACE = ("landed_at", "file_id", "line_no")
+_SIGHTING_SCHEMA = "clean_line string, is_new boolean, landed_at timestamp, file_id bigint, line_no bigint"
 
 
 @dataclass
 class IngestArchives(StreamJob):
     """Cleans the archives of the listed months as they arrive.
 
-    Clean lines are appended to the text folder `lines`, which the other streams can watch, and with their
-    archive and position to the table `provenance`. Rejected archives and lines go to `quarantine`.
+    The clean rows are appended, with their archive and position, to the table `provenance`, and as clean lines to
+    the text folder `lines`, which the other streams can watch. Rejected archives and lines go to `quarantine`. So
+    does a line with a comma in a value, which stays out of `lines` because it would be read as another flight.
     """
 
     manifest: DataFrame
 
     def stream(self, max_files: int | None) -> DataFrame:
-        return select_months(watch_archives(self.spark, self.source, max_files), self.manifest)
+        return select_deliveries(watch_archives(self.spark, self.source, max_files), self.manifest)
+
+    def process(self, rows: DataFrame, micro_batch: int) -> None:
+        def append(name: str, added: DataFrame, file_format: str = "parquet") -> partial:
+            return partial(append_once, added, f"{self.output}/{name}", micro_batch, file_format)
+
+        with staged(check_archives(rows), self.output, "reason") as checked:
+            clean = accepted(checked).select("archive_id", "line_no", *FLIGHT_COLUMNS)
+            together(
+                self.spark,
+                append("quarantine", self._quarantined(checked, micro_batch)),
+                append("provenance", clean),
+                append("lines", clean.where(~shifts_fields()).select(clean_line()), "text"),
+            )
+
+    def result(self) -> DataFrame:
+        schema = f"archive_id bigint, line_no bigint, {TEXT_FLIGHT_SCHEMA}"
+        stored = read_appended(self.spark, f"{self.output}/provenance", schema)
+        return stored.select("archive_id", "line_no", clean_line().alias("clean_line"))
+
+    def _quarantined(self, checked: DataFrame, micro_batch: int) -> DataFrame:
+        details = ["line_no", F.lit("comma_in_value").alias("reason"), clean_line().alias("line_text")]
+        held_back = accepted(checked).where(shifts_fields()).select(*ARCHIVE_COLUMNS, *details)
+        rejected = rejections(checked).unionByName(held_back, allowMissingColumns=True)
+        if is_table(self.source):
+            return rejected
+        listing = files_of_micro_batch(self.spark, checkpoint_of(self.output), micro_batch)
+        empty = select_deliveries(unread_files(listing, checked), self.manifest).withColumn("reason", F.lit("corrupt"))
+        return rejected.unionByName(empty, allowMissingColumns=True)
+
+
+class IngestedRankings(RunningRankings):
+    """`RunningRankings` of the rows that an `IngestArchives` stores below `source`.
+
+    It takes them column by column, so a flight counts even if no well-formed clean line could carry it.
+    """
+
+    def flights(self, max_files: int | None) -> DataFrame:
+        reader = file_watcher(self.spark, max_files).schema(TEXT_FLIGHT_SCHEMA)
+        return cast_flights(reader.parquet(f"{self.source}/provenance"))
+
+
+class TypeFlights(StreamJob):
+    """Appends the well-formed landed lines to the typed table `flights.parquet`, without quarantine or ledger."""
+
+    def stream(self, max_files: int | None) -> DataFrame:
+        return stream_flights(self.spark, self.source, max_files).select(*FLIGHT_COLUMNS)
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        with cached(check_archives(rows)) as checked:
-            lines = accepted(checked).select("archive_id", "line_no", clean_line().alias("clean_line"))
-            append_once(rejections(checked), f"{self.output}/quarantine", micro_batch)
-            _pass_on(lines, self.output, micro_batch)
+        append_once(rows, table_path(self.output, "flights"), micro_batch)
 
     def result(self) -> DataFrame:
-        schema = "archive_id bigint, line_no bigint, clean_line string"
-        return read_appended(self.spark, f"{self.output}/provenance", schema)
+        return read_appended(self.spark, table_path(self.output, "flights"), FLIGHT_SCHEMA)
 
 
 class RecordLines(StreamJob):
@@ -62,7 +105,8 @@ class RecordLines(StreamJob):
         return watch_landed_lines(self.spark, self.source, max_files)
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        append_once(number_lines(rows), self.table, micro_batch)
+        with cached(rows):
+            append_once(number_lines(rows), self.table, micro_batch)
 
     def result(self) -> DataFrame:
         return read_appended(self.spark, self.table, TABLE_SCHEMAS["landed_lines"])
@@ -72,8 +116,9 @@ class RecordLines(StreamJob):
 class DeduplicateLines(StreamJob):
     """Passes each well-formed clean line on once, however much later it is delivered again.
 
-    First occurrences are appended to the text folder `lines`, and with their place to the table `provenance`.
-    Deciding which occurrence is first takes line numbers, so text files go through `RecordLines` on the way.
+    A new line is appended to the text folder `lines`, and with its place to the table `provenance`. That table also
+    gets any earlier place that turns up later, and the result names the earliest. Deciding which is earliest takes
+    line numbers, so text files go through `RecordLines` on the way.
     """
 
     output_mode = "update"
@@ -95,13 +140,12 @@ class DeduplicateLines(StreamJob):
     def stream(self, max_files: int | None) -> DataFrame:
         table = self.recorder.table if self.recorder else self.source
         lines = accepted(check_lines(watch_landed_lines(self.spark, table, max_files)))
-        place = F.min(F.struct("landed_at", "file_id", "line_no")).alias("place")
-        firsts = first_sightings(lines, [clean_line().alias("clean_line")], place)
-        return firsts.select("clean_line", "place.file_id", "place.line_no")
+        return earliest_sightings(lines, [clean_line().alias("clean_line")], _PLACE)
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
-        _pass_on(rows, self.output, micro_batch)
+        stored = read_folder(self.spark, append_once(rows, f"{self.output}/provenance", micro_batch), _SIGHTING_SCHEMA)
+        append_once(stored.where("is_new").select("clean_line"), f"{self.output}/lines", micro_batch, "text")
 
     def result(self) -> DataFrame:
-        schema = "clean_line string, file_id bigint, line_no bigint"
-        return read_appended(self.spark, f"{self.output}/provenance", schema)
+        sightings = read_appended(self.spark, f"{self.output}/provenance", _SIGHTING_SCHEMA)
+        return best_per_group(sightings, ["clean_line"], _PLACE).drop("landed_at")

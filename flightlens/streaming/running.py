@@ -54,8 +54,12 @@ class RunningRankings(StreamJob):
     def __post_init__(self) -> None:
         self.table = self.output_table("rankings", ALL_RANKINGS_SCHEMA, ["ranking"])
 
+    def flights(self, max_files: int | None) -> DataFrame:
+        """The stream of typed flights to rank."""
+        return stream_flights(self.spark, self.source, max_files)
+
     def stream(self, max_files: int | None) -> DataFrame:
-        return delay_totals(stream_flights(self.spark, self.source, max_files))
+        return delay_totals(self.flights(max_files))
 
     def process(self, rows: DataFrame, micro_batch: int) -> None:
         self.table.overwrite(all_rankings(rows, self.k, self.order))

@@ -15,13 +15,30 @@ STATE_ON_DISK = {
 }
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str | Column], *aggregates: Column) -> DataFrame:
-    """Each key once, in the micro-batch where it first occurs, with `aggregates` over its rows there.
+def _timed(stream: DataFrame) -> DataFrame:
+    # The clock stands still during a micro-batch, and shows the same time when that micro-batch is replayed.
+    return stream.withColumn("seen_at", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    return (F.min("seen_at") == F.max("seen_at")).alias("is_new")
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Each key once, in the micro-batch where it first occurs.
 
-    The result must be written in update mode. Unlike `dropDuplicates`, this can choose among the rows of a
-    key, and it merges them before the shuffle, so a flood of copies does not end up in one task.
+    The result must be written in update mode. Unlike `dropDuplicates`, this merges the rows of a key before the
+    shuffle, so a flood of copies does not end up in one task.
     """
-    # The clock stands still during a micro-batch, and shows the same time when that micro-batch is replayed.
-    timed = stream.withColumn("seen_at", F.current_timestamp())
-    is_new = (F.min("seen_at") == F.max("seen_at")).alias("is_new")
-    return timed.groupBy(*keys).agg(is_new, *aggregates).where("is_new").drop("is_new")
+    return _timed(stream).groupBy(*keys).agg(_is_new()).where("is_new").drop("is_new")
+
+
+def earliest_sightings(stream: DataFrame, keys: Sequence[str | Column], place: Sequence[str]) -> DataFrame:
+    """`first_sightings` with the least `place` of each key, marked `is_new`.
+
+    A key comes again, unmarked, whenever a later micro-batch has it at a smaller place. So the least of its rows
+    does not depend on how the input was divided.
+    """
+    least = _timed(stream).groupBy(*keys).agg(_is_new(), F.min(F.struct(*place, "seen_at")).alias("least"))
+    improved = least.where(F.col("least.seen_at") == F.current_timestamp())
+    return improved.select("*", "least.*").drop("least", "seen_at")

@@ -4,13 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from flightlens.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tidy_runs: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by the session.
@@ -30,7 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_output(spark: SparkSession) -> str:
     """An unused location in the shared folder, for a job that was not given one."""
-    return f"{shared_folder(spark).rstrip('/')}/flightlens-{uuid.uuid4().hex}"
+    prefix = f"{shared_folder(spark).rstrip('/')}/flightlens-"
+    if _tidy_runs:
+        return _tidy_runs[-1].enter_context(files.temporary_folder(spark, prefix))
+    return f"{prefix}{uuid.uuid4().hex}"
+
+
+@contextmanager
+def tidy_run() -> Iterator[None]:
+    """At the end, remove the tables that were made in the shared folder meanwhile. Store results before that."""
+    with ExitStack() as made:
+        _tidy_runs.append(made)
+        made.callback(_tidy_runs.remove, made)
+        yield
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

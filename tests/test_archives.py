@@ -16,10 +16,11 @@ import pytest
 
 from flightlens.jobs.archives import clean_archives, extract_archive_lines
 from flightlens.jobs.quarantine import RejectedInput
-from flightlens.plans import ingest, shared_sql, steps, streams, streams_sql
-from flightlens.schema import FLIGHT_COLUMNS, REQUIRED_COLUMNS, TABLE_SCHEMAS
-from flightlens.sources.archives import inflate_archives, read_archives, split_blocks
-from flightlens.sources.manifest import build_manifest, select_months
+from flightlens.operators.archive_audit import audit_archives
+from flightlens.plans import ingest, shared_sql, steps, streams
+from flightlens.schema import FLIGHT_COLUMNS, REQUIRED_COLUMNS
+from flightlens.sources.archives import inflate_archives, read_archives, select_deliveries, split_blocks
+from flightlens.sources.manifest import build_manifest
 from tests.support import (
     HEADER,
     arrow_table,
@@ -28,6 +29,7 @@ from tests.support import (
     records,
     rows_of,
     run_sql,
+    settings,
     table,
     text_lines,
     zipped,
@@ -149,10 +151,8 @@ def test_rankings_of_archives(spark, data_dir, listed):
     assert_same_rows(ingest.archives_to_rankings(spark, data_dir), expected)
 
 
-def test_chained_streams_rank_the_clean_lines_like_any_landed_lines(spark, data_dir, listed):
-    lines = [(0, None, 0, ",".join(map(str, row))) for archive in listed for row in archive.clean.values()]
-    landed = arrow_table(TABLE_SCHEMAS["landed_lines"], lines)
-    expected = run_sql(streams_sql.STREAM_RUNNING_RANKINGS, landed_lines=landed)
+def test_chained_streams_rank_every_clean_row(spark, data_dir, listed):
+    expected = over_clean_rows(shared_sql.three_rankings, listed)
     assert_same_rows(streams.stream_archives_to_rankings(spark, data_dir), expected)
 
 
@@ -184,7 +184,7 @@ def test_blocks_of_any_size_give_the_same_lines(spark, block_bytes):
     lines = ["é" * 5, "", "", "lone\rreturn", "\U0001f6eb,x", "", "last\r"]
     data = zipped({"m.csv": "\r\n".join(["head", *lines])})
     archive = table(spark, "monthly_archives", [(1, "m.zip", 2008, 1, None, data)])
-    unpacked = split_blocks(inflate_archives(archive, block_bytes, large_bytes=10))
+    unpacked = split_blocks(inflate_archives(archive, block_bytes))
     assert_same_rows(unpacked.select("header_line", "line_no", "line_text"), [("head", *n) for n in enumerate(lines)])
 
 
@@ -213,18 +213,23 @@ class TestFolderOfArchives:
         for month, text in {1: JANUARY, 2: FEBRUARY, 3: f"{HEADER}\ncut,line\n", 11: JANUARY}.items():
             land(self.source / f"2008/on_time_2008_{month}.zip", zipped({f"on_time_2008_{month}.csv": text}))
         land(self.source / "2008/on_time_2008_4.zip", b"not a zip file")
-        land(self.source / "notes.zip", zipped({"notes.csv": JANUARY}))
-        self.archives = read_archives(spark, str(self.source))
+
+    def archives(self, spark):
+        return read_archives(spark, str(self.source))
 
     def clean(self, spark, first, last, **options):
-        clean_archives(self.archives, build_manifest(spark, first, last), str(self.output), **options)
+        return clean_archives(self.archives(spark), build_manifest(spark, first, last), str(self.output), **options)
+
+    def stored(self, spark, name, *columns):
+        return rows_of(spark.read.parquet(str(self.output / name)).select(*columns))
 
     def test_outputs_account_for_everything_and_survive_a_rerun(self, spark):
         land(self.output / "unrelated.txt", "kept")
+        land(self.source / "notes.zip", zipped({"notes.csv": JANUARY}))
         for _ in range(2):
             self.clean(spark, "2008-01", "2008-12")
         assert text_lines(self.output / "published") == CLEAN_LINES
-        assert all(part.suffix == ".gz" for part in (self.output / "published").glob("part-*"))
+        assert all(part.suffix == ".gz" for part in (self.output / "published").rglob("part-*"))
         assert (self.output / "clean/file_year=2008/file_month=2").is_dir()
         assert (self.output / "unrelated.txt").read_text() == "kept"
 
@@ -232,16 +237,42 @@ class TestFolderOfArchives:
         assert rows_of(quarantined.select("file_month", "line_no", "reason", "line_text")) == [
             (3, 0, "field_count", "cut,line"),
             (4, None, "corrupt", None),
+            (None, None, "bad_name", None),
         ]
         report = spark.read.parquet(str(self.output / "months")).select("status", "clean_rows")
         assert rows_of(report) == [("corrupt", 0), *[("missing", 0)] * 6, ("ok", 0), ("ok", 1), ("ok", 3)]
 
     def test_a_run_for_further_months_keeps_the_earlier_ones(self, spark):
         self.clean(spark, "2008-01", "2008-01", strict=True)
+        january = set((self.output / "published").rglob("part-*"))
         self.clean(spark, "2008-02", "2008-02", strict=True)
         assert text_lines(self.output / "published") == CLEAN_LINES
-        self.clean(spark, "2008-02", "2008-02", append=True)
+        assert january < set((self.output / "published").rglob("part-*"))
+
+    def test_appending_a_further_feed_twice_adds_it_once(self, spark):
+        self.clean(spark, "2008-01", "2008-02")
+        self.source = self.source.with_name("second feed+1")
+        land(self.source / "other é_2008_2.zip", zipped({"other é_2008_2.csv": FEBRUARY}))
+        for _ in range(2):
+            assert self.clean(spark, "2008-01", "2008-02", append=True, strict=True).count() == 5
         assert text_lines(self.output / "published") == [*CLEAN_LINES, CLEAN_LINES[-1]]
+        assert self.stored(spark, "months", "file_month", "clean_rows", "kept_rows") == [(1, 0, 3), (2, 1, 1)]
+
+    def test_an_archive_of_zero_bytes_is_corrupt_and_its_month_shows_the_kept_rows(self, spark):
+        self.clean(spark, "2008-01", "2008-01")
+        land(self.source / "2008/on_time_2008_1.zip", b"")
+        with pytest.raises(RejectedInput, match=r"on_time_2008_1\.zip.*reason=corrupt"):
+            self.clean(spark, "2008-01", "2008-01", strict=True)
+        self.clean(spark, "2008-01", "2008-01")
+        assert self.stored(spark, "months", "archives", "status", "clean_rows", "kept_rows") == [(1, "corrupt", 0, 3)]
+        statuses = audit_archives(self.archives(spark), build_manifest(spark)).select("status")
+        assert rows_of(statuses) == [("corrupt",), ("corrupt",), ("ok",), ("ok",), ("skipped",)]
+
+    def test_a_comma_in_a_value_is_stored_but_not_published(self, spark):
+        land(self.source / "t_2008_5.zip", zipped({"t_2008_5.csv": FEBRUARY.replace('"104"', '"1,4"')}))
+        assert rows_of(self.clean(spark, "2008-05", "2008-05").select("flight_num")) == [("1,4",)]
+        assert text_lines(self.output / "published") == []
+        assert self.stored(spark, "months", "clean_rows", "unpublished_rows") == [(1, 1)]
 
     def test_strict_run_names_the_fault_and_stores_nothing(self, spark):
         with pytest.raises(RejectedInput, match=r"on_time_2008_3\.zip.*line_no=0, reason=field_count"):
@@ -249,11 +280,12 @@ class TestFolderOfArchives:
         assert [path.name for path in self.output.iterdir()] == ["quarantine"]
 
     def test_extraction_reports_unreadable_archives(self, spark):
-        assert extract_archive_lines(self.archives, build_manifest(spark), str(self.output)).count() == 5
+        assert extract_archive_lines(self.archives(spark), build_manifest(spark), str(self.output)).count() == 5
         unreadable = spark.read.parquet(str(self.output / "unreadable"))
         assert rows_of(unreadable.select("file_month", "status")) == [(4, "corrupt")]
 
     def test_archives_of_other_months_are_not_opened(self, spark):
-        (self.source / "2008/on_time_2008_2.zip").unlink()
-        january = select_months(self.archives, build_manifest(spark, "2008-01", "2008-01"))
-        assert len(january.select("zip_bytes").collect()) == 1
+        land(self.source / "2008/on_time_2008_2.zip", bytes(5000))
+        january = select_deliveries(self.archives(spark), build_manifest(spark, "2008-01", "2008-01"))
+        with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "4000"}):
+            assert len(january.select("zip_bytes").collect()) == 1

@@ -61,6 +61,8 @@ def test_from_archives_to_reports_in_batch_and_as_a_stream(run, tmp_path):
         (["watch-record @lines @out --drain --max-files 1"], "landed_lines.parquet", 14),
         (["watch-deduplicate @lines @out --drain"], "provenance", 14),
         (["watch-demand @trip_requests.parquet @out --drain --flights @flights.parquet"], "demand", 1),
+        (["watch-record @lines @out --drain", "list-finished-files @out @out"], "finished_files", 1),
+        (["export-flights @raw @out"], "quarantine", 1),
         (["query @ @out best_stopover"], "best_stopover", 2),
     ],
     ids=lambda value: value[-1].split()[0] if isinstance(value, list) else "",

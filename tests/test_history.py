@@ -63,11 +63,25 @@ def test_upsert_that_stops_with_a_month_removed_loses_nothing(history, reloads,
     assert_same_rows(history.read(), run_sql(history_sql.REPLACE_MONTHS, odd_dir))
 
 
-def test_rankings_follow_reloads_that_come_one_by_one_or_twice(spark, odd_dir, reloads, tmp_path):
+@pytest.mark.parametrize("operation", ["replace_months", "upsert_flights"])
+def test_an_old_revision_that_comes_late_does_not_replace_a_newer_one(history, reloads, odd_dir, operation):
+    for revision in (3, 1, 2):
+        getattr(history, operation)(reloads.where(reloads.revision == revision))
+    assert_same_rows(history.read(), run_sql(getattr(history_sql, operation.upper()), odd_dir))
+
+
+def test_a_half_copied_month_is_appended_again(history, reloads, odd_dir):
+    (Path(history.table.path) / "flight_month=2002-05-01").mkdir()
+    history.append_new_months(reloads)
+    assert_same_rows(history.read(), run_sql(history_sql.APPEND_NEW_MONTHS, odd_dir))
+
+
+@pytest.mark.parametrize("revisions", [(1, 2, 2, 3), (3, 1, 2)])
+def test_rankings_follow_reloads_that_come_one_by_one_twice_or_late(spark, odd_dir, reloads, tmp_path, revisions):
     flights = read_table(spark, odd_dir, "flights")
     rankings = RouteRankings(spark, str(tmp_path))
     rankings.build(flights)
-    for revision in (1, 2, 2, 3):
+    for revision in revisions:
         refreshed = rankings.refresh(reloads.where(reloads.revision == revision))
     assert_same_rows(refreshed, run_sql(rankings_sql.REFRESH_RANKINGS, odd_dir))
     with pytest.raises(ValueError, match="new location"):

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.operators import airports, carriers, connections, itineraries, quality, rankings, trips
+from flightlens.operators.archive_audit import check_archives
 from flightlens.operators.combining import lookup_join
 from flightlens.operators.grouping import top_k_distinct
-from flightlens.operators.hot_keys import by_key_size
-from flightlens.plans.history_sql import DEDUPLICATE_FLIGHTS
+from flightlens.sources import files
 from flightlens.sources.archives import inflate_archives
-from flightlens.sources.arrangements import in_equal_ranges, rebalanced, unless_clustered
+from flightlens.sources.arrangements import rebalanced, unless_clustered
 from flightlens.sources.tables import read_table
-from flightlens.workspace import CHECKPOINT_SETTING, new_output, shared_folder, together
+from flightlens.workspace import CHECKPOINT_SETTING, as_table, new_output, shared_folder, tidy_run, together
 from tests.support import assert_same_rows, final_plan, rows_of, run_sql, settings, table, zipped
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -75,7 +75,7 @@ def test_a_hot_join_key_is_split_although_the_lookup_was_grouped_by_it(spark, ho
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"], how))
 
 
-@pytest.mark.parametrize("arrange", [rebalanced, in_equal_ranges("id"), unless_clustered(rebalanced)])
+@pytest.mark.parametrize("arrange", [rebalanced, unless_clustered])
 def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_few(spark, arrange):
     month = F.when(F.rand(1) < 1 / 3, 0).otherwise(F.ceil(F.rand(2) * 50)).alias("month")
     rows = spark.range(60_000, numPartitions=8).select("id", month, F.rand(3).alias("payload"))
@@ -88,26 +88,17 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_few(spark,
 def test_rows_that_already_lie_by_partition_are_not_shuffled(spark):
     tasks = spark.sparkContext.defaultParallelism
     rows = spark.range(60_000, numPartitions=tasks).withColumn("month", F.floor(F.col("id") / 250))
-    assert "Exchange" not in final_plan(unless_clustered(rebalanced)(rows, ["month"]))
+    assert "Exchange" not in final_plan(unless_clustered(rows, ["month"]))
 
 
-def test_only_hot_keys_take_the_other_way_even_a_null_one(spark):
-    rows = spark.range(90_000).select(F.when(F.col("id") >= 30_000, F.floor(F.col("id") / 5)).alias("key"))
-    routed = by_key_size(
-        rows,
-        ["key"],
-        usual=lambda part: part.withColumn("way", F.lit("usual")),
-        hot=lambda part: part.withColumn("way", F.lit("hot")),
-        hot_rows=5000,
-    )
-    counts = routed.groupBy("way", F.col("key").isNull()).count()
-    assert rows_of(counts) == [("hot", True, 30_000), ("usual", False, 60_000)]
+def test_deduplication_merges_copies_before_it_shuffles(spark, odd_dir):
+    plan = final_plan(quality.deduplicate_flights(read_table(spark, odd_dir, "flights")))
+    assert "partial_count" in plan and not re.search("REPARTITION|Sample|Limit|Window", plan)
 
 
-@pytest.mark.parametrize("hot_rows", [1, 3])
-def test_deduplication_gives_the_same_rows_whichever_flights_count_as_hot(spark, odd_dir, hot_rows):
-    distinct = quality.deduplicate_flights(read_table(spark, odd_dir, "flights"), hot_rows)
-    assert_same_rows(distinct, run_sql(DEDUPLICATE_FLIGHTS, odd_dir))
+def test_archives_are_scanned_once(spark, odd_dir):
+    checked = check_archives(read_table(spark, odd_dir, "monthly_archives"))
+    assert len(re.findall(r"FileScan parquet \[[^]]*zip_bytes", checked._jdf.queryExecution().sparkPlan().toString())) == 1
 
 
 def test_copies_of_a_row_take_one_place_among_the_top(spark):
@@ -119,7 +110,7 @@ def test_the_blocks_of_a_large_archive_are_parsed_by_many_tasks(spark):
     member = "\n".join(str(number**3) for number in range(50_000))
     archive = table(spark, "monthly_archives", [(1, "m.zip", 2008, 1, None, zipped({"m.csv": member}))])
     with settings(spark, TINY_TASKS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-        blocks = inflate_archives(archive, block_bytes=10_000, large_bytes=1000)
+        blocks = inflate_archives(archive, block_bytes=10_000)
         assert len(set(blocks.select(F.spark_partition_id(), F.length("text") > 0).collect())) > 8
 
 
@@ -127,6 +118,14 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert new_output(spark).startswith(spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark))
 
 
+def test_a_tidy_run_removes_its_own_tables_and_no_others(spark):
+    (earlier,) = as_table(spark.range(1, numPartitions=1)).inputFiles()
+    with tidy_run():
+        (own,) = as_table(spark.range(1, numPartitions=1)).inputFiles()
+        assert files.exists(spark, own)
+    assert files.exists(spark, earlier) and not files.exists(spark, own)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -1,8 +1,10 @@
 """Streaming jobs on real files: in several micro-batches, out of order, and across stops and crashes."""
 
+import os
 import time
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +12,19 @@ from pyspark.errors import StreamingQueryException
 
 from flightlens.operators.rankings import CARRIERS_BY_ROUTE
 from flightlens.plans import ingest_sql, streams, streams_sql
-from flightlens.schema import FLIGHT_COLUMNS
+from flightlens.schema import FLIGHT_COLUMNS, TABLE_SCHEMAS
+from flightlens.sources import files as file_system
 from flightlens.sources.manifest import build_manifest
 from flightlens.sources.partitioned import PartitionedTable
+from flightlens.sources.sinks import append_once
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
-from flightlens.streaming.job import StreamJob
+from flightlens.streaming.job import StreamJob, checkpoint_of
 from flightlens.streaming.loading import LoadFlights
-from flightlens.streaming.relays import DeduplicateLines, IngestArchives
+from flightlens.streaming.progress import finished_files
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives, IngestedRankings
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
-from tests.support import HEADER, assert_same_rows, land, records, rows_of, run_sql, text_lines, zipped
+from tests.support import HEADER, arrow_table, assert_same_rows, land, records, rows_of, run_sql, text_lines, zipped
 
 FIRST = "101,AA,ORD,LAX,2008-01-03,0800,10.00,20.00,0"
 SECOND = "102,AA,ORD,LAX,2008-01-04,0900,20.00,,0"
@@ -166,6 +171,102 @@ def test_a_second_stream_sees_each_archive_once_although_the_first_crashes(spark
     assert rows_of(downstream.drain().select("flight_count", "avg_delay")) == [(2, 3.0)]
 
 
+def test_the_first_place_of_a_line_does_not_depend_on_the_micro_batches(spark, tmp_path):
+    source = tmp_path / "landed_lines.parquet"
+    source.mkdir()
+
+    def deliver(file_id: int, at: int) -> None:
+        pq.write_table(arrow_table(TABLE_SCHEMAS["landed_lines"], [(file_id, 0, 7, FIRST)]), source / f"{at}.parquet")
+        os.utime(source / f"{at}.parquet", (at, at))
+
+    at_once, by_file, restarted = (DeduplicateLines(spark, str(source), str(tmp_path / name)) for name in "abc")
+    deliver(2, at=1000)
+    restarted.drain()
+    deliver(1, at=2000)
+    crash_before_commit(DeduplicateLines(spark, restarted.source, restarted.output))
+    deliver(3, at=3000)
+    for job, max_files in ((at_once, None), (by_file, 1), (restarted, None)):
+        assert rows_of(job.drain(max_files)) == [(FIRST, 1, 7)]
+        assert text_lines(Path(job.output) / "lines") == [FIRST]
+
+
+@pytest.mark.parametrize("source", ["in", "landed_lines.parquet"])
+@pytest.mark.parametrize(
+    "new_job", [BatchReports, partial(BatchRanking, ranking=CARRIERS_BY_ROUTE), BatchItineraries, LoadFlights]
+)
+def test_a_micro_batch_is_read_once(spark, tmp_path, new_job, source):
+    lines = [FIRST, SECOND, "malformed"]
+    land(tmp_path / "in/a.txt", lines)
+    recorded = arrow_table(TABLE_SCHEMAS["landed_lines"], [(1, 0, *line) for line in enumerate(lines)])
+    pq.write_table(recorded, tmp_path / "landed_lines.parquet")
+    (query,) = new_job(spark, str(tmp_path / source), str(tmp_path / "out")).start(until_drained=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(lines)
+
+
+def test_a_load_reads_no_more_files_as_its_history_grows(spark, tmp_path, monkeypatch):
+    read_folders, files_read = PartitionedTable._read_folders, []
+
+    def counted(table, folders):
+        rows = read_folders(table, folders)
+        files_read[-1] += len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "_read_folders", counted)
+    for day in range(4):
+        files_read.append(0)
+        land(tmp_path / f"in/{day}.txt", [FIRST], at=day * 86_400 + 1000)
+        (query,) = LoadFlights(spark, str(tmp_path / "in"), str(tmp_path / "out")).start(until_drained=True)
+        query.awaitTermination()
+    assert files_read == [1, 2, 2, 2]
+
+
+def test_finished_files_can_leave_the_watched_folder(spark, tmp_path):
+    def job() -> DailyAirportDelay:
+        return DailyAirportDelay(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    land(tmp_path / "in/a.txt", [FIRST])
+    job().drain()
+    land(tmp_path / "in/b.txt", [THIRD])
+    crash_before_commit(job())
+    assert rows_of(finished_files(spark, checkpoint_of(job().output))) == [((tmp_path / "in/a.txt").as_uri(),)]
+    (tmp_path / "in/a.txt").rename(tmp_path / "a.txt")
+    assert rows_of(job().drain().select("flight_count", "avg_delay")) == [(2, 3.0)]
+
+
+def test_a_move_that_stops_halfway_is_finished_under_the_same_names(spark, tmp_path, monkeypatch):
+    def move_one_file_and_stop(_, source, target):
+        part = min(Path(source).glob("part-*"))
+        Path(target).mkdir()
+        part.rename(Path(target) / part.name)
+        raise InterruptedError
+
+    rows = spark.range(4, numPartitions=4).selectExpr("string(id)")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(file_system, "rename", move_one_file_and_stop)
+        append_once(rows, str(tmp_path), 0, "text")
+    (seen,) = tmp_path.glob("micro_batch=0/part-*")
+    for _ in range(2):
+        append_once(rows, str(tmp_path), 0, "text")
+    assert text_lines(tmp_path) == ["0", "1", "2", "3"] and seen.exists()
+
+
+def test_the_archive_stream_reports_empty_and_misnamed_files_and_loses_no_flight(spark, tmp_path):
+    lines = ['"1,3",DL,ORD,LAX,2008-01-03,0800,5.00,1.00,0', "2,DL,ORD,LAX,2008-01-03,0800,50.00,NA,0"]
+    land(tmp_path / "in/a b/t_2008_1.zip", zipped({"t_2008_1.csv": "\n".join([HEADER, *lines])}), at=1000)
+    land(tmp_path / "in/t_2008_13.zip", zipped({"t_2008_13.csv": f"{HEADER}\n{FIRST}"}), at=1001)
+    land(tmp_path / "in/t_2008_3.zip", b"", at=1002)
+    land(tmp_path / "in/t_2008_11.zip", b"", at=1003)
+    ingest = IngestArchives(spark, str(tmp_path / "in"), str(tmp_path / "clean"), build_manifest(spark))
+    assert ingest.drain(max_files=2).count() == 2
+
+    quarantined = spark.read.parquet(f"{ingest.output}/quarantine").select("file_month", "reason")
+    assert rows_of(quarantined) == [(1, "comma_in_value"), (13, "bad_name"), (3, "corrupt")]
+    assert text_lines(tmp_path / "clean/lines") == lines[1:]
+    ranked = IngestedRankings(spark, ingest.output, str(tmp_path / "ranked")).drain()
+    assert rows_of(ranked.select("origin", "avg_delay")) == [("ORD", 1.0), ("ORD", 27.5), ("ORD", 27.5)]
+
+
 def test_requests_count_once_across_retries_and_crashes(spark, odd_dir, tmp_path):
     requests = pq.read_table(table_path(odd_dir, "trip_requests"))
     source = tmp_path / "requests.parquet"
