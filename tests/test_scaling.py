@@ -98,7 +98,8 @@ def test_deduplication_merges_copies_before_it_shuffles(spark, odd_dir):
 
 def test_archives_are_scanned_once(spark, odd_dir):
     checked = check_archives(read_table(spark, odd_dir, "monthly_archives"))
-    assert len(re.findall(r"FileScan parquet \[[^]]*zip_bytes", checked._jdf.queryExecution().sparkPlan().toString())) == 1
+    initial_plan = checked._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*zip_bytes", initial_plan)) == 1
 
 
 def test_copies_of_a_row_take_one_place_among_the_top(spark):
