@@ -4,32 +4,41 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and
 it kept. All stages but the last return the columns of `documents`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import bpe, mixing, quality, simhash, substrings
+from flightlens.llm.batches import use_small_batches
 from flightlens.llm.pretokens import tokenizer_file
 from flightlens.llm.queries import RANKS_FILE, SOURCE_WEIGHTS, quality_model
-from flightlens.llm.tables import or_empty, read_corpus_table
-from flightlens.workspace import as_table
+from flightlens.llm.tables import read_corpus_table
+from flightlens.session import build_session
+from flightlens.workspace import as_table, tidy_run
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _stage_input(docs: DataFrame) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Null texts score as empty; without labels all stay."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _stage_input(docs)
     return quality.keep_good_documents(docs, quality_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the least id. Repeated rows, or texts without words, are a group."""
-    return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep the row with the least id of each SimHash group. Repeated rows, or texts without words, are a group."""
+    return simhash.drop_near_duplicates(_stage_input(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of 20 or more words that occur earlier. A document that loses all its words goes."""
-    cut = substrings.remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
+    cut = substrings.remove_repeated_passages(_stage_input(docs))
     untouched = F.col("n_removed") == 0
     left = cut.where(untouched | (F.col("n_removed") < F.col("n_words")))
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -38,17 +47,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: not at all, once or twice. Null is a source like any other."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _stage_input(docs)
     return mixing.mix_documents(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), mixing.prose_weight())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, none for a null text, and whether they decode to the text again."""
     codec = bpe.ByteCodec.from_file(tokenizer_file(RANKS_FILE))
-    coded = bpe.decode_documents(bpe.encode_documents(docs.select(*DOCUMENT_COLUMNS), codec), codec)
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    round_trip = (F.col("decoded") == or_empty("text").cast("binary")).alias("round_trip")
-    return coded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trip)
+    coded = bpe.encode_and_verify(_stage_input(docs), codec).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return coded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
 
 STAGES = [
@@ -66,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="where to write the token ids; it must not exist yet")
+    args = parser.parse_args()
+    with tidy_run():
+        run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,13 +5,24 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm.tables import or_empty
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python two slices at a time, unless the session has chosen a size itself.
+
+    By default a batch has up to 64 MB, and both the executor and its workers hold on to several copies of one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+
 
 def offsets_of(lengths) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""

@@ -118,6 +118,18 @@ def encode_documents(docs: DataFrame, codec: ByteCodec) -> DataFrame:
     return docs.withColumn("token_ids", map_texts("text", codec.encode, "array<int>"))
 
 
+def encode_and_verify(docs: DataFrame, codec: ByteCodec) -> DataFrame:
+    """`encode_documents` with `round_trip`: whether the ids decode to the text. One Python worker does both."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), texts)], ["ids", "round_trip"])
+
+    both = map_texts("text", there_and_back, "struct<ids: array<int>, round_trip: boolean>")
+    coded = docs.withColumn("token_ids", both)
+    return coded.withColumns({"token_ids": F.col("token_ids.ids"), "round_trip": F.col("token_ids.round_trip")})
+
+
 def decode_documents(encoded: DataFrame, codec: ByteCodec) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for, in place of any column of that name.
 
