@@ -171,12 +171,15 @@ def drop_near_duplicates(
     Among rows with equal ids, a hash of the text and then the other columns decide, so reruns agree.
     """
     rooted = _group_fingerprints(_sign(docs, shingle_words), radius, tile_size)
-    keepers = rooted.groupBy("root").agg(F.min("document").alias("document"))
+    key = [F.zeroifnull("document.doc_id").alias("doc_id"), "document.digest"]
+    keepers = rooted.groupBy("root").agg(F.min("document").alias("document")).select(*key)
     others = F.struct(*(column_named(name) for name in docs.columns if name != "text"), F.col("text").isNull())
     rows = docs.select(_seniority().alias("document"), others.cast("string").alias("tie"), F.struct("*").alias("row"))
+    # The window and the join have the same plain keys, so they share the one shuffle of the texts.
     return (
-        rows.withColumn("place", F.row_number().over(Window.partitionBy("document").orderBy("tie")))
+        rows.select(*key, "tie", "row")
+        .withColumn("place", F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("tie")))
         .where(F.col("place") == 1)
-        .join(keepers, "document", "left_semi")
+        .join(keepers, ["doc_id", "digest"])
         .select("row.*")
     )
