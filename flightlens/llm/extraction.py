@@ -71,7 +71,8 @@ def _infer_wrapper(shapes: pa.Table) -> pa.Table:
     page = Region(wrapper)
     slots = pa.array(map(page.article_slots, range(len(shapes))), pa.list_(pa.int32()))
     expressions = pa.array([wrapper.expression(), *[None] * len(others)])
-    return shapes.select(["host", "shape_id"]).append_column("wrapper", expressions).append_column("article_slots", slots)
+    keys = {name: shapes[name] for name in ("host", "shape_id")}
+    return pa.table(keys | {"wrapper": expressions, "article_slots": slots})
 
 
 def infer_wrappers(read: DataFrame, shapes_per_wrapper: int = SHAPES_PER_WRAPPER) -> DataFrame:

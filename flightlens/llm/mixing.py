@@ -46,7 +46,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     placed = as_table(sources.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
     parts = sorted(placed.groupBy("part").agg(F.min("id"), F.count("*")).collect())
     ranks = accumulate((count for _, _, count in parts), initial=0)
-    shifts = [F.lit(each).cast("bigint") for (part, first, _), rank in zip(parts, ranks) for each in (part, rank - first)]
+    shifts = [F.lit(each) for (part, first, _), rank in zip(parts, ranks) for each in (part, rank - first)]
     rank = F.col("id") + F.create_map(*shifts).cast("map<bigint, bigint>")[F.col("part")]
     return placed.select("source", F.lit([float(weight) for weight in cycle])[rank % len(cycle)].alias("weight"))
 

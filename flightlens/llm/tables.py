@@ -4,21 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.sources.tables import table_path
-from flightlens.workspace import splits_per_core
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table of a data folder. One that is too small to occupy the cores is dealt out over them."""
     table = spark.read.parquet(table_path(data_dir, name))
     cores = spark.sparkContext.defaultParallelism
-    if splits_per_core(table) <= 1 and 2 * len(table.inputFiles()) < cores:
+    if table.rdd.getNumPartitions() <= cores and 2 * len(table.inputFiles()) < cores:
         return table.repartition(cores)
     return table
 
@@ -30,7 +22,7 @@ def column_named(name: str) -> Column:
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def document_digest() -> Column:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from flightlens.llm.batches import decoded
 from flightlens.llm.words import Words
 
-_CHARACTER_KINDS = ("lower", "upper", "digit", "space", "stop", "comma", "exclamation", "punctuation", "symbol", "other")
+_CHARACTER_KINDS = "lower upper digit space stop comma exclamation punctuation symbol other".split()
 _BY_CHARACTER = {".": "stop", "。": "stop", ",": "comma", "!": "exclamation", "?": "exclamation"}
 _BY_CATEGORY = {"L": "lower", "M": "lower", "N": "digit", "P": "punctuation", "S": "symbol"}
 
@@ -58,15 +58,15 @@ def _tally(groups: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _word_repetitions(words: Words) -> np.ndarray:
-    """Per text, summed over its stretches: the uses of the commonest word, the repeated words and the repeated pairs."""
+    """Per text, summed over its stretches: uses of the commonest word, repeated words and repeated pairs."""
     (distinct, codes), begins = words.vocabulary(), words.positions() % _STRETCH_WORDS == 0
     stretches, owners = np.cumsum(begins) - 1, words.owners()[begins]
     paired = np.flatnonzero(words.remaining() > 1)
-    word_stretches, _, word_counts = _tally(stretches, codes)
-    pair_stretches, _, pair_counts = _tally(stretches[paired], codes[paired] * np.int64(len(distinct)) + codes[paired + 1])
+    of_words, _, word_counts = _tally(stretches, codes)
+    of_pairs, _, pair_counts = _tally(stretches[paired], codes[paired] * np.int64(len(distinct)) + codes[paired + 1])
     commonest = np.zeros(len(owners), np.int64)
-    np.maximum.at(commonest, word_stretches, word_counts)
-    tallies = [(owners, commonest), (owners[word_stretches], word_counts - 1), (owners[pair_stretches], pair_counts - 1)]
+    np.maximum.at(commonest, of_words, word_counts)
+    tallies = [(owners, commonest), (owners[of_words], word_counts - 1), (owners[of_pairs], pair_counts - 1)]
     return np.array([np.bincount(texts, counts, len(words.counts)) for texts, counts in tallies])
 
 

@@ -200,7 +200,8 @@ def _fit_law(clean_scans: DataFrame) -> ExtremeValueLaw:
     """Estimate rate and decay from the segments in the tail. True log-odds decay by 1, which serves as the prior."""
     excess = F.transform("segments", lambda segment: segment["log_odds"] - _TAIL_START)
     tail = F.filter(excess, lambda each: each > 0)
-    sums = clean_scans.agg(F.sum("tokens"), F.sum(F.size(tail)), F.sum(F.aggregate(tail, F.lit(0.0), lambda a, b: a + b)))
+    tail_sum = F.aggregate(tail, F.lit(0.0), lambda total, each: total + each)
+    sums = clean_scans.agg(F.sum("tokens"), F.sum(F.size(tail)), F.sum(tail_sum))
     tokens, segments, total_excess = (total or 0 for total in sums.first())
     return ExtremeValueLaw(rate=(segments + 1) / (tokens + 2), decay=(segments + 1) / (total_excess + 1))
 

@@ -53,7 +53,8 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
 
 def test_another_vocabulary():
     name, texts = "byte_bpe_multi_50k.tiktoken", ODD_TEXTS[1:]
-    assert encode(ByteCodec.from_file(tokenizer_file(name)), *texts) == library_encoding(name).encode_ordinary_batch(texts)
+    other = ByteCodec.from_file(tokenizer_file(name))
+    assert encode(other, *texts) == library_encoding(name).encode_ordinary_batch(texts)
 
 
 def test_ties_merge_leftmost_and_whole_tokens_need_no_merges():
@@ -76,7 +77,8 @@ def test_odd_rows_round_trip(spark, codec, library):
 
 
 def test_ids_outside_the_vocabulary_decode_to_null(spark, codec):
-    ids = spark.createDataFrame([(None,), ([],), ([64, 65],), ([64, -1],), ([50256],), ([None],)], "token_ids array<int>")
+    lists = [None, [], [64, 65], [64, -1], [50256], [None]]
+    ids = spark.createDataFrame([(each,) for each in lists], "token_ids array<int>")
     assert [row.decoded for row in decode_documents(ids.coalesce(1), codec).collect()] == [b"", b"", b"ab", *[None] * 3]
 
 

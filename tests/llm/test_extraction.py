@@ -11,9 +11,8 @@ from hypothesis import strategies as st
 from flightlens.llm import queries
 from flightlens.llm.extraction import extract_main_text, infer_wrappers, read_pages
 from flightlens.llm.markup import Block, Opening, tokens
-from flightlens.llm.tables import SCHEMAS
 from flightlens.llm.wrappers import align, fold
-from tests.llm.support import bag, prose, stored_rows, with_clashing_columns
+from tests.llm.support import SCHEMAS, bag, prose, stored_rows, with_clashing_columns
 
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1>
@@ -27,9 +26,12 @@ LAYOUTS = {
         </div></div><div class="qg">{records}</div>""",
     "bare": """<div><ul>{menu}</ul></div><div><h1>{title}</h1><div>{body}</div></div><div>{records}</div>
         <div>{standing}</div>""",
-    "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>All rights kept</table></form>""",
+    "tables": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}
+        <tr><td>All rights kept</table></form>""",
 }
 
+PIECES = st.sampled_from(["<p>a</p>", "<h2>b</h2>", "<div>", "</div>", "c", "<li>"])
+
 SINGLE_PAGES = {
     None: "",
     "": "",
@@ -37,7 +39,8 @@ SINGLE_PAGES = {
     "<nav>menu</nav><footer>foot</footer>": "",
     "<ARTICLE><P>un<B>closed<BR>line<P>caf&eacute;&nbsp;&#x1F642; &amp;lt;</ARTICLE>": "unclosed line café 🙂 &lt;",
     "<title>t</title><p title='a>b'>x<!-- <p>c</p> -->y<script>'</p>'</script><style>p{}</style>z": "xyz",
-    "<article><p>a <a href=x>link</a> in text<span class=ad>buy</span></p><p hidden>h</p><ul><li>b<li>c": "a link in text b c",
+    "<article><p>a <a href=x>link</a> in text<span class=ad>buy</span></p><p hidden>h</p>": "a link in text",
+    "<article><p>a list<ul><li>b<li>c": "a list b c",
     "<p>cut off<script>never closed": "cut off",
     "<p>cut off <a href='never closed": "cut off",
     "</div></p>stray &#" + "9" * 5000 + ";": "stray �",
@@ -90,7 +93,7 @@ def test_mismatches_become_optional_and_repeated_groups():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["<p>a</p>", "<h2>b</h2>", "<div>", "</div>", "c", "<li>"]), max_size=9), min_size=1, max_size=4))
+@given(st.lists(st.lists(PIECES, max_size=9), min_size=1, max_size=4))
 def test_a_wrapper_accepts_every_page_it_was_inferred_from(pieces):
     pages = ["".join(page) for page in pieces]
     wrapper = wrapper_of(*pages)

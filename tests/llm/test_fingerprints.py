@@ -59,7 +59,7 @@ def test_odd_rows(spark):
 def test_stored_trees_are_compared_without_their_texts(spark, tmp_path):
     versions = [(1, "Same. Old.", "Same. New."), (2, None, ""), (3, "", "Text."), (4, "Text.", "no tree")]
     texts = spark.createDataFrame(versions, "id int, old string, new string")
-    trees = texts.select("id", merkle_tree("old").alias("old"), F.when(F.col("id") < 4, merkle_tree("new")).alias("new"))
+    trees = texts.withColumns({"old": merkle_tree("old"), "new": F.when(F.col("id") < 4, merkle_tree("new"))})
     trees.write.parquet(f"{tmp_path}/trees")
     found = spark.read.parquet(f"{tmp_path}/trees").select("id", tree_difference("old", "new")).collect()
     assert dict(found) == {1: (0.6, [(6, 10)], [(6, 10)]), 2: (1.0, [], []), 3: (0.0, [], [(0, 5)]), 4: None}

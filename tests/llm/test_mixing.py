@@ -88,4 +88,5 @@ def test_empty_table(spark):
 
 
 def test_query_meets_its_targets(spark, medium_dir):
-    assert_mixed(queries.source_mix(spark, medium_dir).collect(), stored_rows(medium_dir, "documents", "source", "text"))
+    plan = queries.source_mix(spark, medium_dir).collect()
+    assert_mixed(plan, stored_rows(medium_dir, "documents", "source", "text"))

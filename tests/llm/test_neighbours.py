@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from flightlens.llm import queries
 from flightlens.llm.forest import Forest
 from flightlens.llm.neighbours import build_index, candidates_for_recall, nearest_neighbours, search
-from flightlens.llm.tables import SCHEMAS
-from tests.llm.support import stored_rows, with_clashing_columns
+from tests.llm.support import SCHEMAS, stored_rows, with_clashing_columns
 
 
 def embeddings_of(spark, rows):

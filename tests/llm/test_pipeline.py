@@ -5,9 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from flightlens.llm.tables import SCHEMAS
 from flightlens.workspace import as_table
-from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.support import SCHEMAS, documents, odd_rows, prose, with_clashing_columns, words_of
 
 CLEAN = {doc_id: prose(doc_id, 80 + doc_id % 400) for doc_id in range(100, 1000, 6)}
 # Junk made up for the test.
@@ -26,7 +25,8 @@ def write_tables(spark, folder, docs, labels) -> str:
 def results(spark, tmp_path_factory) -> dict:
     rows = [(doc_id, text, f"source{doc_id % 5}") for doc_id, text in (CLEAN | JUNK | PLANTED).items()] + odd_rows()
     labels = [(doc_id, int(doc_id in CLEAN), 0) for doc_id in CLEAN | JUNK]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), with_clashing_columns(documents(spark, rows)), labels)
+    corpus = with_clashing_columns(documents(spark, rows))
+    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), corpus, labels)
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = as_table(stage(spark, docs, folder))

@@ -12,9 +12,8 @@ from flightlens.llm import queries
 from flightlens.llm.calibration import fit_calibration
 from flightlens.llm.examples import bounded_sample, labelled_texts
 from flightlens.llm.quality import RIDGE, FourierFeatures, fit_quality, keep_good_documents, score_quality
-from flightlens.llm.tables import SCHEMAS
 from flightlens.llm.text_statistics import STATISTICS, text_statistics
-from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.llm.support import SCHEMAS, bag, documents, odd_rows, prose, stored_rows, with_clashing_columns
 
 
 def example(seed: int) -> tuple[int, str, int]:
@@ -32,7 +31,8 @@ def statistics_of(*texts: str) -> np.ndarray:
 def model(spark):
     rows = [example(seed) for seed in range(300)]
     labels = spark.createDataFrame([(doc_id, label, None) for doc_id, _, label in rows], SCHEMAS["labels"])
-    return fit_quality(with_clashing_columns(documents(spark, [row[:2] for row in rows])), with_clashing_columns(labels))
+    docs = documents(spark, [row[:2] for row in rows])
+    return fit_quality(with_clashing_columns(docs), with_clashing_columns(labels))
 
 
 def test_statistics_of_a_worked_example():
@@ -40,7 +40,7 @@ def test_statistics_of_a_worked_example():
     assert {name: value for name, value in empty.items() if value} == {"brevity": 1, "line_brevity": 1}
     assert [worked[name] for name in STATISTICS[:3]] == pytest.approx([7**-0.25, 4**-0.25, np.log(4)])
     shares = {name: worked[f"{name}_share"] ** 2 for name in ("upper", "symbol", "repeated_pair", "repeated_line")}
-    assert shares == pytest.approx({"upper": 2 / 24, "symbol": 8 / 24, "repeated_pair": 2 / 6, "repeated_line": 12 / 26})
+    assert shares == pytest.approx({"upper": 1 / 12, "symbol": 1 / 3, "repeated_pair": 1 / 3, "repeated_line": 6 / 13})
 
 
 def test_features_approximate_the_gaussian_kernel():

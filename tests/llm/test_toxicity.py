@@ -10,9 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightlens.llm import queries
-from flightlens.llm.tables import SCHEMAS
 from flightlens.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
-from tests.llm.support import bag, documents, odd_rows, prose, stored_rows, with_clashing_columns
+from tests.llm.support import SCHEMAS, bag, documents, odd_rows, prose, stored_rows, with_clashing_columns
 
 # Nonsense, made up for the test, that stands for insults.
 INSULTS = ["grobnak", "snivlet", "blorf", "muckwit"]
