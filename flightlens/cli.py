@@ -30,7 +30,7 @@ from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchRe
 from flightlens.streaming.job import StreamJob, checkpoint_of
 from flightlens.streaming.loading import LoadFlights
 from flightlens.streaming.progress import finished_files
-from flightlens.streaming.relays import DeduplicateLines, IngestArchives, RecordLines
+from flightlens.streaming.relays import DeduplicateLines, IngestArchives, IngestedRankings, RecordLines
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
 from flightlens.workspace import tidy_run
 
@@ -244,6 +244,12 @@ def watch_archives(spark: SparkSession, args: Namespace) -> None:
     _watch(spark, args, IngestArchives, _manifest(spark, args))
 
 
+@command(WATCH, RANKING)
+def watch_archive_rankings(spark: SparkSession, args: Namespace) -> None:
+    """Watch the output location of watch-archives and keep the three rankings of its rows current."""
+    _watch(spark, args, IngestedRankings, args.top, args.order)
+
+
 @command(WATCH)
 def watch_load(spark: SparkSession, args: Namespace) -> None:
     """Watch clean lines and load them into a typed table, with a ledger of every batch."""

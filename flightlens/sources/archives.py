@@ -14,7 +14,6 @@ from flightlens.schema import FILE_MONTH
 from flightlens.sources import unzip
 from flightlens.sources.manifest import is_listed, lacks_month, month_in_name
 from flightlens.sources.tables import file_watcher, is_table, read_table_at, watch_table
-from flightlens.workspace import spread
 
 cloudpickle.register_pickle_by_value(unzip)
 

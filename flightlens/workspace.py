@@ -98,14 +98,3 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
-
-
-def splits_per_core(scanned: DataFrame) -> float:
-    """How many tasks a file scan has for each core of the cluster."""
-    return scanned.rdd.getNumPartitions() / scanned.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal out the rows of a file scan that has too few splits to occupy even half of the cores."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if splits_per_core(scanned) < 0.5 else scanned

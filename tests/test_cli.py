@@ -57,6 +57,7 @@ def test_from_archives_to_reports_in_batch_and_as_a_stream(run, tmp_path):
         (["watch-itineraries @lines @out --drain"], "itineraries", 2),
         (["watch-daily-delay @lines @out --drain"], "daily_delay", 7),
         (["watch-archives @zips @out --drain"], "provenance", 14),
+        (["watch-archives @zips @clean --drain", "watch-archive-rankings @clean @out --drain"], "rankings", 9),
         (["watch-load @lines @out --drain"], "flights.parquet", 14),
         (["watch-record @lines @out --drain --max-files 1"], "landed_lines.parquet", 14),
         (["watch-deduplicate @lines @out --drain"], "provenance", 14),
