@@ -1,5 +1,7 @@
 """How important each airport is as a hub: weighted PageRank on every year's route network."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,17 +40,16 @@ def airport_pagerank(
     """Per year, each airport's PageRank on routes weighted by their flights. A year's scores sum to 1.
 
     Let one traveller start at every airport, and fly on with probability `damping` where there is a route. The
-    scores are proportional to the expected visits, so a step needs no total over the year. A step that changes no
-    airport's visits by more than a third of `tolerance` proves every score to be within a relative `tolerance`.
+    scores are proportional to the expected visits, so a step needs no total over the year. If a step changes no
+    airport's visits by more than e, all are within a relative e of the exact solution, and the scores within
+    2e / (1 - e). The iteration stops when that is at most `tolerance`.
     """
     routes = cut_lineage(_routes(flights))
-    year, change = Window.partitionBy("flight_year"), F.col("visits") - F.col("before")
-    visits = routes.where(F.col("airport") == F.col("dest")).select(*_AIRPORT, F.lit(1.0).alias("visits"))
-    while True:
+    average = F.lit(1 / (1 - damping)).alias("visits")
+    visits, change = routes.where(F.col("airport") == F.col("dest")).select(*_AIRPORT, average), math.inf
+    while change and change > tolerance / (2 + tolerance):
         for _ in range(steps_per_check):
             visits = _travel_on(visits, routes, damping)
-        visits, error = cut_and_measure(visits, F.max(F.abs(change)))
-        if (error or 0) <= tolerance / 3:
-            return visits.select(*_AIRPORT, (F.col("visits") / F.sum("visits").over(year)).alias("score"))
-        # The total settles slowest. Rescaling so that as many travellers stop as start saves half of the steps.
-        visits = visits.withColumn("visits", 1 + (F.col("visits") - 1) / (1 - F.avg(change).over(year)))
+        visits, change = cut_and_measure(visits, F.max(F.abs(F.col("visits") - F.col("before"))))
+    score = F.col("visits") / F.sum("visits").over(Window.partitionBy("flight_year"))
+    return visits.select(*_AIRPORT, score.alias("score"))
