@@ -7,8 +7,10 @@ what either side repeats may repeat, and a slot whose texts differ is data, whil
 """
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from flightlens.llm.markup import Block, Opening
 
@@ -44,11 +46,11 @@ class Term:
 
     def expression(self) -> str:
         """The term as a regular expression, such as `<ul>(<li>#text</li>)+</ul>`."""
+        opening, closing = (Counter(each[end] for each in self.repeats) for end in (0, 1))
         inner = ""
         for place, child in enumerate(self.children):
-            inner += "(" * sum(first == place for first, _ in self.repeats)
-            inner += f"({child.expression()})?" if child.optional else child.expression()
-            inner += ")+" * sum(last == place for _, last in self.repeats)
+            written = f"({child.expression()})?" if child.optional else child.expression()
+            inner += "(" * opening[place] + written + ")+" * closing[place]
         tag, name, _ = self.label
         if self.label in (TEXT, PAGE):
             return inner if self.label == PAGE else tag
@@ -65,26 +67,35 @@ class _OpenElement:
     """An element being read. Terms with equal outlines have the same labels, nested alike."""
 
     def __init__(self, label: Opening):
-        self.term, self.outlines = Term(label), []
+        self.label, self.children, self.outlines = label, [], []
+        # Ordered by their ends, so that a fold only has to look at the last few.
+        self.repeats: list[tuple[int, int]] = []
 
     def append(self, child: Term, outline: tuple) -> None:
-        """Add a child, and fold it away with the children before it if they repeat the ones before them."""
-        parent, children, outlines = self.term, self.term.children, self.outlines
-        children.append(child)
-        outlines.append(outline)
+        """Add a child, and fold away the last children for as long as they repeat the ones before them."""
+        self.children.append(child)
+        self.outlines.append(outline)
         size = 1
-        while size <= min(_LONGEST_REPETITION, len(outlines) // 2):
-            cut = len(outlines) - size
-            straddled = any(first < edge <= last for first, last in parent.repeats for edge in (cut - size, cut))
-            if straddled or outlines[cut:] != outlines[cut - size : cut]:
-                size += 1
-                continue
-            for kept, repetition in zip(children[cut - size : cut], children[cut:]):
-                _absorb(kept, repetition)
-            parent.repeats = {(a - size, b - size) if a >= cut else (a, b) for a, b in parent.repeats}
-            parent.repeats.add((cut - size, cut - 1))
-            del children[cut:], outlines[cut:]
-            size = 1
+        while size <= min(_LONGEST_REPETITION, len(self.outlines) // 2):
+            repeated = self.outlines[-size:] == self.outlines[-2 * size : -size]
+            size = 1 if repeated and self._fold(size) else size + 1
+
+    def close(self) -> tuple[Term, tuple]:
+        """The finished element and its outline."""
+        return Term(self.label, self.children, set(self.repeats)), (self.label, *self.outlines)
+
+    def _fold(self, size: int) -> bool:
+        """Merge the last `size` children into those before them, unless that would cut through a repeated range."""
+        cut = len(self.children) - size
+        recent = list(takewhile(lambda each: each[1] >= cut - size, reversed(self.repeats)))
+        if any(first < edge <= last for first, last in recent for edge in (cut - size, cut)):
+            return False
+        for kept, repetition in zip(self.children[cut - size : cut], self.children[cut:]):
+            _absorb(kept, repetition)
+        merged = {(first - size, last - size) if first >= cut else (first, last) for first, last in recent}
+        del self.children[cut:], self.outlines[cut:], self.repeats[len(self.repeats) - len(recent) :]
+        self.repeats += sorted(merged | {(cut - size, cut - 1)}, key=lambda each: each[1])
+        return True
 
 
 def fold(stream: Iterable[Opening | Block | None]) -> tuple[Term, list[Block]]:
@@ -98,8 +109,8 @@ def fold(stream: Iterable[Opening | Block | None]) -> tuple[Term, list[Block]]:
             blocks.append(token)
         else:
             closed = elements.pop()
-            elements[-1].append(closed.term, (closed.term.label, *closed.outlines))
-    return elements[0].term, blocks
+            elements[-1].append(*closed.close())
+    return elements[0].close()[0], blocks
 
 
 def dump_shape(shape: Term) -> str:
