@@ -3,13 +3,14 @@
 No token spans two pre-tokens, so a text has as many tokens as its pre-tokens have pieces. The pieces are counted
 once per distinct pre-token of the corpus, joined to each document's pre-token frequencies, and summed.
 
-The most widespread pre-tokens, which would be the hot keys of that join, are joined by broadcast and summed
-before anything is shuffled. All others take a shuffle join, so the counts do not depend on where that line is drawn.
+The commonest pre-tokens, which would be the hot keys of that join, are broadcast, and joined and summed in the task
+that reads the document. All others take a shuffle join, so the counts do not depend on where that line is drawn.
 """
 
 import json
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +19,16 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.batches import lists_of, map_texts, text_slices, utf8
+from flightlens.llm.batches import lists_of, map_texts, offsets_of, text_slices, utf8
 from flightlens.llm.pretokens import PreTokenizer, byte_mapped
-from flightlens.llm.tables import document_digest
+from flightlens.llm.tables import document_digest, or_empty
 from flightlens.workspace import as_table
 
 # The broadcast holds at most this many pre-tokens of at most this many bytes each.
 COMMON_PRETOKENS = 250_000
 _COMMON_BYTES = 32
 
-_FREQUENCIES = "doc_id bigint, digest bigint, n_bytes bigint, frequencies array<struct<pretoken: string, n: bigint>>"
+_FREQUENCIES = "struct<common_tokens: bigint, rare: array<struct<pretoken: string, n: bigint>>>"
 
 
 class PieceCounter:
@@ -75,16 +76,25 @@ def _corpus_frequencies(batches: Iterator[pa.RecordBatch], pretokenizer: PreToke
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch], pretokenizer: PreTokenizer) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its size and the list of its distinct pre-tokens with their numbers of occurrences."""
-    for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        distinct, codes, bounds = pretokenizer.split_batch(docs["text"])
-        owners = np.repeat(np.arange(len(docs)), np.diff(bounds))
-        pairs, counts = np.unique(owners << 32 | codes, return_counts=True)
-        entries = pa.StructArray.from_arrays([distinct.take(pairs & 0xFFFFFFFF), counts], ["pretoken", "n"])
-        frequencies = lists_of(entries, np.searchsorted(pairs >> 32, np.arange(len(docs) + 1)))
-        n_bytes = pc.binary_length(docs["text"]).cast(pa.int64())
-        yield docs.drop_columns("text").append_column("n_bytes", n_bytes).append_column("frequencies", frequencies)
+def _document_frequencies(texts: pa.Array, pretokenizer: PreTokenizer, common: pa.Table) -> pa.StructArray:
+    """For each text, the tokens of its `common` pre-tokens, and its other pre-tokens with their frequencies."""
+    distinct, codes, bounds = pretokenizer.split_batch(texts)
+    pairs, counts = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) << 32 | codes, return_counts=True)
+    codes, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    pieces = common["pieces"].take(pc.index_in(distinct, common["pretoken"])).fill_null(0).to_numpy()[codes]
+    rare = np.flatnonzero(pieces == 0)
+    entries = pa.StructArray.from_arrays([distinct.take(codes[rare]), counts[rare]], ["pretoken", "n"])
+    columns = [np.diff(offsets_of(pieces * counts)[bounds]), lists_of(entries, np.searchsorted(rare, bounds))]
+    return pa.StructArray.from_arrays(columns, ["common_tokens", "rare"])
+
+
+def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most `limit` short pre-tokens with their pieces. A histogram of their occurrences saves sorting them."""
+    short = vocabulary.where(F.octet_length("pretoken") <= _COMMON_BYTES)
+    levelled = short.withColumn("level", F.floor(8 * F.log2("occurrences")))
+    levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= limit]
+    return levelled.where(F.col("level").isin(fitting)).select("pretoken", "pieces").toArrow().combine_chunks()
 
 
 def pretoken_pieces(docs: DataFrame, counter: PieceCounter) -> DataFrame:
@@ -105,30 +115,28 @@ def count_tokens(docs: DataFrame, counter: PieceCounter, common_pretokens: int =
     and other columns are ignored.
     """
     vocabulary = as_table(pretoken_pieces(docs, counter))
-    common = (
-        vocabulary.where(F.octet_length("pretoken") <= _COMMON_BYTES)
-        .orderBy(F.desc("occurrences"), "pretoken")
-        .limit(common_pretokens)
-        .select("pretoken", "pieces")
-    )
-    document = ["doc_id", "digest", "n_bytes"]
-    frequencies = (
-        docs.select(F.col("doc_id").cast("bigint"), document_digest().alias("digest"), utf8("text").alias("text"))
-        .mapInArrow(partial(_document_frequencies, pretokenizer=counter.pretokenizer), _FREQUENCIES)
-        .select(*document, F.posexplode_outer("frequencies").alias("place", "entry"))
-        .select(*document, "entry.*", (F.coalesce("place", F.lit(0)) == 0).cast("int").alias("copies"))
+    common = _commonest(vocabulary, common_pretokens)
+    count = partial(_document_frequencies, pretokenizer=counter.pretokenizer, common=common)
+    counted = docs.select(
+        "doc_id",
+        document_digest().alias("digest"),
+        F.octet_length(or_empty("text")).alias("n_bytes"),
+        map_texts("text", count, _FREQUENCIES).alias("frequencies"),
     )
-    # Per document, one row without a pre-token holds the tokens of all common ones. Equal rows add up as `copies`.
-    pending = (
-        frequencies.join(F.broadcast(common), "pretoken", "left")
-        .groupBy(*document, F.when(F.col("pieces").isNull(), F.col("pretoken")).alias("pretoken"))
-        .agg(F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n"), F.sum("copies").alias("copies"))
-        .withColumn("salt", F.when(F.col("pretoken").isNull(), F.col("digest")).otherwise(F.xxhash64("pretoken")))
+    # A document's first row carries what is known of it. If it has no rare pre-token, its digest stands in as a key.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    rare = counted.select("*", F.posexplode_outer("frequencies.rare").alias("place", "entry")).select(
+        "doc_id",
+        "digest",
+        F.coalesce("entry.pretoken", F.hex("digest")).alias("pretoken"),
+        "entry.n",
+        F.when(is_first, F.struct("n_bytes", "frequencies.common_tokens")).alias("known"),
     )
+    tokens = F.zeroifnull(F.col("n") * F.col("pieces")) + F.zeroifnull("known.common_tokens")
     totals = (
-        pending.join(vocabulary.withColumn("salt", F.xxhash64("pretoken")), ["salt", "pretoken"], "left")
-        .groupBy(*document)
-        .agg(F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n"), F.sum("copies").alias("copies"))
+        rare.join(vocabulary, "pretoken", "left")
+        .groupBy("doc_id", "digest")
+        .agg(F.max("known.n_bytes").alias("n_bytes"), F.sum(tokens).alias("tokens"), F.count("known").alias("copies"))
     )
     each_copy = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return each_copy.select("doc_id", "n_bytes", F.expr("coalesce(n, 0) div copies").alias("n_tokens"))
+    return each_copy.select("doc_id", F.col("n_bytes").cast("bigint"), F.expr("tokens div copies").alias("n_tokens"))
