@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.batches import as_lists, as_matrix, run_starts
+from flightlens.llm.batches import as_lists, as_matrix, lists_of, run_starts
 from flightlens.llm.examples import bounded_sample
 from flightlens.llm.forest import Forest
 from flightlens.workspace import as_table
@@ -26,11 +26,12 @@ SAMPLE_VECTORS = 32_768
 SAMPLE_QUERIES = 200
 RECALL = 0.96
 
+_TILE = ["leaf", "asking_part", "filed_part"]
 _TILE_ROWS = 1024
 _MATCHES_AT_ONCE = 1 << 18
 _QUERIES_PER_GROUP = 2000
 
-_MATCHES = "query_id bigint, vec_id bigint, score double"
+_SHORTLISTS = "query_id bigint, vec_ids array<bigint>, scores array<double>"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
@@ -123,43 +124,64 @@ def _best(matches: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
     return pa.record_batch({name: ordered[name].to_numpy()[kept] for name in matches[0].column_names})
 
 
-def _reduce(matches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Shorten a stream of matches in bounded memory, without losing any of a query's `k` best."""
-    held, size = [], 0
+def _reduce(matches: Iterable[pa.RecordBatch], k: int, most_held: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Fold a stream of matches into each query's `k` best. Whenever those exceed `most_held`, start afresh."""
+    held, added = [], 0
     for batch in matches:
         held.append(batch)
-        size += len(batch)
-        if size >= _MATCHES_AT_ONCE:
-            yield _best(held, k)
-            held, size = [], 0
+        added += len(batch)
+        if added >= _MATCHES_AT_ONCE:
+            held, added = [_best(held, k)], 0
+            if len(held[0]) > most_held:
+                yield held.pop()
     if held:
         yield _best(held, k)
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shortlists(matches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """What a task passes on of its matches: for each query one row, with its `k` best."""
+    for best in _reduce(matches, k, _MATCHES_AT_ONCE):
+        starts = np.flatnonzero(run_starts(best["query_id"].to_numpy()))
+        vec_ids, scores = (lists_of(best[name], np.append(starts, len(best))) for name in ("vec_id", "score"))
+        yield pa.record_batch({"query_id": best["query_id"].take(starts), "vec_ids": vec_ids, "scores": scores})
 
 
-def _ranked(matches: DataFrame, n_queries: int, k: int) -> DataFrame:
+def _matches_in(shortlists: pa.RecordBatch) -> pa.RecordBatch:
+    query_ids = np.repeat(shortlists["query_id"].to_numpy(), shortlists["vec_ids"].value_lengths().to_numpy())
+    vec_ids, scores = shortlists["vec_ids"].flatten(), shortlists["scores"].flatten()
+    return pa.record_batch({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+
+
+def _ranked(shortlists: DataFrame, n_queries: int, k: int) -> DataFrame:
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for part in _reduce((batch.drop_columns("group") for batch in batches), k):
-            best = [_best([*best, part], k)]
-        yield best[0].add_column(1, "rank", pa.array(_ranks(best[0]["query_id"].to_numpy())))
+        for best in _reduce(map(_matches_in, batches), k):
+            yield best.add_column(1, "rank", pa.array(_ranks(best["query_id"].to_numpy())))
+
+    tasks = int(shortlists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64("query_id"), F.lit(max(4 * tasks, n_queries // _QUERIES_PER_GROUP)))
+    return shortlists.withColumn("group", group).groupBy("group").applyInArrow(rank, _NEIGHBOURS)
 
-    group = F.pmod(F.xxhash64("query_id"), F.lit(max(4 * _tasks(matches), n_queries // _QUERIES_PER_GROUP)))
-    return matches.withColumn("group", group).groupBy("group").applyInArrow(rank, _NEIGHBOURS)
 
+def _tiles(index: ForestIndex, routed: DataFrame) -> DataFrame:
+    """Lists of queries, `asking`, beside lists of indexed rows, `filed`, such that all in a leaf meet once.
+
+    Either side of a leaf is cut into as many parts as its size needs. The forest bounds the broadcast of those numbers.
+    """
+    sizes = {"asking": _count_by_leaf(routed, index.forest), "filed": index.leaf_sizes}
+    parts = {f"{side}_parts": counts // _TILE_ROWS + 1 for side, counts in sizes.items()}
+    visited = pa.table(parts | {"leaf": np.arange(index.forest.leaves, dtype=np.int32)}).filter(sizes["asking"] > 0)
+
+    def gathered(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return (
+            rows.select(F.struct("vec_id", "vector").alias("row"), F.explode("leaves").alias("leaf"))
+            .join(F.broadcast(rows.sparkSession.createDataFrame(visited)), "leaf")
+            .withColumn(f"{side}_part", F.pmod(F.xxhash64("row.vec_id"), f"{side}_parts"))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+            .groupBy(*_TILE)
+            .agg(F.collect_list("row").alias(side))
+        )
 
-def _tiles(rows: DataFrame, counts: np.ndarray, name: str) -> DataFrame:
-    """The rows of each leaf, gathered in as many lists as its count needs. The forest bounds the broadcast."""
-    parts = pa.table({"leaf": np.arange(len(counts), dtype=np.int32), "parts": counts // _TILE_ROWS + 1})
-    return (
-        rows.select(F.struct("vec_id", "vector").alias("row"), F.explode("leaves").alias("leaf"))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(parts)), "leaf")
-        .groupBy("leaf", F.pmod(F.xxhash64("row.vec_id"), "parts").alias(f"{name}_part"))
-        .agg(F.collect_list("row").alias(name))
-    )
+    return gathered(routed, "asking", "filed").join(gathered(index.rows, "filed", "asking"), _TILE).drop(*_TILE)
 
 
 def search(index: ForestIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
@@ -182,16 +204,10 @@ def search(index: ForestIndex, queries: DataFrame, k: int, candidates: int) -> D
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tiles = (pair for batch in batches for pair in zip(batch["asking"], batch["filed"]))
-        return _reduce((_compare(asking.values, filed.values, k) for asking, filed in tiles), k)
+        return _shortlists((_compare(asking.values, filed.values, k) for asking, filed in tiles), k)
 
     routed = as_table(_padded(usable_vectors(queries), index.width).withColumn("leaves", leaves_to_visit("vector")))
-    matches = (
-        _tiles(routed, _count_by_leaf(routed, forest), "asking")
-        .join(_tiles(index.rows, index.leaf_sizes, "filed").hint("merge"), "leaf")
-        .select("asking", "filed")
-        .mapInArrow(compare_tiles, _MATCHES)
-    )
-    return _ranked(matches, routed.count(), k)
+    return _ranked(_tiles(index, routed).mapInArrow(compare_tiles, _SHORTLISTS), routed.count(), k)
 
 
 def candidates_for_recall(
@@ -207,9 +223,9 @@ def candidates_for_recall(
     asking = sample.to_struct_array().combine_chunks()
 
     def compare_with_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _reduce((_compare(asking, batch.to_struct_array(), k) for batch in batches), k)
+        return _shortlists((_compare(asking, batch.to_struct_array(), k) for batch in batches), k)
 
-    exact = _ranked(index.rows.select("vec_id", "vector").mapInArrow(compare_with_all, _MATCHES), len(sample), k)
+    exact = _ranked(index.rows.select("vec_id", "vector").mapInArrow(compare_with_all, _SHORTLISTS), len(sample), k)
     truth = index.rows.join(F.broadcast(exact), "vec_id").select("query_id", "leaves").toArrow()
     askers, homes = truth["query_id"].to_numpy(), as_matrix(truth["leaves"].combine_chunks())
 
