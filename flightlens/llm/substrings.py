@@ -9,9 +9,8 @@ repeat where some run of words equals a block, its *anchor*. The search has thre
    anchor at once, not pair by pair, keeps the work linear when a million documents share a passage.
 3. **Cut.** Overlapping repeated windows merge into maximal passages, which leave the text.
 
-Documents are dealt into *chunks* of a few megabytes, and hashes into *buckets*. A chunk sends each bucket one packed
-*parcel* that names each hash once, so no passage is a hot key. The texts are shuffled once, and all three steps
-read that shuffle.
+Documents are dealt into *chunks* of a few megabytes, and hashes into as many *buckets*. A chunk sends each hash to
+its bucket only once, so no passage is a hot key. The texts are shuffled once, and all three steps read that shuffle.
 """
 
 import math
@@ -20,61 +19,30 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.llm.batches import lists_of, offsets_of, run_starts
+from flightlens.llm.parcels import FAN_OUT, PARCELS, Route
 from flightlens.llm.tables import column_named, document_digest
 from flightlens.llm.words import Words
 
 WINDOW_WORDS = 20
 CHUNK_BYTES = 6 << 20
 
-_PARCELS = "bucket bigint, chunk bigint, marked boolean, records binary"
-_REPLIES = "bucket bigint, chunk bigint, records binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 # The bucket holds the other bits of a run's hash. A chance hit only costs an extension that finds nothing.
-_RUN = np.dtype("<u4")
-_PLACE = np.dtype("<u4")
-_EXTENSION = np.dtype([("high", "<u8"), ("low", "<u4"), ("unnamed", "?"), ("doc_id", "<i8"), ("place", _PLACE)])
+_RUNS = [("run", "<u4"), ("is_block", "?"), ("chunk", "<u4")]
+_HITS = [("run", "<u4"), ("bucket", "<u4")]
+_EXTENSIONS = [("high", "<u8"), ("low", "<u4"), ("unnamed", "?"), ("doc_id", "<i8"), ("chunk", "<u4"), ("place", "<u4")]
+_REPEATS = [("place", "<u4")]
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, which lets the shuffle compress ids and places."""
-    return np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
-
-
-def _unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels, and the row that each came in."""
-    planes = [np.frombuffer(each, np.uint8).reshape(kind.itemsize, -1) for each in parcels["records"].to_pylist()]
-    records = np.ascontiguousarray(np.hstack([np.empty((kind.itemsize, 0), np.uint8), *planes]).T)
-    sizes = np.array([each.shape[1] for each in planes], np.int64)
-    return records.ravel().view(kind), np.repeat(np.arange(len(planes), dtype=np.int32), sizes)
-
-
-def _address(records: np.ndarray, to: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """The distinct values of the sorted array `to`, and the packed records for each."""
-    starts = np.flatnonzero(run_starts(to))
-    return to[starts].astype(np.int64), pa.array(map(_pack, np.split(records, starts)[1:]), pa.binary())
-
-
-def _parcels(records: np.ndarray, buckets: np.ndarray, chunk: int, marked: bool) -> pa.Table:
-    to, packed = _address(records, buckets)
-    labels = {"bucket": to, "chunk": np.full(len(to), chunk), "marked": np.full(len(to), marked)}
-    return pa.table(labels | {"records": packed})
-
-
-def _replies(parcels: pa.Table, records: np.ndarray, rows: np.ndarray) -> pa.Table:
-    to, packed = _address(records, rows)
-    return parcels.select(["bucket", "chunk"]).take(to).append_column("records", packed)
-
-
 def _run_hashes(word_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     hashes = np.zeros(len(starts), np.uint64)
     for offset in range(length):
@@ -135,87 +103,81 @@ class _Chunk:
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """What all tasks of a search agree on: the words in a window, and the number of buckets."""
+class _Search:
+    """What all tasks of a search agree on: the words in a window, and the routes between chunks and buckets."""
 
     window: int
-    buckets: int
+    runs: Route
+    hits: Route
+    extensions: Route
+    repeats: Route
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
     def bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        return (hashes >> 32) * self.runs.addresses >> 32
 
-    def runs(self, words: Words, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def runs_of(self, words: Words, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every run of a block's length: its first word, its bucket and hash in one number, and if it is a block."""
         starts = np.flatnonzero(words.remaining() >= self.block)
         hashes = _run_hashes(word_hashes, starts, self.block)
-        keys = self.bucket(hashes) << np.uint64(32) | hashes.astype(_RUN)
-        return starts, keys, words.positions()[starts] % self.block == 0
+        return starts, self.bucket(hashes) << 32 | hashes & 0xFFFFFFFF, words.positions()[starts] % self.block == 0
 
 
-def _post_runs(rows: pa.Table, layout: _Layout) -> pa.Table:
-    """A chunk's blocks, in marked parcels, and its other runs."""
+def _post_runs(rows: pa.Table, search: _Search) -> pa.Table:
+    """A chunk's blocks, and its other runs."""
     chunk = _Chunk(rows)
-    _, keys, is_block = layout.runs(chunk.words, chunk.word_hashes()[0])
-    posted = {marked: _distinct(keys[is_block == marked]) for marked in (True, False)}
-    return pa.concat_tables(
-        _parcels(own.astype(_RUN), own >> np.uint64(32), chunk.number, marked) for marked, own in posted.items()
-    )
+    _, keys, is_block = search.runs_of(chunk.words, chunk.word_hashes()[0])
+    marked = _distinct(keys << 1 | is_block)
+    return search.runs.send(marked >> 33, run=marked >> 1, is_block=marked & 1, chunk=chunk.number)
 
 
-def _probe(parcels: pa.Table) -> pa.Table:
+def _probe(parcels: pa.Table, search: _Search) -> pa.Table:
     """Tell each chunk which of its runs hit a block, and which of its blocks were hit."""
-    runs, rows = _unpack(parcels, _RUN)
-    hit = _among(runs, _recurring_anchors(runs, parcels["marked"].to_numpy()[rows]))
-    return _replies(parcels, runs[hit], rows[hit])
-
-
-def _extend(rows: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
-    """The windows around a chunk's hits. Those that repeat within the chunk are settled, and go marked."""
-    chunk = _Chunk(rows)
-    words, (high, low) = chunk.words, chunk.word_hashes()
-    starts, keys, is_block = layout.runs(words, high)
-    runs, reply_rows = _unpack(replies, _RUN)
-    hit_elsewhere = replies["bucket"].to_numpy().astype(np.uint64)[reply_rows] << np.uint64(32) | runs
+    posted = search.runs.receive(parcels)
+    runs = np.ascontiguousarray(posted["run"])
+    hits = posted[_among(runs, _recurring_anchors(runs, posted["is_block"]))]
+    return search.hits.send(hits["chunk"], run=hits["run"], bucket=hits["to"])
+
+
+def _extend(rows: pa.Table, parcels: pa.Table, search: _Search) -> pa.Table:
+    """The windows around a chunk's hits."""
+    chunk, reported = _Chunk(rows), search.hits.receive(parcels)
+    words, halves = chunk.words, chunk.word_hashes()
+    starts, keys, is_block = search.runs_of(words, halves[0])
+    hit_elsewhere = reported["bucket"].astype(np.uint64) << 32 | reported["run"]
     hits = starts[_among(keys, np.concatenate([hit_elsewhere, _recurring_anchors(keys, is_block)]))]
-    around = _covered(np.maximum(hits - layout.block + 1, 0), hits + 1, len(words))
-    places = np.flatnonzero(around & (words.remaining() >= layout.window))
-
+    around = _covered(np.maximum(hits - search.block + 1, 0), hits + 1, len(words))
+    places = np.flatnonzero(around & (words.remaining() >= search.window))
+
+    high, low = (_run_hashes(half, places, search.window) for half in halves)
+    order = np.lexsort((low, high))
+    settled = order[~run_starts(high[order], low[order])]
+    # A window that repeats within the chunk needs no comparison. It goes round without a hash, by a bucket of its own.
+    buckets = search.bucket(high)
+    buckets[settled], high[settled], low[settled] = chunk.number, 0, 0
     owners = np.searchsorted(words.bounds, places, side="right") - 1
-    windows = np.empty(len(places), _EXTENSION)
-    windows["high"], windows["low"] = (_run_hashes(half, places, layout.window) for half in (high, low))
-    windows["unnamed"], windows["doc_id"], windows["place"] = chunk.unnamed[owners], chunk.doc_ids[owners], places
-    windows = windows.take(np.lexsort((windows["low"], windows["high"])))
-    first = run_starts(windows["high"], windows["low"])
-    open_windows, settled = windows[first], np.sort(windows["place"][~first])
-    return pa.concat_tables(
-        [
-            _parcels(open_windows, layout.bucket(open_windows["high"]), chunk.number, False),
-            _parcels(settled, np.full(len(settled), chunk.number % layout.buckets), chunk.number, True),
-        ]
-    )
+    origin = {"unnamed": chunk.unnamed[owners], "doc_id": chunk.doc_ids[owners], "chunk": chunk.number, "place": places}
+    return search.extensions.send(buckets, high=high, low=low, **origin)
 
 
-def _compare(parcels: pa.Table) -> pa.Table:
+def _compare(parcels: pa.Table, search: _Search) -> pa.Table:
     """Tell each chunk the places of its windows that also start earlier."""
-    settled = parcels.filter(parcels["marked"]).drop_columns("marked")
-    parcels = parcels.filter(pc.invert(parcels["marked"])).sort_by("chunk")
-    windows, rows = _unpack(parcels, _EXTENSION)
-    order = np.lexsort([windows[field] for field in ("doc_id", "unnamed", "low", "high")])
-    later = np.sort(order[~run_starts(windows["high"][order], windows["low"][order])])
-    replies = _replies(parcels, windows["place"][later], rows[later])
-    return pa.concat_tables([replies, settled.cast(replies.schema)])
+    windows = search.extensions.receive(parcels)
+    order = np.lexsort([windows[field] for field in ("chunk", "doc_id", "unnamed", "low", "high")])
+    repeated = (windows["high"] == 0) & (windows["low"] == 0)
+    repeated[order[~run_starts(windows["high"][order], windows["low"][order])]] = True
+    return search.repeats.send(windows["chunk"][repeated], place=windows["place"][repeated])
 
 
-def _cut(rows: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
+def _cut(rows: pa.Table, parcels: pa.Table, search: _Search) -> pa.Table:
     """A chunk's rows without their repeated passages. A passage takes the white space after it along."""
     chunk = _Chunk(rows)
     words = chunk.words
-    places = _unpack(replies, _PLACE)[0].astype(np.int64)
-    removed = _covered(places, places + layout.window, len(words))
+    places = search.repeats.receive(parcels)["place"].astype(np.int64)
+    removed = _covered(places, places + search.window, len(words))
     first = np.flatnonzero(removed & (~np.roll(removed, 1) | (words.positions() == 0)))
     end = np.flatnonzero(removed & (~np.roll(removed, -1) | (words.remaining() == 1))) + 1
     owners = np.searchsorted(words.bounds, first, side="right") - 1
@@ -239,7 +201,9 @@ def _cut(rows: pa.Table, replies: pa.Table, layout: _Layout) -> pa.Table:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove from `text` every word that lies in `window` consecutive words which also start earlier in the corpus.
 
     Earlier is a smaller `doc_id`, or an earlier word of the same document; windows are judged on the input. Words
@@ -252,7 +216,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_
     """
     (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
     chunks = max(math.ceil((size or 0) / chunk_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    layout = _Layout(window, buckets=chunks)
+    search = _Search(window, *(Route(fields, chunks, fan_out) for fields in (_RUNS, _HITS, _EXTENSIONS, _REPEATS)))
 
     added = StructType.fromDDL(_RESULT)
     others = [name for name in docs.columns if name.lower() not in added.names]
@@ -266,13 +230,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, chunk_
         F.struct(*map(column_named, others)).alias("others"),
     )
 
-    def answer(replies: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        together = dealt.toDF(*dealt.columns).groupBy("chunk").cogroup(replies.groupBy("chunk"))
-        return together.applyInArrow(lambda rows, own_replies: step(rows, own_replies, layout), schema)
+    def in_buckets(step: Callable, received: GroupedData) -> DataFrame:
+        return received.applyInArrow(lambda parcels: step(parcels, search), PARCELS)
+
+    def in_chunks(step: Callable, received: GroupedData, schema: StructType | str = PARCELS) -> DataFrame:
+        together = dealt.toDF(*dealt.columns).groupBy("chunk").cogroup(received)
+        return together.applyInArrow(lambda rows, parcels: step(rows, parcels, search), schema)
 
-    runs = dealt.groupBy("chunk").applyInArrow(lambda rows: _post_runs(rows, layout), _PARCELS)
-    hits = runs.groupBy("bucket").applyInArrow(_probe, _REPLIES)
-    repeats = answer(hits, _extend, _PARCELS).groupBy("bucket").applyInArrow(_compare, _REPLIES)
-    cut = answer(repeats, _cut, StructType([dealt.schema["others"], *added]))
+    runs = dealt.groupBy("chunk").applyInArrow(lambda rows: _post_runs(rows, search), PARCELS)
+    hits = in_buckets(_probe, search.runs.deliver(runs))
+    extensions = in_chunks(_extend, search.hits.deliver(hits))
+    repeats = in_buckets(_compare, search.extensions.deliver(extensions))
+    cut = in_chunks(_cut, search.repeats.deliver(repeats), StructType([dealt.schema["others"], *added]))
     kept = [name for name in docs.columns if name in others or name.lower() == "text"]
     return cut.select("others.*", *added.names).select(*map(column_named, kept), *added.names[1:])

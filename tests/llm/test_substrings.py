@@ -4,12 +4,14 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.llm import queries
+from flightlens.llm import queries, queries_sql
 from flightlens.llm.substrings import remove_repeated_passages
 from tests.llm.support import bag, documents, odd_rows, stored_rows, with_clashing_columns, words_of
+from tests.support import rows_of, run_sql
 
 
 def plain_removal(rows, window: int = 20) -> list[tuple]:
@@ -36,11 +38,19 @@ def numbered(prefix: str, count: int) -> str:
 @pytest.mark.parametrize("window, letters", [(1, "abcdefgh"), (5, "abc"), (8, "ab"), (20, "aaaaaaab")])
 def test_texts_full_of_overlapping_repeats(spark, window, letters):
     draw = random.Random(window)
-    rows = [(doc_id, " ".join(draw.choices(letters, k=draw.randrange(90)))) for doc_id in draw.sample(range(-99, 99), 60)]
+    doc_ids = draw.sample(range(-99, 99), 60)
+    rows = [(doc_id, " ".join(draw.choices(letters, k=draw.randrange(90)))) for doc_id in doc_ids]
     cut = remove_repeated_passages(documents(spark, rows), window, chunk_bytes=200)
     assert outcome(cut) == Counter(plain_removal(rows, window))
 
 
+def test_parcels_that_are_repacked_twice_arrive_all_the_same(spark):
+    draw = random.Random(0)
+    rows = [(doc_id, " ".join(draw.choices("abc", k=40))) for doc_id in range(60)]
+    cut = remove_repeated_passages(documents(spark, rows), window=7, chunk_bytes=200, fan_out=3)
+    assert outcome(cut) == Counter(plain_removal(rows, 7))
+
+
 def test_twenty_words_go_and_nineteen_stay_at_every_alignment(spark):
     rows = []
     for length in (19, 20):
@@ -94,4 +104,5 @@ def test_empty_table(spark):
 def test_query_digests_the_kept_words(spark, medium_dir):
     expected = plain_removal(stored_rows(medium_dir, "documents", "doc_id", "text"))
     digested = Counter((*row[:3], sha256(row[3].encode()).hexdigest()) for row in expected)
-    assert bag(queries.repeated_passages(spark, medium_dir)) == digested
+    stated = run_sql(queries_sql.REPEATED_PASSAGES, documents=pq.read_table(f"{medium_dir}/documents.parquet"))
+    assert bag(queries.repeated_passages(spark, medium_dir)) == digested == Counter(rows_of(stated))
