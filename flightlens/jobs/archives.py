@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +86,19 @@ def clean_archives(
     - `months`: for every month of the manifest, this run's archives and clean rows, the `kept_rows` that are still
       there from earlier runs, and the `unpublished_rows` that a clean line cannot carry.
     """
-    spark = archives.sparkSession
     with _screened(archives, manifest, output, strict) as checked:
-        stored = store_clean(checked, output, append)
-        together(
-            spark,
-            lambda: publish_clean(_same_months(stored, accepted(checked)) if append else accepted(checked), output),
-            lambda: write_table(_month_report(checked, stored, manifest), f"{output}/months"),
-        )
+
+        def store_and_report() -> DataFrame:
+            table = store_clean(checked, output, append)
+            write_table(_month_report(checked, table, manifest), f"{output}/months")
+            return table
+
+        if append:
+            stored = store_and_report()
+            publish_clean(_same_months(stored, accepted(checked)), output)
+        else:
+            publish = partial(publish_clean, accepted(checked), output)
+            stored, _ = together(archives.sparkSession, store_and_report, publish)
     return stored
 
 
