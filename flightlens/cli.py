@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.jobs import archives, history, loading, reports
+from flightlens.jobs.publishing import PublishedMonths
 from flightlens.jobs.quarantine import RejectedInput
 from flightlens.jobs.route_rankings import RouteRankings
 from flightlens.operators.clean_lines import check_lines, typed_flights
@@ -27,6 +28,7 @@ from flightlens.sources.raw_files import read_raw_lines
 from flightlens.sources.sinks import write_table
 from flightlens.sources.tables import is_table, read_table_at
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
+from flightlens.streaming.compaction import ROWS_PER_FILE, StoreFlights, StreamedFlights
 from flightlens.streaming.job import StreamJob, checkpoint_of
 from flightlens.streaming.loading import LoadFlights
 from flightlens.streaming.progress import finished_files
@@ -56,6 +58,7 @@ WATCH: Options = {
     "--interval": {"type": int, "default": StreamJob.interval_seconds, "help": "seconds per batch"},
     "--max-files": {"type": int, "help": "most files to take into one micro-batch"},
 }
+MERGING: Options = {"--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "rows to merge into a file"}}
 
 _RANKINGS = {ranking.name: ranking for ranking in RANKINGS}
 _COMMANDS: list[tuple[Callable, tuple[Options, ...]]] = []
@@ -110,6 +113,12 @@ def clean_archives(spark: SparkSession, args: Namespace) -> None:
     archives.clean_archives(delivered, _manifest(spark, args), args.output, args.strict, args.append)
 
 
+@command(MONTHS)
+def publish_months(spark: SparkSession, args: Namespace) -> None:
+    """Publish the gzipped clean lines of the months that are not published yet, and leave the others alone."""
+    PublishedMonths(spark, args.output).publish(read_archives(spark, args.input), _manifest(spark, args))
+
+
 @command(MONTHS)
 def extract_archives(spark: SparkSession, args: Namespace) -> None:
     """Unpack monthly zip archives into a table of unchecked lines."""
@@ -256,6 +265,21 @@ def watch_load(spark: SparkSession, args: Namespace) -> None:
     _watch(spark, args, LoadFlights)
 
 
+@command(WATCH, MERGING, {"--compact-every": {"type": int, "default": 720, "help": "micro-batches between merges"}})
+def watch_store(spark: SparkSession, args: Namespace) -> None:
+    """Watch clean lines and store them in a typed table whose small files are merged as it grows."""
+    _watch(spark, args, StoreFlights, args.compact_every, args.rows_per_file)
+
+
+@command(MERGING)
+def compact_flights(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each month. The input is the output location of watch-store."""
+    flights = StreamedFlights(spark, args.input)
+    write_table(flights.compact(args.rows_per_file), f"{args.output}/compacted_months")
+    superseded = spark.createDataFrame([(folder,) for folder in flights.superseded()], "folder string")
+    write_table(superseded, f"{args.output}/superseded_folders")
+
+
 @command(WATCH)
 def watch_record(spark: SparkSession, args: Namespace) -> None:
     """Watch text files and record their lines in a table, for later replay."""

@@ -1,13 +1,17 @@
 """Queries that unpack, check and load delivered files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlens.jobs import archives, loading
+from flightlens.jobs.publishing import PublishedMonths
 from flightlens.operators import archive_audit, layouts
 from flightlens.sources.manifest import select_months
 from flightlens.sources.tables import read_table
 from flightlens.workspace import new_output
 
+NEWLY_LISTED_YEAR = 2008
+
 
 def _archives_and_manifest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "monthly_archives"), read_table(spark, data_dir, "month_manifest")
@@ -18,6 +22,15 @@ def clean_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.clean_archives(*_archives_and_manifest(spark, data_dir), new_output(spark))
 
 
+def publish_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the listed months before 2008, add the others in a second run, and give each line with its run."""
+    delivered, manifest = _archives_and_manifest(spark, data_dir)
+    published = PublishedMonths(spark, new_output(spark))
+    published.publish(delivered, manifest.where(F.col("file_year") < NEWLY_LISTED_YEAR), run_no=1)
+    published.publish(delivered, manifest, run_no=2)
+    return published.read()
+
+
 def extract_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the listed archives into a table of unchecked lines, each with its file's header."""
     return archives.extract_archive_lines(*_archives_and_manifest(spark, data_dir), new_output(spark))

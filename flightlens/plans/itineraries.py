@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.jobs.reports import publish_itineraries
-from flightlens.operators import connections, trips
+from flightlens.operators import connections, rebooking, trips
 from flightlens.sources.tables import read_table
 from flightlens.workspace import new_output
 
@@ -70,3 +70,8 @@ def plan_trips_on_expected_delay(spark: SparkSession, data_dir: str) -> DataFram
 def planning_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the minutes that each request loses because actual delays are not known when it is planned."""
     return trips.planning_regret(*_flights_and_requests(spark, data_dir))
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the next flight flown on the route of each cancelled one, and the minutes that its travellers wait."""
+    return rebooking.rebook_cancelled_flights(read_table(spark, data_dir, "flights"))

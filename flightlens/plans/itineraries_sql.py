@@ -96,3 +96,16 @@ JOIN outcomes a ON (a.flight_date, a.origin, a.dest, a.carrier, a.flight_num, a.
                  = (leg1_date, r.origin, r.via, leg1_carrier, leg1_flight_num, leg1_time)
 JOIN outcomes b ON (b.flight_date, b.origin, b.dest, b.carrier, b.flight_num, b.crs_dep_time)
                  = (leg1_date + 2, r.via, r.dest, leg2_carrier, leg2_flight_num, leg2_time)"""
+
+REBOOK_CANCELLED_FLIGHTS = f"""
+WITH timed AS (
+    SELECT *, (flight_date - DATE '1970-01-01') * 1440 + hhmm // 100 * 60 + hhmm % 100 AS departure
+    FROM (SELECT *, {HHMM} AS hhmm FROM flights) WHERE flight_date IS NOT NULL AND hhmm IS NOT NULL)
+SELECT c.flight_date, c.carrier, c.flight_num, c.origin, c.dest, c.crs_dep_time, n.flight_date AS next_date,
+       n.carrier AS next_carrier, n.flight_num AS next_flight_num, n.crs_dep_time AS next_time,
+       n.departure - c.departure AS wait_minutes
+FROM (SELECT * FROM timed WHERE cancelled <> 0) c
+LEFT JOIN (SELECT * FROM timed WHERE cancelled = 0) n
+       ON n.origin = c.origin AND n.dest = c.dest AND n.departure > c.departure
+QUALIFY row_number() OVER (PARTITION BY c.flight_date, c.carrier, c.flight_num, c.origin, c.dest, c.crs_dep_time
+                           ORDER BY n.departure, n.flight_date, n.carrier, n.flight_num, n.crs_dep_time) = 1"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightlens.operators.rankings import CARRIERS_BY_ORIGIN, CARRIERS_BY_ROUTE, DESTINATIONS_BY_ORIGIN
 from flightlens.sources.tables import read_table, table_path
 from flightlens.streaming.batches import BatchItineraries, BatchRanking, BatchReports
+from flightlens.streaming.compaction import StoreFlights
 from flightlens.streaming.loading import LoadFlights
 from flightlens.streaming.relays import DeduplicateLines, IngestArchives, IngestedRankings, TypeFlights
 from flightlens.streaming.running import DailyAirportDelay, RunningItineraries, RunningRankings, TripDemand
@@ -62,6 +63,13 @@ def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoadFlights(spark, _landed(data_dir), new_output(spark)).drain()
 
 
+def compact_streamed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store landed flights in files per batch and month, merge each month's files, and report on every month."""
+    store = StoreFlights(spark, _landed(data_dir), new_output(spark))
+    store.drain()
+    return store.flights.compact()
+
+
 def stream_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed lines into a typed table, and give that table."""
     return TypeFlights(spark, _landed(data_dir), new_output(spark)).drain()

@@ -1,12 +1,15 @@
 """The few folder operations that DataFrame readers and writers lack, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 _PENDING = ".pending"
+_REQUESTS_AT_ONCE = 8
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,6 +29,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -55,6 +64,34 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def mark_all(spark: SparkSession, paths: Iterable[str]) -> None:
+    """`mark` many paths, several at a time, since each is a round trip to the store."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        list(pool.map(partial(mark, spark), paths))
+
+
+class OwnPaths:
+    """The files and folders that a run has made itself, which are the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._claimed: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Take a path that is not in use yet, and return it."""
+        if exists(self._spark, path):
+            raise FileExistsError(path)
+        self._claimed.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a claimed path, or one directly inside a claimed folder. Any other is left alone."""
+        if self._claimed & {path, path.rpartition("/")[0]}:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._claimed.discard(path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new location that starts with `prefix`. Whatever was written there is removed at the end."""

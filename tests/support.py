@@ -87,6 +87,11 @@ def text_lines(folder: Path) -> list[str]:
     return sorted(lines)
 
 
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def run_sql(sql: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         if data_dir:
