@@ -26,12 +26,15 @@ from pyspark.sql.types import StructType
 
 from flightlens.llm.batches import lists_of, offsets_of, run_starts
 from flightlens.llm.parcels import FAN_OUT, PARCELS, Route
-from flightlens.llm.tables import column_named, document_digest
+from flightlens.llm.tables import column_named, document_digest, or_empty
 from flightlens.llm.words import Words
+from flightlens.operators.combining import lookup_join
+from flightlens.workspace import as_table
 
 WINDOW_WORDS = 20
 CHUNK_BYTES = 6 << 20
 
+_DOCUMENT = ("doc_id", "digest")
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 # The bucket holds the other bits of a run's hash. A chance hit only costs an extension that finds nothing.
@@ -82,17 +85,14 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 class _Chunk:
-    """The documents of a chunk, earliest first. Rows equal in id and text are one document."""
+    """The documents of a chunk, earliest first."""
 
     def __init__(self, rows: pa.Table):
         self.number = rows["chunk"][0].as_py()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("digest", "ascending")]).combine_chunks()
-        doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
-        first = run_starts(doc_ids, self.rows["digest"].to_numpy())
-        self.document_of_row = np.cumsum(first) - 1
-        self.doc_ids = doc_ids[first]
-        self.unnamed = self.rows["doc_id"].is_null().to_numpy()[first]
-        self.words = Words(self.rows["text"].chunk(0).filter(first))
+        self.doc_ids = self.rows["doc_id"].fill_null(0).to_numpy()
+        self.unnamed = self.rows["doc_id"].is_null().to_numpy()
+        self.words = Words(self.rows["text"].chunk(0))
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
         """Two independent hashes of every word."""
@@ -189,18 +189,55 @@ def _cut(rows: pa.Table, parcels: pa.Table, search: _Search) -> pa.Table:
     offsets = words.offsets - offsets_of(cut_to - cut_from)[passages_before]
     texts = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets.astype(np.int32), kept)))
     spans = pa.StructArray.from_arrays([first - words.bounds[owners], end - words.bounds[owners]], ["start", "end"])
-    each_row = chunk.document_of_row
     return pa.table(
         {
-            "others": chunk.rows["others"],
-            "text": texts.take(pa.array(each_row, mask=chunk.rows["text"].is_null().to_numpy())),
-            "n_words": words.counts[each_row],
-            "n_removed": np.diff(offsets_of(end - first)[passages_before])[each_row],
-            "removed": lists_of(spans, passages_before).take(each_row),
+            **{name: chunk.rows[name] for name in (*_DOCUMENT, "others")},
+            "text": texts.take(pa.array(np.arange(len(texts)), mask=chunk.rows["text"].is_null().to_numpy())),
+            "n_words": words.counts,
+            "n_removed": np.diff(offsets_of(end - first)[passages_before]),
+            "removed": lists_of(spans, passages_before),
         }
     )
 
 
+def _cut_documents(documents: DataFrame, search: _Search) -> DataFrame:
+    """All three steps, for rows of `doc_id`, `digest`, `text` and `others` that differ in the first two."""
+    # Chunks are ranges of the digest, so that their numbers order documents with equal ids as the digest does.
+    chunk = F.shiftright((F.shiftright("digest", 32) + (1 << 31)) * search.runs.addresses, 32)
+    dealt = documents.select(chunk.alias("chunk"), *_DOCUMENT, "text", "others")
+
+    def in_buckets(step: Callable, received: GroupedData) -> DataFrame:
+        return received.applyInArrow(lambda parcels: step(parcels, search), PARCELS)
+
+    def in_chunks(step: Callable, received: GroupedData, schema: StructType | str = PARCELS) -> DataFrame:
+        together = dealt.toDF(*dealt.columns).groupBy("chunk").cogroup(received)
+        return together.applyInArrow(lambda rows, parcels: step(rows, parcels, search), schema)
+
+    runs = dealt.groupBy("chunk").applyInArrow(lambda rows: _post_runs(rows, search), PARCELS)
+    hits = in_buckets(_probe, search.runs.deliver(runs))
+    extensions = in_chunks(_extend, search.hits.deliver(hits))
+    repeats = in_buckets(_compare, search.extensions.deliver(extensions))
+    result = StructType([*dealt.select(*_DOCUMENT, "others").schema, *StructType.fromDDL(_RESULT)])
+    return in_chunks(_cut, search.repeats.deliver(repeats), result)
+
+
+def _cut_rows(rows: DataFrame, repeated: DataFrame, search: _Search) -> DataFrame:
+    """`_cut_documents` where each `document` in `repeated` has several rows, of which there may be any number.
+
+    They would all fall into one chunk. So one of them takes part, and its result is joined to all.
+    """
+
+    def joined(table: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        return lookup_join(table.withColumn("document", F.struct(*_DOCUMENT)), lookup, ["document"], how)
+
+    single, copies = joined(rows, repeated, "left_anti"), joined(rows, repeated, "left_semi")
+    cut = as_table(_cut_documents(single.unionByName(copies.dropDuplicates(["document"])), search))
+    results = joined(cut, repeated, "left_semi").drop(*_DOCUMENT, "others")
+    copied = joined(copies.select(*_DOCUMENT, "others", F.isnotnull("text").alias("has_text")), results, "inner")
+    copied = copied.withColumn("text", F.when(F.col("has_text"), or_empty("text"))).drop("has_text")
+    return joined(cut, repeated, "left_anti").unionByName(copied)
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
@@ -214,33 +251,21 @@ def remove_repeated_passages(
     hash of the text orders those with equal ids. Rows equal in id and text are one document, and get the same result.
     A task needs memory for about 30 times `chunk_bytes`, or as many times the longest text.
     """
-    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    chunks = max(math.ceil((size or 0) / chunk_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    search = _Search(window, *(Route(fields, chunks, fan_out) for fields in (_RUNS, _HITS, _EXTENSIONS, _REPEATS)))
-
-    added = StructType.fromDDL(_RESULT)
-    others = [name for name in docs.columns if name.lower() not in added.names]
-    # Chunks are ranges of the digest, so that their numbers order documents with equal ids as the digest does.
-    chunk = F.shiftright((F.shiftright(document_digest(), 32) + (1 << 31)) * chunks, 32)
-    dealt = docs.select(
-        chunk.alias("chunk"),
+    added = StructType.fromDDL(_RESULT).names
+    others = [name for name in docs.columns if name.lower() not in added]
+    rows = docs.select(
         F.col("doc_id").cast("bigint"),
         document_digest().alias("digest"),
         F.col("text").cast("string"),
         F.struct(*map(column_named, others)).alias("others"),
     )
+    by_document = rows.groupBy(*_DOCUMENT)
+    census = as_table(by_document.agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes")))
+    size, any_repeated = census.agg(F.sum("bytes"), F.max("rows") > 1).first()
+    chunks = max(math.ceil((size or 0) / chunk_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    search = _Search(window, *(Route(fields, chunks, fan_out) for fields in (_RUNS, _HITS, _EXTENSIONS, _REPEATS)))
 
-    def in_buckets(step: Callable, received: GroupedData) -> DataFrame:
-        return received.applyInArrow(lambda parcels: step(parcels, search), PARCELS)
-
-    def in_chunks(step: Callable, received: GroupedData, schema: StructType | str = PARCELS) -> DataFrame:
-        together = dealt.toDF(*dealt.columns).groupBy("chunk").cogroup(received)
-        return together.applyInArrow(lambda rows, parcels: step(rows, parcels, search), schema)
-
-    runs = dealt.groupBy("chunk").applyInArrow(lambda rows: _post_runs(rows, search), PARCELS)
-    hits = in_buckets(_probe, search.runs.deliver(runs))
-    extensions = in_chunks(_extend, search.hits.deliver(hits))
-    repeats = in_buckets(_compare, search.extensions.deliver(extensions))
-    cut = in_chunks(_cut, search.repeats.deliver(repeats), StructType([dealt.schema["others"], *added]))
+    repeated = census.where(F.col("rows") > 1).select(F.struct(*_DOCUMENT).alias("document"))
+    cut = _cut_rows(rows, repeated, search) if any_repeated else _cut_documents(rows, search)
     kept = [name for name in docs.columns if name in others or name.lower() == "text"]
-    return cut.select("others.*", *added.names).select(*map(column_named, kept), *added.names[1:])
+    return cut.select("others.*", *added).select(*map(column_named, kept), *added[1:])

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.llm import queries, queries_sql
+from flightlens.llm import queries, queries_sql, substrings
 from flightlens.llm.substrings import remove_repeated_passages
 from tests.llm.support import bag, documents, odd_rows, stored_rows, with_clashing_columns, words_of
 from tests.support import rows_of, run_sql
@@ -90,6 +91,18 @@ def test_documents_with_one_id_keep_one_order_however_they_are_chunked(spark):
     assert Counter(row[2] for row in coarse) == {0: 1, 30: 39}
 
 
+def test_many_repeats_of_a_row_take_part_once_and_keep_their_own_columns(spark, monkeypatch):
+    passage = numbered("p", 25)
+    rows = [(1, passage), (3, f"own {passage}")] + [(2, f"{passage} end"), (None, None), (None, "")] * 2000
+    docs = documents(spark, [(*row, str(number)) for number, row in enumerate(rows)])
+    cut_documents = Mock(wraps=substrings._cut_documents)
+    monkeypatch.setattr(substrings, "_cut_documents", cut_documents)
+    cut = remove_repeated_passages(docs)
+    assert cut_documents.call_args.args[0].count() == 4
+    assert outcome(cut) == Counter(plain_removal(rows))
+    assert bag(cut, "source", F.isnull("text")) == bag(docs, "source", F.isnull("text"))
+
+
 def test_texts_are_shuffled_once(spark, small_dir):
     cut = remove_repeated_passages(spark.read.parquet(f"{small_dir}/documents.parquet"))
     cut.collect()
