@@ -1,18 +1,24 @@
 """What byte-level tokenizers have in common: the split into pre-tokens, and a printable character for each byte."""
 
 import os
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tokenizers
 
 from flightlens.llm.batches import decoded, offsets_of
 
 # The split pattern that goes with the public byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LETTERS_AND_NUMBERS = r"[\p{L}\p{N}]+"
+_PROPERTY = regex.compile(r"\\p\{\w+\}")
+
 # Visible Latin-1 characters stand for their own byte, and the other bytes take the characters from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _STAND_INS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
@@ -28,24 +34,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def newer_characters() -> str:
+    """The letters and numbers that `regex` knows, and that the Unicode tables of the tokenizer libraries lack."""
+    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    without_known = tokenizers.normalizers.Replace(tokenizers.Regex(_LETTERS_AND_NUMBERS), "")
+    return without_known.normalize_str("".join(regex.findall(_LETTERS_AND_NUMBERS, code_points)))
+
+
+def _character_class(characters: str) -> str:
+    """A class of ranges for characters in ascending order. It holds U+FFFF too, so that it is never empty."""
+    codes = np.array([0xFFFF, *map(ord, characters)])
+    ranges = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
+    return "[" + "".join(f"{chr(each[0])}-{chr(each[-1])}" for each in ranges) + "]"
+
+
 class PreTokenizer:
-    """Splits texts into the matches of `pattern`. Each of the `reserved` strings is cut out first and stays whole."""
+    """Splits texts into the matches of `pattern`. Each of the `reserved` strings is cut out first and stays whole.
+
+    The `newer_characters` count as symbols, as they do for the tokenizer libraries. Excepting them slows the pattern
+    down and changes nothing for other texts, so it is done for the batches that hold one.
+    """
 
     def __init__(self, pattern: str = SPLIT_PATTERN, reserved: Sequence[str] = ()):
         longest_first = "|".join(map(regex.escape, sorted(reserved, key=len, reverse=True)))
+        self._newer = _character_class(newer_characters())
         self._pattern = regex.compile(pattern)
+        self._excepting = regex.compile(_PROPERTY.sub(rf"[\g<0>--{self._newer}]", pattern), regex.VERSION1)
         self._reserved = regex.compile(f"({longest_first})") if reserved else None
 
-    def split(self, text: str) -> list[str]:
-        """The pre-tokens of one text."""
-        parts = self._reserved.split(text) if self._reserved else [text]
-        pretokens = self._pattern.findall(parts[0], concurrent=False)
-        for reserved, following in zip(parts[1::2], parts[2::2]):
-            pretokens += [reserved, *self._pattern.findall(following, concurrent=False)]
-        return pretokens
-
     def split_batch(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, which of them each pre-token is, and where each text's begin."""
-        split = [self.split(text) for text in decoded(texts)]
+        distinct, codes, bounds = self._split_all(texts, self._pattern.findall)
+        if pc.any(pc.match_substring_regex(distinct, self._newer)).as_py():
+            return self._split_all(texts, self._excepting.findall)
+        return distinct, codes, bounds
+
+    def _split_all(self, texts: pa.Array, matches: Callable) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        split = [self._split(text, matches) for text in decoded(texts)]
         encoded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy(), offsets_of([len(pretokens) for pretokens in split])
+
+    def _split(self, text: str, matches: Callable) -> list[str]:
+        parts = self._reserved.split(text) if self._reserved else [text]
+        pretokens = matches(parts[0], concurrent=False)
+        for reserved, following in zip(parts[1::2], parts[2::2]):
+            pretokens += [reserved, *matches(following, concurrent=False)]
+        return pretokens

@@ -51,6 +51,13 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     assert encode(codec, *texts) == [library.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_code_point_splits_as_in_the_library(codec, library, plane):
+    codes = [code for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"a{chr(code)}'s " for code in codes)
+    assert encode(codec, text) == [library.encode_ordinary(text)]
+
+
 def test_another_vocabulary():
     name, texts = "byte_bpe_multi_50k.tiktoken", ODD_TEXTS[1:]
     other = ByteCodec.from_file(tokenizer_file(name))

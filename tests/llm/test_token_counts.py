@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from flightlens.llm import queries
-from flightlens.llm.pretokens import tokenizer_file
+from flightlens.llm.pretokens import newer_characters, tokenizer_file
 from flightlens.llm.token_counts import PieceCounter, count_tokens, pretoken_pieces
 from tests.llm.support import bag, documents, odd_rows, stored_rows, with_clashing_columns
 
@@ -28,6 +28,11 @@ def test_odd_rows_count_alike_however_much_is_broadcast(spark, counter, common_p
     assert bag(count_tokens(docs, counter, common_pretokens)) == Counter(library_counts(odd_rows()))
 
 
+def test_characters_that_are_new_in_unicode_count_as_in_the_library(spark, counter):
+    rows = list(enumerate(f"it{character}'s 1{character}'ll" for character in newer_characters()[::50]))
+    assert bag(count_tokens(documents(spark, rows), counter)) == Counter(library_counts(rows))
+
+
 def test_each_pretoken_is_counted_once(spark, counter):
     docs = documents(spark, [(1, "the the the<|endoftext|>"), (2, "the zqxj")])
     expected = [("the", 2, 1), (" the", 2, 1), ("<|endoftext|>", 1, 1), (" zqxj", 1, 4)]
