@@ -1,23 +1,24 @@
 """What byte-level tokenizers have in common: the split into pre-tokens, and a printable character for each byte."""
 
 import os
+import re
 import sys
-from collections.abc import Callable, Sequence
-from itertools import chain
+from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 import tokenizers
 
-from flightlens.llm.batches import decoded, offsets_of
+from flightlens.llm.batches import decoded, offsets_of, run_starts
 
 # The split pattern that goes with the public byte-level vocabularies. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LETTERS_AND_NUMBERS = r"[\p{L}\p{N}]+"
-_PROPERTY = regex.compile(r"\\p\{\w+\}")
+# What that pattern tells apart: four classes of characters, and the endings that go with an apostrophe.
+_SYMBOL, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
+_CLASS_PATTERNS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE_SPACE: r"\s"}
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # Visible Latin-1 characters stand for their own byte, and the other bytes take the characters from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -34,49 +35,86 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def newer_characters() -> str:
-    """The letters and numbers that `regex` knows, and that the Unicode tables of the tokenizer libraries lack."""
-    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
-    without_known = tokenizers.normalizers.Replace(tokenizers.Regex(_LETTERS_AND_NUMBERS), "")
-    return without_known.normalize_str("".join(regex.findall(_LETTERS_AND_NUMBERS, code_points)))
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _character_class(characters: str) -> str:
-    """A class of ranges for characters in ascending order. It holds U+FFFF too, so that it is never empty."""
-    codes = np.array([0xFFFF, *map(ord, characters)])
-    ranges = np.split(codes, np.flatnonzero(np.diff(codes) != 1) + 1)
-    return "[" + "".join(f"{chr(each[0])}-{chr(each[-1])}" for each in ranges) + "]"
+@cache
+def _character_classes() -> np.ndarray:
+    """The class of every code point, by the Unicode tables of the tokenizer library, which differ from Python's."""
+    characters = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    classes = np.full(sys.maxunicode + 1, _SYMBOL, np.uint8)
+    for number, members in _CLASS_PATTERNS.items():
+        without_others = tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{members}]+"), "")
+        classes[_code_points(without_others.normalize_str(characters))] = number
+    return classes
+
+
+def _standard_cuts(joined: str, edges: np.ndarray, character_classes: np.ndarray) -> np.ndarray:
+    """Marks where the matches of `SPLIT_PATTERN` start or end, for all the texts that lie between `edges` at once."""
+    characters = _code_points(joined + "\0")
+    classes = character_classes[characters]
+    is_edge = np.zeros(len(characters), bool)
+    is_edge[edges] = True
+    cuts = run_starts(classes) | is_edge
+
+    # White space gives up its last character when more text follows. If that is a space, it leads the next run.
+    last_blanks = np.flatnonzero((classes[:-1] == _WHITE_SPACE) & cuts[1:] & ~is_edge[1:])
+    cuts[last_blanks] = True
+    cuts[last_blanks + 1] = characters[last_blanks] != ord(" ")
+
+    apostrophes = np.flatnonzero(cuts & (characters == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for offset, letter in enumerate(ending, 1):
+            found = found[(characters[found + offset] == ord(letter)) & ~is_edge[found + offset]]
+        cuts[found + 1], cuts[found + 1 + len(ending)] = False, True
+    return cuts
+
+
+def _pattern_cuts(joined: str, edges: np.ndarray, pattern: str) -> np.ndarray:
+    """The same for any pattern, one text after another."""
+    split = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "isolated").pre_tokenize_str
+    cuts = np.zeros(len(joined) + 1, bool)
+    cuts[edges] = True
+    for first, end in zip(edges, edges[1:]):
+        cuts[[first + start for _, (start, _) in split(joined[first:end])]] = True
+    return cuts
 
 
 class PreTokenizer:
     """Splits texts into the matches of `pattern`. Each of the `reserved` strings is cut out first and stays whole.
 
-    The `newer_characters` count as symbols, as they do for the tokenizer libraries. Excepting them slows the pattern
-    down and changes nothing for other texts, so it is done for the batches that hold one.
+    `SPLIT_PATTERN` is applied to a whole batch by array operations, which is several times faster than matching it.
     """
 
     def __init__(self, pattern: str = SPLIT_PATTERN, reserved: Sequence[str] = ()):
-        longest_first = "|".join(map(regex.escape, sorted(reserved, key=len, reverse=True)))
-        self._newer = _character_class(newer_characters())
-        self._pattern = regex.compile(pattern)
-        self._excepting = regex.compile(_PROPERTY.sub(rf"[\g<0>--{self._newer}]", pattern), regex.VERSION1)
-        self._reserved = regex.compile(f"({longest_first})") if reserved else None
+        self._pattern = pattern
+        self._classes = _character_classes()
+        longest_first = "|".join(map(re.escape, sorted(reserved, key=len, reverse=True)))
+        self._reserved = re.compile(longest_first) if reserved else None
 
     def split_batch(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of the texts, which of them each pre-token is, and where each text's begin."""
-        distinct, codes, bounds = self._split_all(texts, self._pattern.findall)
-        if pc.any(pc.match_substring_regex(distinct, self._newer)).as_py():
-            return self._split_all(texts, self._excepting.findall)
-        return distinct, codes, bounds
-
-    def _split_all(self, texts: pa.Array, matches: Callable) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        split = [self._split(text, matches) for text in decoded(texts)]
-        encoded = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        return encoded.dictionary, encoded.indices.to_numpy(), offsets_of([len(pretokens) for pretokens in split])
-
-    def _split(self, text: str, matches: Callable) -> list[str]:
-        parts = self._reserved.split(text) if self._reserved else [text]
-        pretokens = matches(parts[0], concurrent=False)
-        for reserved, following in zip(parts[1::2], parts[2::2]):
-            pretokens += [reserved, *matches(following, concurrent=False)]
-        return pretokens
+        strings = decoded(texts)
+        joined, offsets = "".join(strings), offsets_of([len(text) for text in strings])
+        reserved = self._reserved_ranges(joined, offsets)
+        cuts = self._cuts(joined, np.union1d(offsets, reserved))
+        for start, end in reserved:
+            cuts[start + 1 : end] = False
+
+        places, data = np.flatnonzero(cuts), joined.encode()
+        first_bytes = np.flatnonzero(np.frombuffer(data + b"\0", np.uint8) & 0xC0 != 0x80)
+        buffers = map(pa.py_buffer, (first_bytes[places].astype(np.int32), data))
+        encoded = pa.StringArray.from_buffers(len(places) - 1, *buffers).dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(places, offsets)
+
+    def _reserved_ranges(self, joined: str, offsets: np.ndarray) -> np.ndarray:
+        texts = zip(offsets, offsets[1:]) if self._reserved else ()
+        ranges = [match.span() for first, end in texts for match in self._reserved.finditer(joined, first, end)]
+        return np.array(ranges, np.int64).reshape(-1, 2)
+
+    def _cuts(self, joined: str, edges: np.ndarray) -> np.ndarray:
+        if self._pattern == SPLIT_PATTERN:
+            return _standard_cuts(joined, edges, self._classes)
+        return _pattern_cuts(joined, edges, self._pattern)

@@ -1,12 +1,14 @@
 """Token counts against encoding whole texts with the tokenizers library."""
 
+import sys
 from collections import Counter
 
 import pytest
-from tokenizers import Tokenizer
+import regex
+from tokenizers import Regex, Tokenizer, normalizers
 
 from flightlens.llm import queries
-from flightlens.llm.pretokens import newer_characters, tokenizer_file
+from flightlens.llm.pretokens import tokenizer_file
 from flightlens.llm.token_counts import PieceCounter, count_tokens, pretoken_pieces
 from tests.llm.support import bag, documents, odd_rows, stored_rows, with_clashing_columns
 
@@ -22,6 +24,13 @@ def library_counts(rows) -> list[tuple]:
     return [(doc_id, len(text.encode()), len(library.encode(text, add_special_tokens=False))) for doc_id, text in texts]
 
 
+def newer_characters() -> str:
+    """The letters and numbers that `regex` knows, and that the Unicode tables of the tokenizer libraries lack."""
+    letters_and_numbers = r"[\p{L}\p{N}]+"
+    known = regex.findall(letters_and_numbers, "".join(map(chr, range(sys.maxunicode + 1))))
+    return normalizers.Replace(Regex(letters_and_numbers), "").normalize_str("".join(known))
+
+
 @pytest.mark.parametrize("common_pretokens", [0, 20, 100_000])
 def test_odd_rows_count_alike_however_much_is_broadcast(spark, counter, common_pretokens):
     docs = with_clashing_columns(documents(spark, odd_rows()))
