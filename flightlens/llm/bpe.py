@@ -7,7 +7,7 @@ trained, and nothing is shuffled: the model, about a megabyte, travels with the
 
 import base64
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -118,16 +118,25 @@ def encode_documents(docs: DataFrame, codec: ByteCodec) -> DataFrame:
     return docs.withColumn("token_ids", map_texts("text", codec.encode, "array<int>"))
 
 
-def encode_and_verify(docs: DataFrame, codec: ByteCodec) -> DataFrame:
-    """`encode_documents` with `round_trip`: whether the ids decode to the text. One Python worker does both."""
+def _encode_with(docs: DataFrame, codec: ByteCodec, name: str, data_type: str, derive: Callable) -> DataFrame:
+    """`encode_documents` with the column `name`, which the same Python worker derives from the texts and their ids."""
 
-    def there_and_back(texts: pa.Array) -> pa.StructArray:
+    def both(texts: pa.Array) -> pa.StructArray:
         ids = codec.encode(texts)
-        return pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), texts)], ["ids", "round_trip"])
+        return pa.StructArray.from_arrays([ids, derive(texts, ids)], ["ids", "derived"])
+
+    coded = docs.withColumn("token_ids", map_texts("text", both, f"struct<ids: array<int>, derived: {data_type}>"))
+    return coded.withColumns({"token_ids": F.col("token_ids.ids"), name: F.col("token_ids.derived")})
+
 
-    both = map_texts("text", there_and_back, "struct<ids: array<int>, round_trip: boolean>")
-    coded = docs.withColumn("token_ids", both)
-    return coded.withColumns({"token_ids": F.col("token_ids.ids"), "round_trip": F.col("token_ids.round_trip")})
+def encode_and_decode(docs: DataFrame, codec: ByteCodec) -> DataFrame:
+    """The result of `encode_documents` and then `decode_documents`, with one Python worker per task instead of two."""
+    return _encode_with(docs, codec, "decoded", "binary", lambda _, ids: codec.decode(ids))
+
+
+def encode_and_verify(docs: DataFrame, codec: ByteCodec) -> DataFrame:
+    """`encode_documents` with `round_trip`: whether the ids decode to the text."""
+    return _encode_with(docs, codec, "round_trip", "boolean", lambda texts, ids: pc.equal(codec.decode(ids), texts))
 
 
 def decode_documents(encoded: DataFrame, codec: ByteCodec) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import bpe, extraction, mixing, neighbours, quality, simhash, substrings, token_counts, toxicity
+from flightlens.llm.batches import use_small_batches
 from flightlens.llm.examples import in_fold
 from flightlens.llm.pretokens import tokenizer_file
 from flightlens.llm.tables import read_corpus_table
@@ -76,8 +77,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and of the bytes."""
+    use_small_batches(spark)
     codec = bpe.ByteCodec.from_file(tokenizer_file(RANKS_FILE))
-    return bpe.decode_documents(bpe.encode_documents(_texts(spark, data_dir), codec), codec).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), codec).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

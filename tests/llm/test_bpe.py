@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightlens.llm import queries
-from flightlens.llm.bpe import ByteCodec, decode_documents, encode_documents
+from flightlens.llm.bpe import ByteCodec, decode_documents, encode_and_decode, encode_documents
 from flightlens.llm.pretokens import SPLIT_PATTERN, tokenizer_file
 from tests.llm.support import ODD_TEXTS, bag, documents, odd_rows, stored_rows, with_clashing_columns
 
@@ -74,9 +74,13 @@ def test_a_vocabulary_without_all_bytes_is_refused():
         ByteCodec({b"a": 0})
 
 
-def test_odd_rows_round_trip(spark, codec, library):
-    encoded = encode_documents(with_clashing_columns(documents(spark, odd_rows())), codec)
-    rows = decode_documents(encoded, codec).collect()
+def in_two_steps(docs, codec):
+    return decode_documents(encode_documents(docs, codec), codec)
+
+
+@pytest.mark.parametrize("round_trip", [in_two_steps, encode_and_decode])
+def test_odd_rows_round_trip(spark, codec, library, round_trip):
+    rows = round_trip(with_clashing_columns(documents(spark, odd_rows())), codec).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(odd_rows())
     for row in rows:
         assert row.token_ids == library.encode_ordinary(row.text or "")
@@ -89,8 +93,9 @@ def test_ids_outside_the_vocabulary_decode_to_null(spark, codec):
     assert [row.decoded for row in decode_documents(ids.coalesce(1), codec).collect()] == [b"", b"", b"ab", *[None] * 3]
 
 
-def test_empty_table(spark, codec):
-    assert decode_documents(encode_documents(documents(spark, []), codec), codec).collect() == []
+@pytest.mark.parametrize("round_trip", [in_two_steps, encode_and_decode])
+def test_empty_table(spark, codec, round_trip):
+    assert round_trip(documents(spark, []), codec).collect() == []
 
 
 def test_query_digests_the_ids_and_the_bytes(spark, small_dir, library):
@@ -100,5 +105,6 @@ def test_query_digests_the_ids_and_the_bytes(spark, small_dir, library):
         digests = (sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
         expected[doc_id, len(ids), *digests] += 1
     result = queries.bpe_round_trip(spark, small_dir)
-    assert result._jdf.queryExecution().sparkPlan().toString().count("on_texts(") == 1
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("on_texts(") == plan.count("ArrowEvalPython") == 1
     assert bag(result) == expected
