@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.sizing import task_count
+
 
 def best_per_group(
     rows: DataFrame, keys: Sequence[str | Column], order_by: Sequence[str], *also: Column
@@ -32,12 +34,15 @@ def top_k_per_group(
 def top_k_distinct(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], k: int) -> DataFrame:
     """Each group's first `k` different values of the `order_by` columns, with their `rnk`.
 
-    The winners of each input task are found first. So only they are shuffled, and copies of one row, which
-    all share a rank, are merged task by task before a whole group comes together.
+    The winners among the rows of each input task are found first. So a large group, or the copies of one row,
+    which all share a rank, are reduced piece by piece before the group comes together. Rows are only sorted
+    after they are dealt out, to tasks whose number grows with the input.
     """
+    tasks = task_count(rows)
 
     def winners(candidates: DataFrame, *group: str) -> DataFrame:
         place = F.dense_rank().over(Window.partitionBy(*group).orderBy(*order_by)).alias("rnk")
-        return candidates.select(*group, *order_by, place).where(F.col("rnk") <= k).distinct()
+        dealt = candidates.repartition(tasks, *group)
+        return dealt.select(*group, *order_by, place).where(F.col("rnk") <= k).distinct()
 
     return winners(winners(rows.withColumn("task", F.spark_partition_id()), *keys, "task"), *keys)
