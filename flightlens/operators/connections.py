@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlens.functions.evaluation import evaluated_once, shared
+from flightlens.operators.filters import new_year
 from flightlens.operators.grouping import best_per_group
 from flightlens.operators.itineraries import (
     DEFAULT_RULES,
@@ -18,9 +20,12 @@ from flightlens.operators.itineraries import (
     connect_legs,
     eligible_legs,
     least_delays,
+    pair_legs,
     start_date,
     with_connection_date,
+    with_total_delay,
 )
+from flightlens.sizing import task_count
 
 _STOPOVER = ("via", "leg1_date")
 
@@ -40,35 +45,65 @@ def best_daily_legs(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> Dat
 
 
 def same_carrier_itineraries(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """The best itinerary of every trip that a single carrier can fly."""
-    legs = best_legs(eligible_legs(flights, rules), scope=["carrier"])
-    per_carrier = connect_legs(legs, rules.gap_days, scope=["carrier"])
-    preference = ["total_delay", "leg1_hhmm", "leg2_hhmm", "carrier", "leg1_time", "leg2_time"]
-    best = best_per_group(per_carrier, TRIP, preference)
-    return best.select(*TRIP, "carrier", "leg1_time", "leg2_time", "total_delay")
+    """The best itinerary of every trip that a single carrier can fly.
 
-
-def _least_totals(flights: DataFrame, rules: TripRules) -> DataFrame:
-    return connect_legs(least_delays(eligible_legs(flights, rules)), rules.gap_days)
+    A leg's row lists the best flight of each carrier on its route and day. A trip is then one joined row, within
+    which the carrier is chosen, so pairs of legs are never sorted, held or shuffled.
+    """
+    legs = best_legs(eligible_legs(flights.where(F.col("carrier").isNotNull()), rules), scope=["carrier"])
+    offer = F.struct("carrier", F.struct("arr_delay", "hhmm", "crs_dep_time"))
+    routes = legs.groupBy(*ROUTE_DAY, "leg").agg(F.map_from_entries(F.collect_list(offer)).alias("offers"))
+
+    def itinerary(carrier: Column) -> Column:
+        """The fields are in order of precedence."""
+        first, second = F.col("leg1_offers")[carrier], F.col("leg2_offers")[carrier]
+        return F.struct(
+            (first["arr_delay"] + second["arr_delay"]).alias("total_delay"),
+            first["hhmm"].alias("leg1_hhmm"),
+            second["hhmm"].alias("leg2_hhmm"),
+            carrier.alias("carrier"),
+            first["crs_dep_time"].alias("leg1_time"),
+            second["crs_dep_time"].alias("leg2_time"),
+        )
+
+    carriers = F.map_keys("leg1_offers"), F.map_keys("leg2_offers")
+    served = pair_legs(shared(routes), rules.gap_days).where(F.arrays_overlap(*carriers))
+    best = served.withColumn("best", evaluated_once(F.array_min(F.transform(F.array_intersect(*carriers), itinerary))))
+    return best.select(*TRIP, "best.carrier", "best.leg1_time", "best.leg2_time", "best.total_delay")
 
 
 def best_stopover(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Per origin, destination and start date the least delayed stopover, and how many there are."""
     keys = ["origin", "dest", "leg1_date"]
     stopovers = F.count("*").alias("stopovers")
-    best = best_per_group(_least_totals(flights, rules), keys, ["total_delay", "via"], stopovers)
+    pairs = pair_legs(least_delays(eligible_legs(flights, rules)), rules.gap_days, tasks=task_count(flights))
+    best = best_per_group(with_total_delay(pairs), keys, ["total_delay", "via"], stopovers)
     return best.select(*keys, "via", "total_delay", "stopovers")
 
 
 def best_travel_date(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Per origin, stopover and destination the best start date, and the mean over all possible ones."""
+    """Per origin, stopover and destination the best start date, and the mean over all possible ones.
+
+    As in `best_legs`, a total of whole minutes and its day are packed into one number. So a task holds one entry
+    per route instead of sorting the pairs of all days.
+    """
     keys = ["origin", "via", "dest"]
+    total, packed = F.col("total_delay"), F.col("packed")
+    minutes = F.when(total.try_cast("int") == total, total.cast("bigint"))
+    number = F.coalesce(minutes, F.lit(0)) * 1000 + F.datediff("leg1_date", new_year(rules.year))
+    winners = (
+        connect_legs(least_delays(eligible_legs(flights, rules)), rules.gap_days)
+        .groupBy(*keys, F.when(minutes.isNull(), total).alias("fractional"))
+        .agg(F.min(number).alias("packed"), F.count("*").alias("days"), F.sum(total).alias("summed"))
+        .withColumn("total_delay", F.coalesce("fractional", F.floor(packed / 1000)))
+        .withColumn("leg1_date", F.date_add(new_year(rules.year), F.pmod(packed, F.lit(1000)).cast("int")))
+    )
     best = best_per_group(
-        _least_totals(flights, rules),
+        winners,
         keys,
         ["total_delay", "leg1_date"],
-        F.count("*").alias("travel_days"),
-        F.avg("total_delay").alias("avg_total"),
+        F.sum("days").alias("travel_days"),
+        (F.sum("summed") / F.sum("days")).alias("avg_total"),
     )
     named = best.withColumnsRenamed({"leg1_date": "best_date", "total_delay": "best_total"})
     return named.select(*keys, "travel_days", "best_date", "best_total", "avg_total")

@@ -118,13 +118,23 @@ def with_total_delay(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("total_delay", F.col("leg1_delay") + F.col("leg2_delay"))
 
 
-def connect_legs(legs: DataFrame, gap_days: int = DEFAULT_RULES.gap_days, scope: Sequence[str] = ()) -> DataFrame:
+def pair_legs(legs: DataFrame, gap_days: int, scope: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Join reduced first legs to the second legs that leave their destination `gap_days` later.
 
-    Both legs agree in the `scope` columns. A trip may end where it began.
+    Both legs agree in the `scope` columns. A trip may end where it began. Spark sizes the join by the legs, which
+    are far fewer than their pairs, so give a least number of `tasks` if the pairs are sorted next.
     """
+    keys = ["leg1_date", "via", *scope]
+    first = as_leg(legs, 1, scope)
     second = as_leg(legs, 2, scope).withColumn("leg1_date", F.date_sub("leg2_date", gap_days))
-    return with_total_delay(as_leg(legs, 1, scope).join(second, ["leg1_date", "via", *scope]))
+    if tasks:
+        first, second = first.repartition(tasks, *keys), second.repartition(tasks, *keys)
+    return first.join(second, keys)
+
+
+def connect_legs(legs: DataFrame, gap_days: int = DEFAULT_RULES.gap_days, scope: Sequence[str] = ()) -> DataFrame:
+    """The trips of `pair_legs`, with their `total_delay`."""
+    return with_total_delay(pair_legs(legs, gap_days, scope))
 
 
 def best_itineraries(flights: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

@@ -1,14 +1,15 @@
 """What a single task has to hold does not grow with the tables."""
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from flightlens import sizing
-from flightlens.operators import trips
+from flightlens.operators import connections, trips
 from flightlens.operators.grouping import top_k_distinct
 from flightlens.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, flights_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -35,3 +36,47 @@ def test_rows_of_unknown_size_get_the_tasks_of_the_session(spark):
     rows = spark.sparkContext.parallelize([(1,)]).toDF("id int")
     with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
         assert sizing.task_count(rows) == 37
+
+
+def test_same_carrier_pairs_are_neither_sorted_nor_shuffled(spark, odd_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(connections.same_carrier_itineraries(read_table(spark, odd_dir, "flights")))
+    above_join, _ = plan.split("SortMergeJoin")
+    assert not re.search("Sort|Aggregate|Window|Exchange", above_join)
+
+
+def test_only_a_carrier_of_both_legs_is_chosen_and_ties_go_to_the_earlier_flights(spark):
+    first = {"AA": ("0900", 1), "BB": ("0800", 2), "CC": ("800", 3), "DD": ("0800", 3), "EE": ("0700", -9)}
+    second = {"AA": ("1300", 4), "BB": ("1500", 3), "CC": ("1400", 2), "DD": ("1400", 2), "FF": ("1300", -9)}
+    lines = [f"1,{carrier},A,V,2008-03-01,{time},0,{delay},0" for carrier, (time, delay) in first.items()]
+    lines += [f"2,{carrier},V,B,2008-03-03,{time},0,{delay},0" for carrier, (time, delay) in second.items()]
+    flights = flights_of(spark, [*lines, "3,FF,V,C,2008-03-03,1300,0,0,0"])
+    unnamed = flights.withColumn("carrier", F.lit(None).cast("string"))
+    best = connections.same_carrier_itineraries(flights.union(unnamed))
+    assert_same_rows(best, [("A", "V", "B", date(2008, 3, 1), "CC", "800", "1400", 5.0)])
+
+
+def test_the_tasks_that_sort_stopovers_are_not_merged_for_having_few_legs(spark, odd_dir):
+    flights = read_table(spark, odd_dir, "flights")
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(connections.best_stopover(flights))
+    first, second = map(int, re.findall(r"via#\d+, (\d+)\), REPARTITION_BY_NUM", plan))
+    assert first == second >= sizing.task_count(flights)
+
+
+def test_travel_dates_are_reduced_without_sorting_their_pairs(spark, odd_dir):
+    with settings(spark, NO_BROADCAST):
+        plan = final_plan(connections.best_travel_date(read_table(spark, odd_dir, "flights")))
+    above_join, _ = plan.split("SortMergeJoin")
+    assert "Sort" not in above_join.rpartition("Exchange")[2]
+
+
+def test_whole_and_fractional_totals_compete_for_the_best_travel_date(spark):
+    delays = {"A": (-3, -2.5, -3), "B": (-3, -3.5, 2)}
+    lines = [f"1,AA,V,C,2008-12-{29 + day},1300,0,0,0" for day in range(3)]
+    for origin, by_day in delays.items():
+        lines += [f"2,AA,{origin},V,2008-12-{27 + day},0800,0,{delay},0" for day, delay in enumerate(by_day)]
+    assert_same_rows(
+        connections.best_travel_date(flights_of(spark, lines)),
+        [("A", "V", "C", 3, date(2008, 12, 27), -3.0, -8.5 / 3), ("B", "V", "C", 3, date(2008, 12, 28), -3.5, -1.5)],
+    )
