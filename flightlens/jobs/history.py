@@ -8,6 +8,7 @@ from flightlens.operators.combining import replace_by_key
 from flightlens.operators.quality import deduplicate_flights
 from flightlens.operators.reloads import latest_deliveries, latest_reports, unless_outdated, with_flight_month
 from flightlens.schema import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHT_SCHEMA
+from flightlens.sizing import small_tasks
 from flightlens.sources.arrangements import unless_clustered
 from flightlens.sources.partitioned import PartitionedTable
 from flightlens.sources.sinks import read_folder, write_lines, write_table
@@ -65,8 +66,12 @@ class FlightHistory:
 
 
 def store_distinct_flights(flights: DataFrame, output: str) -> DataFrame:
-    """Write the distinct flights, with their copies counted and conflicts flagged, to `distinct_flights`."""
-    return write_table(deduplicate_flights(flights), f"{output}/distinct_flights")
+    """Write the distinct flights, with their copies counted and conflicts flagged, to `distinct_flights`.
+
+    Nearly all flights are distinct, so each task holds every row that it reads.
+    """
+    with small_tasks(flights):
+        return write_table(deduplicate_flights(flights), f"{output}/distinct_flights")
 
 
 def export_clean(flights: DataFrame, output: str, compression: str = "gzip") -> DataFrame:

@@ -5,12 +5,21 @@ table, so a task of the usual size holds millions of them.
 """
 
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 # About half a million stored flights.
 STORED_BYTES_PER_TASK = 4 << 20
 
+# The most that a task of `small_tasks` reads from files or from a shuffle.
+READ_BYTES_PER_TASK = 16 << 20
+
+_READ_LIMITS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # What Spark reports as the size of a source that it cannot measure.
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -26,3 +35,34 @@ def task_count(rows: DataFrame) -> int:
     if stored >= _UNKNOWN_SIZE:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, math.ceil(stored / STORED_BYTES_PER_TASK))
+
+
+def _at_most(size: str | None, limit: int) -> int:
+    """The bytes of a size setting such as `8m`, or `limit` if the setting is larger or unset."""
+    if size is None:
+        return limit
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return min(limit, int(number) * 1024 ** ["", *"kmgtp"].index(unit))
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Keep the tasks of the actions within small, for a job over `rows` whose tasks hold all that they read.
+
+    Shuffles start with enough partitions for the input, and adaptive execution merges the small ones. Settings that
+    already give smaller tasks stay, and all are restored afterwards.
+    """
+    conf = rows.sparkSession.conf
+    before = {name: conf.get(name, None) for name in (*_READ_LIMITS, _INITIAL_TASKS)}
+    tasks = max(task_count(rows), int(before[_INITIAL_TASKS] or conf.get("spark.sql.shuffle.partitions")))
+    try:
+        conf.set(_INITIAL_TASKS, tasks)
+        for name in _READ_LIMITS:
+            conf.set(name, _at_most(before[name], READ_BYTES_PER_TASK))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                conf.unset(name)
+            else:
+                conf.set(name, value)

@@ -3,11 +3,14 @@
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightlens import sizing
+from flightlens.jobs.history import store_distinct_flights
 from flightlens.operators import connections, trips
 from flightlens.operators.grouping import top_k_distinct
+from flightlens.sources.sinks import write_table
 from flightlens.sources.tables import read_table
 from tests.support import assert_same_rows, final_plan, flights_of, settings
 
@@ -33,7 +36,7 @@ def test_ten_times_the_rows_are_ranked_by_ten_times_the_tasks(spark, capsys):
 
 
 def test_rows_of_unknown_size_get_the_tasks_of_the_session(spark):
-    rows = spark.sparkContext.parallelize([(1,)]).toDF("id int")
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int")
     with settings(spark, {"spark.sql.shuffle.partitions": "37"}):
         assert sizing.task_count(rows) == 37
 
@@ -80,3 +83,26 @@ def test_whole_and_fractional_totals_compete_for_the_best_travel_date(spark):
         connections.best_travel_date(flights_of(spark, lines)),
         [("A", "V", "C", 3, date(2008, 12, 27), -3.0, -8.5 / 3), ("B", "V", "C", 3, date(2008, 12, 28), -3.5, -1.5)],
     )
+
+
+@pytest.mark.parametrize("count", [30_000, 120_000])
+def test_more_flights_are_deduplicated_by_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", 4 << 10)
+    monkeypatch.setattr(sizing, "READ_BYTES_PER_TASK", 16 << 10)
+    flight = flights_of(spark, ["1,AA,A,B,2008-03-01,0800,0,0,0"]).drop("flight_num")
+    numbers = spark.range(count, numPartitions=1).select(F.col("id").cast("string").alias("flight_num"))
+    flights = write_table(numbers.crossJoin(flight), f"{tmp_path}/flights")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        stored = store_distinct_flights(flights, f"{tmp_path}/output")
+    rows_per_task = [rows for _, rows in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(rows_per_task) == count and max(rows_per_task) < 2500
+
+
+def test_small_tasks_keep_smaller_settings_and_restore_all_after_an_error(spark):
+    files, shuffles = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    with settings(spark, {files: "1GB", shuffles: "20k"}):
+        before = spark.conf.getAll
+        with pytest.raises(RuntimeError, match="stopped"), sizing.small_tasks(spark.range(1)):
+            assert [int(spark.conf.get(name)) for name in (files, shuffles)] == [sizing.READ_BYTES_PER_TASK, 20 << 10]
+            raise RuntimeError("stopped")
+        assert spark.conf.getAll == before
